@@ -10,6 +10,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # ISO 8601 kickoff text: date, 'T', time, optional fraction, then an offset.
 KICKOFF_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
@@ -116,7 +117,7 @@ def label_over25(goals_home: Column, goals_away: Column) -> Column:
     ).cast("bigint")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def normalize_name(names: pd.Series) -> pd.Series:
     """Unicode NFC, trimmed, inner white space collapsed, case folded."""
     import unicodedata

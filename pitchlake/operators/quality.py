@@ -119,28 +119,30 @@ def season_status_counts(silver: DataFrame) -> DataFrame:
     return cur.groupBy(*SCOPE, "league_season", "status_short").agg(F.count(F.lit(1)).alias("rows"))
 
 
-VALIDATION_RULES = [
-    ("null_fixture_id", F.col("fixture_id").isNull()),
-    ("null_team", F.col("home_team_id").isNull() | F.col("away_team_id").isNull()),
-    ("self_play", F.col("home_team_id") == F.col("away_team_id")),
-    ("ft_null_goals", (F.col("status_short") == "FT") & (F.col("goals_home").isNull() | F.col("goals_away").isNull())),
-    ("bad_kickoff", F.col("fixture_ts_utc").isNull()),
-    ("league_mismatch", F.col("league_id").isNull() | (F.col("league_id") != F.col("league"))),
-    ("season_mismatch", F.col("league_season").isNull() | (F.col("league_season") != F.col("season"))),
-    (
-        "negative_goals",
-        (F.col("goals_home") < 0) | (F.col("goals_away") < 0) | (F.col("score_ht_home") < 0) | (F.col("score_ht_away") < 0),
-    ),
-    ("ht_above_ft", (F.col("score_ht_home") > F.col("goals_home")) | (F.col("score_ht_away") > F.col("goals_away"))),
-]
+def validation_rules() -> list:
+    """(rule name, condition) pairs checked on current silver rows."""
+    return [
+        ("null_fixture_id", F.col("fixture_id").isNull()),
+        ("null_team", F.col("home_team_id").isNull() | F.col("away_team_id").isNull()),
+        ("self_play", F.col("home_team_id") == F.col("away_team_id")),
+        ("ft_null_goals", (F.col("status_short") == "FT") & (F.col("goals_home").isNull() | F.col("goals_away").isNull())),
+        ("bad_kickoff", F.col("fixture_ts_utc").isNull()),
+        ("league_mismatch", F.col("league_id").isNull() | (F.col("league_id") != F.col("league"))),
+        ("season_mismatch", F.col("league_season").isNull() | (F.col("league_season") != F.col("season"))),
+        (
+            "negative_goals",
+            (F.col("goals_home") < 0) | (F.col("goals_away") < 0) | (F.col("score_ht_home") < 0) | (F.col("score_ht_away") < 0),
+        ),
+        ("ht_above_ft", (F.col("score_ht_home") > F.col("goals_home")) | (F.col("score_ht_away") > F.col("goals_away"))),
+    ]
 
 
 def silver_validation_report(silver: DataFrame) -> DataFrame:
     cur = at_latest(silver)
     agg = cur.groupBy(*SCOPE).agg(
-        *[F.count(F.when(F.coalesce(cond, F.lit(False)), 1)).alias(name) for name, cond in VALIDATION_RULES]
+        *[F.count(F.when(F.coalesce(cond, F.lit(False)), 1)).alias(name) for name, cond in validation_rules()]
     )
-    pairs = F.array(*[F.struct(F.lit(n).alias("rule"), F.col(n).alias("violations")) for n, _ in VALIDATION_RULES])
+    pairs = F.array(*[F.struct(F.lit(n).alias("rule"), F.col(n).alias("violations")) for n, _ in validation_rules()])
     return agg.select(*SCOPE, F.inline(pairs))
 
 

@@ -1,11 +1,30 @@
-"""Jobs that persist results to the lake, plus the per-scope samples they write."""
+"""Jobs that persist results to the lake.
+
+A job computes its result once, writes it, and derives samples and reports
+from what was written rather than recomputing the plan.  All layers are
+partitioned by (league, season, dt); rewrites replace only the partitions a
+run produces (dynamic partition overwrite), and bronze only ever grows.
+Folders are passed in by the caller; jobs never remove anything.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as _dt
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitchlake.schemas import SCOPE
+from pitchlake import session
+from pitchlake.operators.quality import feature_checks
+from pitchlake.plans import features as feat
+from pitchlake.plans import landing
+from pitchlake.plans import silver as sil
+from pitchlake.schemas import FEATURE_COLUMNS, SCOPE, SILVER_TABLE_COLUMNS
+from pitchlake.sources import bronze as B
+from pitchlake.sources import lake
+
+PARTITION = SCOPE + ["dt"]
 
 
 def first_rows(df: DataFrame, n: int = 50) -> DataFrame:
@@ -16,3 +35,171 @@ def first_rows(df: DataFrame, n: int = 50) -> DataFrame:
     """
     w = Window.partitionBy(*SCOPE).orderBy(F.col("fixture_id").asc_nulls_last())
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
+
+
+@dataclass(frozen=True)
+class Lake:
+    """Folder layout of one lake: one folder per layer and per report."""
+
+    root: str
+
+    def __getattr__(self, name: str) -> str:
+        return f"{self.root.rstrip('/')}/{name}"
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def _read_written(spark: SparkSession, path: str, written: DataFrame) -> DataFrame:
+    """Rows of ``path`` in exactly the partitions a run has just written."""
+    return lake.read_store(spark, path).join(written.select(*PARTITION).distinct(), PARTITION, "left_semi")
+
+
+def run_land_bronze(spark: SparkSession, responses: DataFrame, lk: Lake, run_time: _dt.datetime | None = None) -> DataFrame:
+    """Append every not-yet-landed response to the bronze store; log the rest."""
+    session.prepare(spark)
+    stored = lake.read_bronze_store(spark, lk.bronze) if _exists(spark, lk.bronze) else None
+    docs = landing.land_documents(responses)
+    if stored is not None:
+        skipped = docs.join(stored.select("path"), "path", "left_semi")
+        skipped.select("response_id", "path", F.lit("already_landed").alias("reason")).write.mode("append").parquet(lk.landing_log)
+        docs = docs.join(stored.select("path"), "path", "left_anti")
+    landing.not_landed(responses).withColumn("path", F.lit(None).cast("string")).select(
+        "response_id", "path", "reason"
+    ).write.mode("append").parquet(lk.landing_log)
+    when = F.lit(run_time) if run_time else F.current_timestamp()
+    lake.append_bronze(landing.as_objects(docs, when), lk.bronze)
+    return docs.select(*landing.LANDED_COLUMNS)
+
+
+def run_build_silver(spark: SparkSession, objects: DataFrame, lk: Lake, sample_rows: int = 50) -> DataFrame:
+    """Build silver from each scope's newest bronze date and write it.
+
+    Writes the silver partitions it produces (others untouched), the
+    quarantine list of undecodable documents, the skipped-scope report and a
+    per-scope CSV sample of the first rows by fixture id.
+    """
+    session.prepare(spark)
+    chosen = sil.objects_at(objects, sil.latest_bronze_dates(objects))
+    rows = sil.silver_rows(B.items(chosen))
+    lake.write_silver(rows, lk.silver)
+    written = lake.read_store(spark, lk.silver).join(
+        sil.latest_bronze_dates(objects), PARTITION, "left_semi"
+    )
+    lake.write_csv_sample(first_rows(written.select(*SILVER_TABLE_COLUMNS), sample_rows), lk.silver_samples)
+    B.quarantine(chosen).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITION).parquet(lk.quarantine)
+    sil.skipped_scopes(objects).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITION).parquet(lk.skipped)
+    return written
+
+
+def run_build_silver_backfill(spark: SparkSession, objects: DataFrame, lk: Lake) -> DataFrame:
+    session.prepare(spark)
+    rows = sil.build_silver_backfill(objects)
+    lake.write_silver(rows, lk.silver)
+    B.quarantine(objects).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITION).parquet(lk.quarantine)
+    files = B.data_objects(objects.select("path", *PARTITION)).select(*PARTITION).distinct()
+    sil.empty_partitions(objects, files).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITION).parquet(lk.skipped)
+    return lake.read_store(spark, lk.silver)
+
+
+def run_build_features(
+    spark: SparkSession, silver: DataFrame, lk: Lake, run_time: _dt.datetime, sample_rows: int = 50
+) -> DataFrame:
+    """Build the feature table and write it under the UTC run date.
+
+    A same-day rerun replaces that date's partitions.  Each scope's source
+    silver date is stored with its rows (``silver_dt``) so incremental runs
+    can tell which scopes changed.  Beside the features: a CSV sample per
+    scope, the checks report as JSON, and the quarantine of finished
+    fixtures without a score.
+    """
+    session.prepare(spark)
+    source = silver.groupBy(*SCOPE).agg(F.max("dt").alias("silver_dt"))
+    rows = feat.build_features(silver).join(source, SCOPE, "left")
+    stamped = lake.with_run_date(rows, run_time)
+    lake.overwrite_partitions(stamped, lk.features)
+    written = lake.read_store(spark, lk.features).where(F.col("dt") == F.lit(run_time.astimezone(_dt.timezone.utc).date()))
+    lake.write_csv_sample(first_rows(written.drop("silver_dt"), sample_rows).select(*FEATURE_COLUMNS, "dt"), lk.features_samples)
+    lake.write_json_report(lake.with_run_date(feature_checks(written), run_time), lk.checks)
+    quarantined = feat.feature_quarantine(silver)
+    lake.overwrite_partitions(quarantined, lk.features_quarantine)
+    return written
+
+
+def scan_latest_features(spark: SparkSession, features_path: str, checks_path: str) -> DataFrame:
+    """The newest stored feature partition of each scope, with its checks report.
+
+    A scope whose checks report is missing keeps its rows, with null check
+    columns.
+    """
+    rows = lake.latest_stored(lake.read_store(spark, features_path))
+    if _exists(spark, checks_path):
+        checks = lake.read_json_store(spark, checks_path, lake.CHECKS_SCHEMA).select(
+            *PARTITION,
+            F.col("rows").alias("checks_rows"),
+            F.col("cols").alias("checks_cols"),
+            F.col("ou25_rate").alias("checks_ou25_rate"),
+        )
+        return rows.join(checks, PARTITION, "left")
+    return rows.select(
+        "*",
+        F.lit(None).cast("bigint").alias("checks_rows"),
+        F.lit(None).cast("bigint").alias("checks_cols"),
+        F.lit(None).cast("double").alias("checks_ou25_rate"),
+    )
+
+
+def upsert_features(stored: DataFrame, silver: DataFrame) -> DataFrame:
+    """The feature table after recomputing only scopes whose silver snapshot changed.
+
+    ``stored`` carries each row's source silver date (``silver_dt``).  A scope
+    is recomputed when its newest silver date is newer than that, or when it
+    is not stored yet; its rows are replaced whole.  Other scopes keep their
+    stored rows.  Only the changed scopes' silver rows are read for the
+    rebuild.
+    """
+    newest = silver.groupBy(*SCOPE).agg(F.max("dt").alias("_new"))
+    have = stored.groupBy(*SCOPE).agg(F.max("silver_dt").alias("_old"))
+    changed = newest.join(have, SCOPE, "left").where(
+        F.col("_old").isNull() | (F.col("_new") > F.col("_old"))
+    ).select(*SCOPE, F.col("_new").alias("silver_dt"))
+    rebuilt = feat.build_features(silver.join(changed, SCOPE, "left_semi")).join(changed, SCOPE, "left")
+    kept = stored.join(changed, SCOPE, "left_anti")
+    return kept.select(*FEATURE_COLUMNS, "silver_dt").unionByName(rebuilt.select(*FEATURE_COLUMNS, "silver_dt"))
+
+
+def run_features_upsert(spark: SparkSession, silver: DataFrame, lk: Lake, run_time: _dt.datetime) -> DataFrame:
+    """Write features for the changed scopes only, under the run date."""
+    session.prepare(spark)
+    stored = lake.latest_stored(lake.read_store(spark, lk.features)).drop("dt")
+    result = upsert_features(stored, silver)
+    changed = result.join(stored.select(*SCOPE, "silver_dt").distinct(), SCOPE + ["silver_dt"], "left_anti")
+    lake.overwrite_partitions(lake.with_run_date(changed, run_time), lk.features)
+    return result
+
+
+def daily_refresh(responses: DataFrame, objects: DataFrame, silver: DataFrame) -> DataFrame:
+    """The feature table after landing new responses and refreshing silver.
+
+    New responses are landed (skipping paths already stored) and become
+    bronze objects; silver is rebuilt for each scope's newest bronze date and
+    merged into the store; features are rebuilt from the refreshed store.
+    """
+    landed = landing.land_bronze_resume(responses, objects)
+    extended = objects.select("path", "modification_time", "size_bytes", "content", *PARTITION).unionByName(
+        landing.as_objects(landing.land_documents(responses).join(landed.select("response_id"), "response_id", "left_semi"), F.col("fetched_at"))
+    )
+    store = sil.refresh_silver_store(silver, extended)
+    return feat.build_features(store)
+
+
+def run_daily_refresh(spark: SparkSession, responses: DataFrame, lk: Lake, run_time: _dt.datetime) -> DataFrame:
+    """Land, rebuild silver where new snapshots arrived, rebuild features; all written."""
+    session.prepare(spark)
+    run_land_bronze(spark, responses, lk, run_time)
+    objects = lake.read_bronze_store(spark, lk.bronze)
+    run_build_silver(spark, objects, lk)
+    return run_build_features(spark, lake.read_store(spark, lk.silver), lk, run_time)

@@ -342,3 +342,22 @@ def api_error_summary(spark, root):
 def api_response_validation(spark, root):
     session.prepare(spark)
     return landing.api_response_validation(T.api_responses(spark, root))
+
+
+# Jobs over the whole pipeline ---------------------------------------------------------
+
+def daily_refresh(spark, root):
+    from pitchlake.plans.jobs import daily_refresh as refresh
+
+    return refresh(T.api_responses(spark, root), _bronze(spark, root), _silver(spark, root))
+
+
+def features_scan_latest(spark, root):
+    """Build and store features from the tables, then read the newest partitions back."""
+    import datetime as _dt
+
+    from pitchlake.plans import jobs
+
+    lk = jobs.Lake(session.fresh_dir(spark, "features-scan"))
+    jobs.run_build_features(spark, _silver(spark, root), lk, _dt.datetime.now(_dt.timezone.utc))
+    return jobs.scan_latest_features(spark, lk.features, lk.checks)
