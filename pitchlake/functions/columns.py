@@ -41,38 +41,28 @@ def is_json_fraction_type(kind: Column) -> Column:
     return kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
 
 
-def coerce_integer(value: Column, where: Column, kind: Column | None = None) -> Column:
-    """A JSON value as a nullable integer.
+NUMBER_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
-    Whole JSON numbers and text holding a whole number ('2', '2.0') give the
-    number; other text, booleans, objects and arrays give null.  A fractional
-    number cannot be stored as an integer and fails the job, naming ``where``.
-    ``kind`` is the value's JSON type name when already computed.
+
+def integer_from_text(text: Column, where: Column) -> Column:
+    """A JSON scalar's text as a nullable integer.
+
+    Whole numbers, written as JSON numbers or as text ('2', '2.0'), give the
+    number; other text, booleans, objects and arrays give null.  A
+    fractional number cannot be stored as an integer and fails the job,
+    naming ``where``.
     """
-    if kind is None:
-        kind = variant_kind(value)
-    as_number = F.try_variant_get(value, "$", "decimal(38,10)")
-    as_text = F.try_variant_get(value, "$", "string")
-    text_number = F.when(
-        F.trim(as_text).rlike(r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"),
-        F.trim(as_text).try_cast("decimal(38,10)"),
-    )
-    number = (
-        F.when(is_json_fraction_type(kind), as_number)
-        .when(kind == "STRING", text_number)
-    )
-    whole = F.when(
-        number == F.floor(number),
-        number.cast("bigint"),
-    ).when(
+    t = F.trim(text)
+    number = F.when(t.rlike(NUMBER_TEXT), t.try_cast("decimal(38,10)"))
+    return F.when(number == F.floor(number), number.cast("bigint")).when(
         number.isNotNull(),
         F.raise_error(F.concat(F.lit("fractional value for an integer field in "), where)).cast("bigint"),
     )
-    return (
-        F.when(value.isNull(), F.lit(None).cast("bigint"))
-        .when(is_json_integer(kind), F.variant_get(value, "$", "bigint"))
-        .otherwise(whole)
-    )
+
+
+def coerce_integer(value: Column, where: Column) -> Column:
+    """A JSON value (variant) as a nullable integer, by :func:`integer_from_text`."""
+    return integer_from_text(F.try_variant_get(value, "$", "string"), where)
 
 
 def raw_json(value: Column) -> Column:

@@ -33,7 +33,8 @@ def _is_array(v: Column) -> Column:
 
 
 def _is_object(v: Column) -> Column:
-    return v.try_cast("map<string,variant>").isNotNull()
+    """True for a JSON object: only objects cast to a struct (missing fields are null)."""
+    return F.try_variant_get(v, "$", "struct<`__object_probe__`: boolean>").isNotNull()
 
 
 def spread(df: DataFrame, key: str = "path") -> DataFrame:
@@ -58,6 +59,9 @@ def decode_documents(objects: DataFrame) -> DataFrame:
     Columns: path, league, season, dt, modification_time, utf8 ('valid' or
     'repaired'), shape, status, items (count when status is 'ok') and
     ``item_array`` (array<variant>, only when status is 'ok').
+
+    The envelope is unwrapped in stages, each projection naming what the
+    next one reads, so every document is parsed and walked once.
     """
     docs = spread(data_objects(objects)).select(
         *OBJECT_KEYS, "modification_time", F.col("content").cast("string").alias("_text")
@@ -66,52 +70,56 @@ def decode_documents(objects: DataFrame) -> DataFrame:
     # Invalid byte sequences become U+FFFD, which is then dropped, so only
     # the broken bytes disappear from a repaired document.
     text = F.when(valid, F.col("_text")).otherwise(
-        F.regexp_replace(F.expr("make_valid_utf8(_text)"), "�", "")
-    )
-    docs = docs.select(
-        *OBJECT_KEYS,
-        "modification_time",
-        F.when(valid, "valid").otherwise("repaired").alias("utf8"),
-        F.try_parse_json(text).alias("v"),
-    )
-    v = F.col("v")
-    data = F.variant_get(v, "$.data", "variant")
-    has_data = data.isNotNull()
-    u = F.when(has_data, data).otherwise(v)
-    response = F.variant_get(u, "$.response", "variant")
-    has_response = response.isNotNull()
-    u_array = u.try_cast("array<variant>")
-    response_array = response.try_cast("array<variant>")
-    items = F.when(has_response, response_array).when(u_array.isNotNull(), u_array)
+        F.regexp_replace(F.expr("make_valid_utf8(_text)"), "\ufffd", "")
+    )
+    keys = [*OBJECT_KEYS, "modification_time"]
+    s1 = docs.select(*keys, F.when(valid, "valid").otherwise("repaired").alias("utf8"), F.try_parse_json(text).alias("v"))
+    # v.data when v is an object holding the key 'data' (even as null), else v.
+    s2 = s1.select(*keys, "utf8", "v", F.variant_get(F.col("v"), "$.data", "variant").alias("_data"))
+    s3 = s2.select(
+        *keys, "utf8",
+        F.col("v").isNull().alias("_invalid"),
+        F.col("_data").isNotNull().alias("_has_data"),
+        F.coalesce(F.col("_data"), F.col("v")).alias("_u"),
+    )
+    s4 = s3.select(
+        *keys, "utf8", "_invalid", "_has_data",
+        F.variant_get(F.col("_u"), "$.response", "variant").alias("_resp"),
+        F.col("_u").try_cast("array<variant>").alias("_u_arr"),
+    )
+    s5 = s4.select(
+        *keys, "utf8", "_invalid", "_has_data", "_u_arr",
+        F.col("_resp").isNotNull().alias("_has_resp"),
+        F.col("_resp").try_cast("array<variant>").alias("_resp_arr"),
+    )
     shape = (
-        F.when(v.isNull(), F.lit(None).cast("string"))
-        .when(has_data & has_response, "data.response")
-        .when(has_data & u_array.isNotNull(), "data")
-        .when(~has_data & has_response, "response")
-        .when(~has_data & u_array.isNotNull(), "list")
+        F.when(F.col("_invalid"), F.lit(None).cast("string"))
+        .when(F.col("_has_data") & F.col("_has_resp"), "data.response")
+        .when(F.col("_has_data") & F.col("_u_arr").isNotNull(), "data")
+        .when(~F.col("_has_data") & F.col("_has_resp"), "response")
+        .when(~F.col("_has_data") & F.col("_u_arr").isNotNull(), "list")
         .otherwise("none")
     )
-    docs = docs.select(
-        *OBJECT_KEYS,
-        "modification_time",
-        "utf8",
-        (v.isNull()).alias("_invalid"),
-        (has_response & response_array.isNull()).alias("_null_response"),
+    s6 = s5.select(
+        *keys, "utf8", "_invalid",
         shape.alias("shape"),
-        items.alias("_items"),
+        (F.col("_has_resp") & F.col("_resp_arr").isNull()).alias("_null_response"),
+        F.when(F.col("_has_resp"), F.col("_resp_arr")).otherwise(F.col("_u_arr")).alias("_items"),
+    )
+    s7 = s6.select(
+        *keys, "utf8", "_invalid", "shape", "_null_response", "_items",
+        F.coalesce(F.exists(F.col("_items"), lambda x: ~_is_object(x)), F.lit(False)).alias("_non_object"),
     )
-    non_object = F.exists(F.col("_items"), lambda x: ~_is_object(x))
     status = (
         F.when(F.col("_invalid"), "invalid_json")
         .when(F.col("_null_response"), "null_response")
-        .when(F.coalesce(non_object, F.lit(False)), "non_object_item")
+        .when(F.col("_non_object"), "non_object_item")
         .otherwise("ok")
     )
-    docs = docs.withColumn("status", status)
+    s8 = s7.select(*keys, "utf8", "shape", status.alias("status"), "_items")
     ok = F.col("status") == "ok"
-    return docs.select(
-        *OBJECT_KEYS,
-        "modification_time",
+    return s8.select(
+        *keys,
         "utf8",
         "shape",
         "status",
@@ -138,41 +146,39 @@ def quarantine(objects: DataFrame) -> DataFrame:
 
 def raw_items(objects: DataFrame) -> DataFrame:
     """One row per item of every decodable document: keys, position and the item."""
-    docs = decode_documents(objects).where(F.col("status") == "ok")
-    return docs.select(
-        *OBJECT_KEYS,
-        "modification_time",
-        F.posexplode("item_array").alias("pos", "item"),
-    ).withColumn("pos", F.col("pos").cast("bigint"))
+    # item_array is null unless the document decoded cleanly.  The outer
+    # explode keeps the planner from inferring a filter on the array and
+    # pushing the whole decoding below the exchange into the scan tasks;
+    # the empty rows it yields are dropped right after.
+    docs = decode_documents(objects)
+    return (
+        docs.select(*OBJECT_KEYS, "modification_time", F.posexplode_outer("item_array").alias("pos", "item"))
+        .where(F.col("pos").isNotNull())
+        .withColumn("pos", F.col("pos").cast("bigint"))
+    )
 
 
 def typed_items(raw: DataFrame, keep: list[str]) -> DataFrame:
     """The nineteen silver fields of each raw item, typed as silver stores them.
 
-    Each field's JSON value is extracted once, and its JSON type name once,
-    in separate projections, so the coercion rules read columns instead of
-    re-walking the item for every branch.
+    Each field is extracted once, as JSON text for numbers and strings alike
+    (a number keeps its written form, e.g. '2.0'), and integers are coerced
+    from that text; the item is not walked again per rule.
     """
     where = F.concat(F.col("path"), F.lit(" item "), F.col("pos").cast("string"))
     fields = [n for n in SILVER_COLUMNS if n != "fixture_ts_utc"]
     step1 = raw.select(
         *keep,
         where.alias("_where"),
-        *[F.variant_get(F.col("item"), ITEM_PATHS[n], "variant").alias(f"_v_{n}") for n in fields],
-    )
-    step2 = step1.select(
-        *keep,
-        "_where",
-        *[F.col(f"_v_{n}") for n in fields],
-        *[C.variant_kind(F.col(f"_v_{n}")).alias(f"_k_{n}") for n in INTEGER_FIELDS],
+        *[F.try_variant_get(F.col("item"), ITEM_PATHS[n], "string").alias(f"_t_{n}") for n in fields],
     )
     out = []
     for n in fields:
         if n in INTEGER_FIELDS:
-            out.append(C.coerce_integer(F.col(f"_v_{n}"), F.col("_where"), F.col(f"_k_{n}")).alias(n))
+            out.append(C.integer_from_text(F.col(f"_t_{n}"), F.col("_where")).alias(n))
         else:
-            out.append(C.variant_text(F.col(f"_v_{n}")).alias(n))
-    typed = step2.select(*keep, *out)
+            out.append(F.col(f"_t_{n}").alias(n))
+    typed = step1.select(*keep, *out)
     return typed.withColumn("fixture_ts_utc", C.parse_kickoff(F.col("fixture_date_utc")))
 
 
