@@ -106,3 +106,20 @@ FEATURE_COLUMNS = (
     + side_columns("home")
     + side_columns("away")
 )
+
+# Declared schemas of the stored input tables (streams never infer them).
+API_RESPONSES_SCHEMA = (
+    "response_id bigint, league bigint, season bigint, status string, fetched_at timestamp, "
+    "http_status int, body string"
+)
+BRONZE_OBJECTS_SCHEMA = (
+    "path string, modification_time timestamp, size_bytes bigint, content binary, "
+    "league int, season int, dt date"
+)
+SILVER_FIXTURES_SCHEMA = (
+    ", ".join(f"{n} {t}" for n, t in SILVER_FIELDS) + ", league int, season int, dt date"
+)
+SCOPE_REQUESTS_SCHEMA = (
+    "request_id bigint, target string, league bigint, season bigint, status string, dt date, "
+    "requested_at timestamp"
+)

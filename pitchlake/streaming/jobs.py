@@ -16,9 +16,15 @@ from pyspark.sql import functions as F
 from pitchlake import session
 from pitchlake.plans import landing
 from pitchlake.plans.silver import PARTITION
-from pitchlake.schemas import SCOPE, SILVER_COLUMNS, SILVER_FIELDS, SILVER_TABLE_COLUMNS
+from pitchlake.schemas import (
+    API_RESPONSES_SCHEMA,
+    BRONZE_OBJECTS_SCHEMA,
+    SCOPE,
+    SILVER_COLUMNS,
+    SILVER_FIELDS,
+    SILVER_TABLE_COLUMNS,
+)
 from pitchlake.sources import bronze as B
-from pitchlake.sources import tables as T
 from pitchlake.streaming.sources import read_log, run_to_end, table_stream, write_batch
 
 LANDED_LOG_SCHEMA = (
@@ -46,7 +52,7 @@ def land_stream(spark: SparkSession, root: str, work: str, max_files: int | None
     is already there (a replayed batch, or a response landed before a stop),
     and responses that cannot be landed go to a rejects log.
     """
-    schema = T.api_responses(spark, root).schema
+    schema = API_RESPONSES_SCHEMA
     src = table_stream(spark, root, "api_responses", schema, max_files)
     landed_path, rejects_path = f"{work}/landed", f"{work}/rejected"
 
@@ -79,7 +85,7 @@ def upsert_stream(spark: SparkSession, root: str, work: str, max_files: int | No
     state lives in the checkpoint.  Each batch's changed keys are appended to
     the update log; the current table is the newest update of each key.
     """
-    schema = T.bronze(spark, root).schema
+    schema = BRONZE_OBJECTS_SCHEMA
     src = table_stream(spark, root, "bronze_objects", schema, max_files)
     items = B.items(src).where(F.col("fixture_id").isNotNull())
     fields = [c for c in SILVER_COLUMNS if c != "fixture_id"]
@@ -133,7 +139,7 @@ def silver_stream(spark: SparkSession, root: str, work: str, silver_store: str,
     logged items of that date and written to the silver store, replacing
     that partition; malformed documents go to the quarantine log.
     """
-    schema = T.bronze(spark, root).schema
+    schema = BRONZE_OBJECTS_SCHEMA
     src = table_stream(spark, root, "bronze_objects", schema, max_files)
     scopes_path, items_path, quarantine_path = f"{work}/scopes", f"{work}/items", f"{work}/quarantine"
 
@@ -214,7 +220,7 @@ def prior_max(df: DataFrame, carried: DataFrame, block: int = 1 << 16) -> DataFr
 
 
 def health_stream(spark: SparkSession, root: str, work: str, max_files: int | None = None, late_after_hours: int = 1):
-    schema = T.api_responses(spark, root).schema
+    schema = API_RESPONSES_SCHEMA
     src = table_stream(spark, root, "api_responses", schema, max_files)
     counts_path, late_path, state_path = f"{work}/counts", f"{work}/late", f"{work}/state"
 

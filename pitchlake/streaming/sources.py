@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -23,7 +22,7 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 
 
 def table_stream(
-    spark: SparkSession, root: str, name: str, schema: StructType, max_files: int | None = None
+    spark: SparkSession, root: str, name: str, schema: str, max_files: int | None = None
 ) -> DataFrame:
     """``<root>/<name>`` (a folder) or ``<root>/<name>.parquet`` (a file) as a stream."""
     reader = spark.readStream.schema(schema)
