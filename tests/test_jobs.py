@@ -93,3 +93,23 @@ def test_daily_refresh_equals_features_of_refreshed_store(spark):
     expected = build_features(sil.refresh_silver_store(silver, extended))
     got = jobs.daily_refresh(responses, objects, silver)
     assert_same_rows(got.collect(), expected.select(*got.columns).collect(), got.columns)
+
+
+def test_bronze_tree_of_json_files_reads_like_the_table(spark, scratch_dir):
+    from pitchlake.sources import bronze as B
+
+    root = tables_dir("sf0.001")
+    objects = T.bronze(spark, root)
+    for r in objects.collect():
+        target = os.path.join(scratch_dir, r.path)
+        if r.path.endswith("/"):
+            os.makedirs(target, exist_ok=True)
+            continue
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "wb") as f:
+            f.write(r.content)
+    files = T.binary_files(spark, os.path.join(scratch_dir, "bronze", "fixtures"))
+    cols = ["league", "season", "dt", "pos", "fixture_id", "goals_home", "fixture_ts_utc"]
+    from_files = B.bronze_items(files).select(*cols).collect()
+    from_table = B.bronze_items(objects).select(*cols).collect()
+    assert_same_rows(from_files, from_table, cols)
