@@ -10,7 +10,7 @@ one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlake.functions.columns import normalize_name
@@ -195,23 +195,42 @@ def feature_column_names(prefix: str, limit: int = 8) -> list[str]:
     return [c for c in names if c.startswith(prefix)][:limit]
 
 
+LABELS = ("1", "X", "2")
+
+
+def _label_counts_and_totals(features: DataFrame) -> DataFrame:
+    """Per scope, in one aggregate: rows, distinct ids, over-2.5 mean and rows per label.
+
+    Labels take the values '1', 'X', '2' or null, so their counts are
+    conditional counts of the same pass; the feature plan runs once.
+    """
+    return features.groupBy(*SCOPE).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.countDistinct("fixture_id").alias("distinct_ids"),
+        F.avg("label_ou25").alias("ou25_rate"),
+        *[F.count(F.when(F.col("label_1x2") == lab, 1)).alias(f"_n_{lab}") for lab in LABELS],
+        F.count(F.when(F.col("label_1x2").isNull(), 1)).alias("_n_null"),
+    )
+
+
+def _present_labels() -> Column:
+    """(label, count) entries of the labels that occur, null as 'null'."""
+    entries = F.array(
+        *[F.struct(F.lit(lab).alias("label"), F.col(f"_n_{lab}").alias("n")) for lab in LABELS],
+        F.struct(F.lit("null").alias("label"), F.col("_n_null").alias("n")),
+    )
+    return F.filter(entries, lambda e: e["n"] > 0)
+
+
 def feature_checks(features: DataFrame) -> DataFrame:
     """The per-scope checks report stored beside the features."""
     ncols = len([c for c in FEATURE_COLUMNS if c not in SCOPE])
-    labels = features.groupBy(*SCOPE, "label_1x2").agg(F.count(F.lit(1)).alias("n"))
-    label_map = labels.groupBy(*SCOPE).agg(
-        F.map_from_entries(
-            F.collect_list(F.struct(F.coalesce(F.col("label_1x2"), F.lit("null")), F.col("n")))
-        ).alias("label_1x2_counts")
-    )
-    totals = features.groupBy(*SCOPE).agg(
-        F.count(F.lit(1)).alias("rows"), F.avg("label_ou25").alias("ou25_rate")
-    )
-    return totals.join(label_map, SCOPE, "left").select(
+    totals = _label_counts_and_totals(features)
+    return totals.select(
         *SCOPE,
         "rows",
         F.lit(ncols).cast("bigint").alias("cols"),
-        "label_1x2_counts",
+        F.map_from_entries(_present_labels()).alias("label_1x2_counts"),
         "ou25_rate",
         F.array(*[F.lit(c) for c in feature_column_names("home_")]).alias("some_home_cols"),
         F.array(*[F.lit(c) for c in feature_column_names("away_")]).alias("some_away_cols"),
@@ -231,57 +250,77 @@ def feature_profile(features: DataFrame) -> DataFrame:
 
 
 def qa_silver_report(silver: DataFrame, top: int = 10) -> DataFrame:
-    """Long-format profile of each scope's newest snapshot (metric, subject, value)."""
+    """Long-format profile of each scope's newest snapshot (metric, subject, value).
+
+    The current snapshot is resolved once and read by three aggregates: one
+    grouped pass for sizes, null shares and goal moments; per-value counts
+    for the exact quartiles; and status counts for the top pairs.
+    """
     cur = at_latest(silver)
-    latest = cur.groupBy(*SCOPE).agg(F.max("dt").alias("dt"))
-    counts = row_and_key_counts(silver)
-    parts = [
-        counts.select(*SCOPE, F.lit("rows").alias("metric"), F.lit("").alias("subject"), F.col("rows").cast("double").alias("value")),
-        counts.select(*SCOPE, F.lit("distinct_ids"), F.lit(""), F.col("distinct_ids").cast("double")),
-        null_percent(silver).select(*SCOPE, F.lit("null_pct"), "column_name", "null_pct"),
-    ]
-    desc = goals_describe(silver)
-    stats = ["n", "mean", "std", "min", "p25", "p50", "p75", "max"]
-    stack = F.array(
-        *[F.struct(F.lit("count" if s == "n" else s).alias("metric"), F.col(s).cast("double").alias("value")) for s in stats]
+    req = [c for c in REQUIRED_COLUMNS if c in cur.columns]
+    goals = ["goals_home", "goals_away"]
+    scalars = cur.groupBy(*SCOPE).agg(
+        F.max("dt").alias("dt"),
+        F.count(F.lit(1)).cast("double").alias("rows"),
+        F.countDistinct("fixture_id").cast("double").alias("distinct_ids"),
+        *[F.bround(F.avg(F.col(c).isNull().cast("double")) * 100, 2).alias(f"_null_{c}") for c in req],
+        *[F.count(c).cast("double").alias(f"_count_{c}") for c in goals],
+        *[F.avg(c).alias(f"_mean_{c}") for c in goals],
+        *[F.stddev_samp(c).alias(f"_std_{c}") for c in goals],
+        *[F.min(c).cast("double").alias(f"_min_{c}") for c in goals],
+        *[F.max(c).cast("double").alias(f"_max_{c}") for c in goals],
     )
-    parts.append(
-        desc.select(*SCOPE, "column_name", F.inline(stack)).select(*SCOPE, "metric", "column_name", "value")
-    )
-    status = season_status_counts(silver)
+    entries = [
+        F.struct(F.lit("rows").alias("metric"), F.lit("").alias("subject"), F.col("rows").alias("value")),
+        F.struct(F.lit("distinct_ids").alias("metric"), F.lit("").alias("subject"), F.col("distinct_ids").alias("value")),
+    ]
+    entries += [
+        F.struct(F.lit("null_pct").alias("metric"), F.lit(c).alias("subject"), F.col(f"_null_{c}").alias("value"))
+        for c in req
+    ]
+    entries += [
+        F.struct(F.lit(m).alias("metric"), F.lit(c).alias("subject"), F.col(f"_{m}_{c}").alias("value"))
+        for c in goals
+        for m in ("count", "mean", "std", "min", "max")
+    ]
+    base = scalars.select(*SCOPE, "dt", F.inline(F.array(*entries)))
+    described = exact_describe(_long_values(cur, SCOPE, goals), SCOPE + ["column_name"])
+    # Every scope reports both columns; quartiles are null where there are no values.
+    grid = scalars.select(*SCOPE, F.explode(F.array(*[F.lit(c) for c in goals])).alias("column_name"))
+    quart = grid.join(described, SCOPE + ["column_name"], "left")
+    qstack = F.array(*[F.struct(F.lit(q).alias("metric"), F.col(q).alias("value")) for q in ("p25", "p50", "p75")])
+    quartiles = quart.select(*SCOPE, F.col("column_name").alias("subject"), F.inline(qstack))
+    status = cur.where(F.col("league_season").isNotNull() & F.col("status_short").isNotNull()).groupBy(
+        *SCOPE, "league_season", "status_short"
+    ).agg(F.count(F.lit(1)).alias("rows"))
     w = Window.partitionBy(*SCOPE).orderBy(F.col("rows").desc(), F.col("subject").asc())
     subject = F.concat_ws("|", F.col("league_season").cast("string"), F.col("status_short"))
     ranked = status.select(*SCOPE, subject.alias("subject"), "rows").withColumn("_r", F.row_number().over(w))
-    parts.append(
-        ranked.where(F.col("_r") <= top).select(*SCOPE, F.lit("status_count"), "subject", F.col("rows").cast("double"))
+    tops = ranked.where(F.col("_r") <= top).select(
+        *SCOPE, F.lit("status_count").alias("metric"), "subject", F.col("rows").cast("double").alias("value")
+    )
+    dates = scalars.select(*SCOPE, "dt")
+    extra = quartiles.select(*SCOPE, "metric", "subject", "value").unionByName(tops).join(dates, SCOPE)
+    return base.select(*SCOPE, "dt", "metric", "subject", "value").unionByName(
+        extra.select(*SCOPE, "dt", "metric", "subject", "value")
     )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p.toDF(*out.columns))
-    return out.join(latest, SCOPE, "inner").select(*SCOPE, "dt", "metric", "subject", "value")
 
 
 def qa_features_report(features: DataFrame) -> DataFrame:
+    """Long-format profile of the feature table per scope, from one aggregate."""
     ncols = len([c for c in FEATURE_COLUMNS if c not in SCOPE])
-    totals = features.groupBy(*SCOPE).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.countDistinct("fixture_id").alias("distinct_ids"),
-        F.avg("label_ou25").alias("ou25_rate"),
-    )
+    totals = _label_counts_and_totals(features)
     metrics = F.array(
         F.struct(F.lit("rows").alias("metric"), F.lit("").alias("subject"), F.col("rows").cast("double").alias("value")),
         F.struct(F.lit("cols").alias("metric"), F.lit("").alias("subject"), F.lit(float(ncols)).alias("value")),
         F.struct(F.lit("distinct_ids").alias("metric"), F.lit("").alias("subject"), F.col("distinct_ids").cast("double").alias("value")),
         F.struct(F.lit("ou25_rate").alias("metric"), F.lit("").alias("subject"), F.col("ou25_rate").cast("double").alias("value")),
     )
-    base = totals.select(*SCOPE, F.inline(metrics))
-    labels = label_distribution(features).select(
-        *SCOPE,
-        F.lit("label_count").alias("metric"),
-        F.coalesce(F.col("label_1x2"), F.lit("null")).alias("subject"),
-        F.col("rows").cast("double").alias("value"),
+    labels = F.transform(
+        _present_labels(),
+        lambda e: F.struct(F.lit("label_count").alias("metric"), e["label"].alias("subject"), e["n"].cast("double").alias("value")),
     )
-    return base.unionByName(labels)
+    return totals.select(*SCOPE, F.inline(F.concat(metrics, labels)))
 
 
 def fixture_calendar(silver: DataFrame) -> DataFrame:
