@@ -188,11 +188,14 @@ def daily_refresh(responses: DataFrame, objects: DataFrame, silver: DataFrame) -
     bronze objects; silver is rebuilt for each scope's newest bronze date and
     merged into the store; features are rebuilt from the refreshed store.
     """
-    landed = landing.land_bronze_resume(responses, objects)
-    extended = objects.select("path", "modification_time", "size_bytes", "content", *PARTITION).unionByName(
-        landing.as_objects(landing.land_documents(responses).join(landed.select("response_id"), "response_id", "left_semi"), F.col("fetched_at"))
-    )
-    store = sil.refresh_silver_store(silver, extended)
+    docs = landing.land_documents(responses).join(objects.select("path"), "path", "left_anti")
+    # This run's new documents (bounded by one run's fetches) are computed once.
+    new_objects = session.materialize(landing.as_objects(docs, F.col("fetched_at")))
+    extended = objects.select("path", "modification_time", "size_bytes", "content", *PARTITION).unionByName(new_objects)
+    # The rebuilt partitions feed several branches of the feature plan; they
+    # are computed once instead of decoding bronze again for each branch.
+    rebuilt = session.materialize(sil.build_silver(extended))
+    store = sil.merge_into_store(silver, rebuilt, rebuilt.select(*PARTITION))
     return feat.build_features(store)
 
 

@@ -49,3 +49,14 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     import uuid
 
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used where one derived table feeds several branches of a plan (each
+    branch would otherwise recompute it from the raw inputs); the data is
+    written to ``spark.checkpoint.dir``, so it survives the loss of executors.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
