@@ -1,3 +1,5 @@
+-- Timestamps are returned as zone-less UTC values.
+SELECT * REPLACE (timezone('UTC', fixture_ts_utc) AS fixture_ts_utc) FROM (
 WITH latest AS (SELECT league, season, max(dt) AS dt FROM silver_fixtures GROUP BY league, season),
 cur AS (SELECT s.* FROM silver_fixtures s JOIN latest l ON s.league = l.league AND s.season = l.season AND s.dt = l.dt),
 fin AS (SELECT * FROM cur WHERE status_short = 'FT'),
@@ -28,3 +30,4 @@ SELECT tg.league, tg.season, tg.fixture_id, tg.fixture_ts_utc, tg.home_team_id,
 FROM tg
 LEFT JOIN agg h ON h.league = tg.league AND h.season = tg.season AND h.fixture_id IS NOT DISTINCT FROM tg.fixture_id AND h.is_home
 LEFT JOIN agg a ON a.league = tg.league AND a.season = tg.season AND a.fixture_id IS NOT DISTINCT FROM tg.fixture_id AND NOT a.is_home
+)

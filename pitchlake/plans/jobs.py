@@ -206,3 +206,18 @@ def run_daily_refresh(spark: SparkSession, responses: DataFrame, lk: Lake, run_t
     objects = lake.read_bronze_store(spark, lk.bronze)
     run_build_silver(spark, objects, lk)
     return run_build_features(spark, lake.read_store(spark, lk.silver), lk, run_time)
+
+
+def run_serve_silver_requests(spark: SparkSession, requests_df: DataFrame, objects: DataFrame, lk: Lake) -> DataFrame:
+    """Build and write silver for every partition that 'silver' requests name.
+
+    Requests that resolve to no data file or to no item are written to the
+    unserved-requests report with their reason instead of failing the run.
+    """
+    from pitchlake.plans import requests as rq
+
+    session.prepare(spark)
+    rows = rq.run_requested_scopes(requests_df, objects)
+    lake.write_silver(rows, lk.silver)
+    rq.unserved_requests(requests_df, objects).write.mode("overwrite").parquet(lk.unserved_requests)
+    return _read_written(spark, lk.silver, rows)

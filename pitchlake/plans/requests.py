@@ -47,26 +47,39 @@ def resolve_partitions(requests: DataFrame, dates: DataFrame, latest: DataFrame,
     return explicit.unionByName(newest).select("request_id", "r_status", *PARTITION)
 
 
+def _selected_by(rows: DataFrame, parts: DataFrame) -> DataFrame:
+    """Rows of ``rows`` that some resolved request selects, each row once.
+
+    A left semi join keeps a row when at least one request matches its
+    partition and status, so overlapping requests never duplicate it and no
+    deduplicating shuffle is needed.  The request side is one row per
+    (request, partition); adaptive execution broadcasts it when small.
+    """
+    p = parts.select(
+        F.col("league").alias("_l"), F.col("season").alias("_s"), F.col("dt").alias("_d"), "r_status"
+    )
+    cond = (
+        (rows["league"] == p["_l"])
+        & (rows["season"] == p["_s"])
+        & (rows["dt"] == p["_d"])
+        & (p["r_status"].isNull() | (p["r_status"] == rows["status_short"]))
+    )
+    return rows.join(p, cond, "left_semi")
+
+
 def scope_filter(requests: DataFrame, silver: DataFrame) -> DataFrame:
     """Silver rows selected by any 'features' or 'qa' request, each once."""
     dates = silver.select(*PARTITION).distinct()
     parts = resolve_partitions(requests, dates, latest_dates(silver), ["features", "qa"])
-    sel = silver.join(parts, PARTITION, "inner").where(
-        F.col("r_status").isNull() | (F.col("r_status") == F.col("status_short"))
-    )
-    return sel.select(*SILVER_TABLE_COLUMNS).dropDuplicates(PARTITION + ["fixture_id"])
+    return _selected_by(silver, parts).select(*SILVER_TABLE_COLUMNS)
 
 
 def run_requested_scopes(requests: DataFrame, objects: DataFrame) -> DataFrame:
     """Silver rows built for every partition that 'silver' requests ask for."""
     files = B.data_objects(objects.select("path", *PARTITION)).select(*PARTITION).distinct()
     parts = resolve_partitions(requests, files, latest_bronze_dates(objects), ["silver"])
-    wanted = parts.select(*PARTITION).distinct()
-    built = silver_rows(B.items(objects.join(wanted, PARTITION, "left_semi")))
-    sel = built.join(parts, PARTITION, "inner").where(
-        F.col("r_status").isNull() | (F.col("r_status") == F.col("status_short"))
-    )
-    return sel.select(*SILVER_TABLE_COLUMNS).dropDuplicates(PARTITION + ["fixture_id"])
+    built = silver_rows(B.items(objects.join(parts.select(*PARTITION).distinct(), PARTITION, "left_semi")))
+    return _selected_by(built, parts).select(*SILVER_TABLE_COLUMNS)
 
 
 def unserved_requests(requests: DataFrame, objects: DataFrame) -> DataFrame:

@@ -113,3 +113,20 @@ def test_bronze_tree_of_json_files_reads_like_the_table(spark, scratch_dir):
     from_files = B.bronze_items(files).select(*cols).collect()
     from_table = B.bronze_items(objects).select(*cols).collect()
     assert_same_rows(from_files, from_table, cols)
+
+
+def test_serving_requests_writes_partitions_and_reports_misses(spark, scratch_dir):
+    from pitchlake.plans import requests as rq
+
+    root = tables_dir("sf0.01")
+    reqs, objects = T.scope_requests(spark, root), T.bronze(spark, root)
+    lk = jobs.Lake(scratch_dir)
+    written = jobs.run_serve_silver_requests(spark, reqs, objects, lk)
+    expected = rq.run_requested_scopes(reqs, objects)
+    assert written.count() == expected.count()
+    misses = {r.request_id: r.reason for r in spark.read.parquet(lk.unserved_requests).collect()}
+    silver_ids = {r.request_id for r in reqs.where("target = 'silver'").collect()}
+    served = {r.request_id for r in reqs.where("target = 'silver'").collect()} - set(misses)
+    assert set(misses) <= silver_ids
+    assert all(reason in {"no_object", "no_item"} for reason in misses.values())
+    assert served
