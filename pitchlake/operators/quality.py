@@ -2,10 +2,10 @@
 
 Reports are grouped aggregates keyed by scope, so Spark combines them
 map-side and only one small row per scope and metric crosses the network.
-Exact quartiles are computed from value counts: each scope's distinct goal
-values and their frequencies (a handful of rows) are enough to locate the
-interpolated order statistics, so no scope's values are ever collected into
-one task.
+Exact quartiles use Spark's exact percentile aggregate, which keeps one count
+per distinct value and merges those counts across partitions: goal counts
+take a handful of values, so no scope's rows are ever collected into one
+task.
 """
 
 from __future__ import annotations
@@ -38,41 +38,26 @@ def _long_values(df: DataFrame, keys: list[str], cols: list[str], name: str = "c
 def exact_describe(values: DataFrame, keys: list[str]) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles and max per key.
 
-    ``values`` has ``keys`` and a double ``value`` (nulls ignored).  Moments
-    come from a plain aggregate; quartiles from the distinct values and their
-    counts: with the values sorted and 0-based positions, quantile p sits at
-    h = (n - 1) p and interpolates between the values at floor(h) and
-    ceil(h), found from cumulative counts.
+    ``values`` has ``keys`` and a double ``value`` (nulls ignored).  Spark's
+    exact ``percentile`` keeps a map from each distinct value to its count
+    and merges those maps across partitions, so its memory follows the
+    number of distinct values (a handful of goal counts), not of rows, and
+    it runs in the same aggregate as the moments.  Quartiles interpolate
+    linearly between order statistics.
     """
     v = values.where(F.col("value").isNotNull())
-    moments = v.groupBy(*keys).agg(
+    agg = v.groupBy(*keys).agg(
         F.count("value").alias("n"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
+        F.percentile("value", [0.25, 0.5, 0.75]).alias("_q"),
         F.max("value").alias("max"),
     )
-    freq = v.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy(*keys).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    cum = freq.select(
-        *keys,
-        "value",
-        (F.sum("c").over(w) - F.col("c")).alias("lo"),
-        (F.sum("c").over(w) - 1).alias("hi"),
-        F.sum("c").over(Window.partitionBy(*keys)).alias("n"),
-    )
-    qs = []
-    for p, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75")):
-        h = (F.col("n") - 1) * F.lit(p)
-        lo_i = F.floor(h)
-        hi_i = F.ceil(h)
-        at_lo = F.max(F.when((F.col("lo") <= lo_i) & (lo_i <= F.col("hi")), F.col("value")))
-        at_hi = F.max(F.when((F.col("lo") <= hi_i) & (hi_i <= F.col("hi")), F.col("value")))
-        frac = F.max(h - lo_i)
-        qs.append((at_lo + (at_hi - at_lo) * frac).alias(name))
-    quartiles = cum.groupBy(*keys).agg(*qs)
-    return moments.join(quartiles, keys, "left").select(
-        *keys, "n", "mean", "std", "min", "p25", "p50", "p75", "max"
+    return agg.select(
+        *keys, "n", "mean", "std", "min",
+        F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"),
+        "max",
     )
 
 
@@ -252,9 +237,9 @@ def feature_profile(features: DataFrame) -> DataFrame:
 def qa_silver_report(silver: DataFrame, top: int = 10) -> DataFrame:
     """Long-format profile of each scope's newest snapshot (metric, subject, value).
 
-    The current snapshot is resolved once and read by three aggregates: one
-    grouped pass for sizes, null shares and goal moments; per-value counts
-    for the exact quartiles; and status counts for the top pairs.
+    The current snapshot is resolved once and read by two aggregates: one
+    grouped pass for sizes, null shares, goal moments and exact quartiles,
+    and status counts for the top pairs.
     """
     cur = at_latest(silver)
     req = [c for c in REQUIRED_COLUMNS if c in cur.columns]
@@ -262,14 +247,24 @@ def qa_silver_report(silver: DataFrame, top: int = 10) -> DataFrame:
     scalars = cur.groupBy(*SCOPE).agg(
         F.max("dt").alias("dt"),
         F.count(F.lit(1)).cast("double").alias("rows"),
-        F.countDistinct("fixture_id").cast("double").alias("distinct_ids"),
         *[F.bround(F.avg(F.col(c).isNull().cast("double")) * 100, 2).alias(f"_null_{c}") for c in req],
         *[F.count(c).cast("double").alias(f"_count_{c}") for c in goals],
         *[F.avg(c).alias(f"_mean_{c}") for c in goals],
         *[F.stddev_samp(c).alias(f"_std_{c}") for c in goals],
         *[F.min(c).cast("double").alias(f"_min_{c}") for c in goals],
+        *[F.percentile(F.col(c).cast("double"), [0.25, 0.5, 0.75]).alias(f"_q_{c}") for c in goals],
         *[F.max(c).cast("double").alias(f"_max_{c}") for c in goals],
     )
+    # Distinct ids come from their own two-level aggregate: a distinct
+    # aggregate beside the percentile maps would make Spark expand every row
+    # once per distinct group and build the maps several times.
+    ids = (
+        cur.where(F.col("fixture_id").isNotNull()).select(*SCOPE, "fixture_id").distinct()
+        .groupBy(*SCOPE).agg(F.count(F.lit(1)).cast("double").alias("distinct_ids"))
+    )
+    scalars = scalars.join(ids, SCOPE, "left").withColumn(
+        "distinct_ids", F.coalesce(F.col("distinct_ids"), F.lit(0.0))
+    )
     entries = [
         F.struct(F.lit("rows").alias("metric"), F.lit("").alias("subject"), F.col("rows").alias("value")),
         F.struct(F.lit("distinct_ids").alias("metric"), F.lit("").alias("subject"), F.col("distinct_ids").alias("value")),
@@ -283,13 +278,12 @@ def qa_silver_report(silver: DataFrame, top: int = 10) -> DataFrame:
         for c in goals
         for m in ("count", "mean", "std", "min", "max")
     ]
+    entries += [
+        F.struct(F.lit(name).alias("metric"), F.lit(c).alias("subject"), F.col(f"_q_{c}")[i].alias("value"))
+        for c in goals
+        for i, name in enumerate(("p25", "p50", "p75"))
+    ]
     base = scalars.select(*SCOPE, "dt", F.inline(F.array(*entries)))
-    described = exact_describe(_long_values(cur, SCOPE, goals), SCOPE + ["column_name"])
-    # Every scope reports both columns; quartiles are null where there are no values.
-    grid = scalars.select(*SCOPE, F.explode(F.array(*[F.lit(c) for c in goals])).alias("column_name"))
-    quart = grid.join(described, SCOPE + ["column_name"], "left")
-    qstack = F.array(*[F.struct(F.lit(q).alias("metric"), F.col(q).alias("value")) for q in ("p25", "p50", "p75")])
-    quartiles = quart.select(*SCOPE, F.col("column_name").alias("subject"), F.inline(qstack))
     status = cur.where(F.col("league_season").isNotNull() & F.col("status_short").isNotNull()).groupBy(
         *SCOPE, "league_season", "status_short"
     ).agg(F.count(F.lit(1)).alias("rows"))
@@ -300,9 +294,8 @@ def qa_silver_report(silver: DataFrame, top: int = 10) -> DataFrame:
         *SCOPE, F.lit("status_count").alias("metric"), "subject", F.col("rows").cast("double").alias("value")
     )
     dates = scalars.select(*SCOPE, "dt")
-    extra = quartiles.select(*SCOPE, "metric", "subject", "value").unionByName(tops).join(dates, SCOPE)
     return base.select(*SCOPE, "dt", "metric", "subject", "value").unionByName(
-        extra.select(*SCOPE, "dt", "metric", "subject", "value")
+        tops.join(dates, SCOPE).select(*SCOPE, "dt", "metric", "subject", "value")
     )
 
 
