@@ -220,3 +220,29 @@ def league_table(fixtures: DataFrame) -> DataFrame:
         "gd",
         "gf",
     )
+
+
+def form_table(fixtures: DataFrame, n_matches: int = 5) -> DataFrame:
+    """Each scope's table over every team's last ``n_matches`` finished matches.
+
+    The latest matches are the last rows of the team's history order; teams
+    are ranked by points, goal difference and goals as in the season table.
+    ``row_number`` from the end of the history keeps the window per team.
+    """
+    # The history order reversed: unknown kickoffs (last in history) first.
+    w_back = Window.partitionBy(*TEAM).orderBy(
+        F.col("fixture_ts_utc").desc_nulls_first(), F.col("is_home").asc(), F.col("fixture_id").desc_nulls_first()
+    )
+    rows = team_rows(fixtures).withColumn("_back", F.row_number().over(w_back)).where(F.col("_back") <= n_matches)
+    wins = F.count(F.when(F.col("win_int") == WIN, 1))
+    draws = F.count(F.when(F.col("win_int") == DRAW, 1))
+    summary = rows.groupBy(*TEAM).agg(
+        F.count(F.lit(1)).alias("played"),
+        (wins * 3 + draws).alias("points"),
+        (F.sum("gf") - F.sum("ga")).alias("gd"),
+        F.sum("gf").alias("gf"),
+    )
+    w = Window.partitionBy(*SCOPE).orderBy(F.col("points").desc(), F.col("gd").desc(), F.col("gf").desc())
+    return summary.select(
+        *TEAM, F.rank().over(w).cast("bigint").alias("rank"), "played", "points", "gd", "gf"
+    )

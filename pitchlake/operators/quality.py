@@ -347,3 +347,28 @@ def scoreline_distribution(fixtures: DataFrame) -> DataFrame:
     return lines.join(totals, SCOPE).select(
         *SCOPE, "goals_home", "goals_away", "fixtures", (F.col("fixtures") / F.col("_total")).alias("share")
     )
+
+
+def ht_ft_transitions(fixtures: DataFrame) -> DataFrame:
+    """Finished fixtures per half-time result and full-time result ('1', 'X', '2').
+
+    Only fixtures with both half-time and both full-time scores count; the
+    share is of the scope's counted fixtures.  A grouped aggregate plus a
+    per-scope total.
+    """
+    def result(h: str, a: str) -> Column:
+        return F.when(F.col(h) > F.col(a), "1").when(F.col(h) == F.col(a), "X").otherwise("2")
+
+    done = fixtures.where(
+        F.col("goals_home").isNotNull() & F.col("goals_away").isNotNull()
+        & F.col("score_ht_home").isNotNull() & F.col("score_ht_away").isNotNull()
+    ).select(
+        *SCOPE,
+        result("score_ht_home", "score_ht_away").alias("ht_result"),
+        result("goals_home", "goals_away").alias("ft_result"),
+    )
+    counts = done.groupBy(*SCOPE, "ht_result", "ft_result").agg(F.count(F.lit(1)).alias("fixtures"))
+    totals = done.groupBy(*SCOPE).agg(F.count(F.lit(1)).alias("_total"))
+    return counts.join(totals, SCOPE).select(
+        *SCOPE, "ht_result", "ft_result", "fixtures", (F.col("fixtures") / F.col("_total")).alias("share")
+    )

@@ -147,6 +147,14 @@ def upcoming_match_features(spark, root):
     return matchups.upcoming_match_features(_silver(spark, root))
 
 
+def form_table(spark, root):
+    return form.form_table(_finished(spark, root))
+
+
+def ht_ft_transitions(spark, root):
+    return quality.ht_ft_transitions(_finished(spark, root))
+
+
 def home_advantage(spark, root):
     return quality.home_advantage(_finished(spark, root))
 
