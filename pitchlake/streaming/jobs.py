@@ -77,7 +77,9 @@ def stream_land_bronze(spark: SparkSession, root: str) -> DataFrame:
 
 # Fixture upserts -------------------------------------------------------------------
 
-def upsert_stream(spark: SparkSession, root: str, work: str, max_files: int | None = None):
+def upsert_stream(
+    spark: SparkSession, root: str, work: str, max_files: int | None = None, compact_every: int | None = 20
+):
     """Keep one current row per fixture while bronze objects arrive.
 
     A streaming aggregation holds, per (league, season, fixture_id), the item
@@ -98,10 +100,59 @@ def upsert_stream(spark: SparkSession, root: str, work: str, max_files: int | No
 
     def batch(df: DataFrame, batch_id: int) -> None:
         write_batch(df, updates_path, batch_id)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            compact_updates(spark, updates_path, batch_id)
 
     return _start(state, batch, f"{work}/checkpoint", output_mode="update")
 
 
+def compact_updates(spark: SparkSession, updates_path: str, batch_id: int) -> None:
+    """Fold every logged update up to ``batch_id`` into one snapshot of current rows.
+
+    The snapshot is written as ``compacted=<batch_id>`` beside the log, and
+    readers take the newest snapshot plus the updates logged after it, so a
+    read no longer scans the whole history.  Rewriting the same batch's
+    snapshot after a replay gives the same rows.
+    """
+    root = updates_path.rsplit("/", 1)[0]
+    snap = _latest_snapshot(spark, root)
+    log = spark.read.parquet(updates_path).where(F.col("batch_id") <= batch_id)
+    if snap is not None:
+        snap_id, snap_path = snap
+        log = log.where(F.col("batch_id") > snap_id).unionByName(spark.read.parquet(snap_path))
+    latest = log.groupBy(*SCOPE, "fixture_id").agg(F.max_by(F.struct("r", "seen", "batch_id"), "batch_id").alias("u"))
+    latest.select(*SCOPE, "fixture_id", "u.r", "u.seen", "u.batch_id").write.mode("overwrite").parquet(
+        f"{root}/compacted={batch_id}"
+    )
+
+
+def _latest_snapshot(spark: SparkSession, root: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(root)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return None
+    ids = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.startswith("compacted=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            ids.append(int(name.split("=", 1)[1]))
+    if not ids:
+        return None
+    top = max(ids)
+    return top, f"{root}/compacted={top}"
+
+
+def read_current_updates(spark: SparkSession, work: str) -> DataFrame:
+    """The newest compacted snapshot plus the updates logged after it."""
+    log = spark.read.parquet(f"{work}/updates")
+    snap = _latest_snapshot(spark, work)
+    if snap is None:
+        return log
+    snap_id, snap_path = snap
+    return log.where(F.col("batch_id") > snap_id).unionByName(spark.read.parquet(snap_path))
+
+
 def current_from_updates(updates: DataFrame) -> DataFrame:
     fields = [c for c in SILVER_COLUMNS if c != "fixture_id"]
     latest = updates.groupBy(*SCOPE, "fixture_id").agg(
@@ -121,7 +172,7 @@ def stream_fixture_upserts(spark: SparkSession, root: str) -> DataFrame:
     session.prepare(spark)
     work = session.fresh_dir(spark, "stream-upserts")
     run_to_end(upsert_stream(spark, root, work))
-    return current_from_updates(spark.read.parquet(f"{work}/updates"))
+    return current_from_updates(read_current_updates(spark, work))
 
 
 # Silver upkeep -----------------------------------------------------------------------

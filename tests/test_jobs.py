@@ -130,3 +130,14 @@ def test_serving_requests_writes_partitions_and_reports_misses(spark, scratch_di
     assert set(misses) <= silver_ids
     assert all(reason in {"no_object", "no_item"} for reason in misses.values())
     assert served
+
+
+def test_latest_features_tolerate_missing_checks(spark, scratch_dir):
+    from pitchlake.plans.features import build_features
+
+    silver = T.silver(spark, tables_dir("sf0.001"))
+    path = os.path.join(scratch_dir, "features")
+    lake.overwrite_partitions(lake.with_run_date(build_features(silver), RUN), path)
+    got = jobs.scan_latest_features(spark, path, os.path.join(scratch_dir, "no-checks"))
+    assert got.count() == build_features(silver).count()
+    assert got.where(F.col("checks_rows").isNotNull()).count() == 0

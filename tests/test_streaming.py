@@ -79,8 +79,9 @@ def test_upsert_stream_keeps_newest_item_per_fixture(spark, scratch_dir):
     root = tables_dir("sf0.01")
     src = bronze_in_arrival_order(spark, root, scratch_dir)
     work = os.path.join(scratch_dir, "work")
-    run_to_end(S.upsert_stream(spark, src, work, max_files=2))
-    got = S.current_from_updates(spark.read.parquet(f"{work}/updates"))
+    run_to_end(S.upsert_stream(spark, src, work, max_files=2, compact_every=3))
+    assert any(name.startswith("compacted=") for name in os.listdir(work))
+    got = S.current_from_updates(S.read_current_updates(spark, work))
     from pitchlake.sources import bronze as B
 
     items = B.bronze_items(T.bronze(spark, root)).where(F.col("fixture_id").isNotNull()).collect()
