@@ -37,10 +37,6 @@ def is_json_integer(kind: Column) -> Column:
     return kind.isin(*_INT_KINDS)
 
 
-def is_json_fraction_type(kind: Column) -> Column:
-    return kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
-
-
 NUMBER_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
 
@@ -80,11 +76,6 @@ def raw_json(value: Column) -> Column:
     ).otherwise(text)
 
 
-def variant_text(value: Column) -> Column:
-    """A JSON scalar as text, untrimmed; null stays null."""
-    return F.try_variant_get(value, "$", "string")
-
-
 def result_sign(gf: Column, ga: Column) -> Column:
     """1 for a win, 0 for a draw, -1 for a loss; null when a score is missing."""
     return F.signum(gf - ga).cast("bigint")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pitchlake.operators.snapshots import latest_dates
 from pitchlake.plans.silver import PARTITION, latest_bronze_dates, silver_rows
 from pitchlake.sources import bronze as B
-from pitchlake.schemas import SCOPE, SILVER_TABLE_COLUMNS
+from pitchlake.schemas import SILVER_TABLE_COLUMNS
 
 
 def _requests(requests: DataFrame, targets: list[str]) -> DataFrame:

@@ -28,10 +28,6 @@ def data_objects(objects: DataFrame) -> DataFrame:
     return objects.where(is_data_file(F.col("path")))
 
 
-def _is_array(v: Column) -> Column:
-    return v.try_cast("array<variant>").isNotNull()
-
-
 def _is_object(v: Column) -> Column:
     """True for a JSON object: only objects cast to a struct (missing fields are null)."""
     return F.try_variant_get(v, "$", "struct<`__object_probe__`: boolean>").isNotNull()

@@ -11,7 +11,6 @@ offsets this makes every job exactly-once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:

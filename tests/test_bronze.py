@@ -6,7 +6,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from pitchlake.plans import silver as sil
 from pitchlake.schemas import SILVER_COLUMNS, SILVER_TABLE_COLUMNS
