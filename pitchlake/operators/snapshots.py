@@ -22,9 +22,31 @@ def latest_dates(df: DataFrame) -> DataFrame:
     return df.groupBy(*SCOPE).agg(F.max("dt").alias("dt"))
 
 
+MAX_PRUNING_DATES = 10_000
+
+
+def prune_dates(df: DataFrame, latest: DataFrame) -> DataFrame:
+    """Restrict ``df`` to the snapshot dates that are some scope's newest.
+
+    Stores keep a full copy of a scope per date, so most stored bytes belong
+    to superseded dates.  The distinct newest dates (one row per date, a few
+    hundred) are fetched first and applied as a literal ``dt IN (...)``
+    filter, which prunes whole ``dt=`` partitions of a partitioned store
+    before any file is opened.  With implausibly many distinct dates the
+    filter is skipped and the per-scope semi-join alone selects the rows.
+    """
+    if df.isStreaming:
+        return df
+    dates = [r["dt"] for r in latest.select("dt").distinct().limit(MAX_PRUNING_DATES + 1).collect()]
+    if not dates or len(dates) > MAX_PRUNING_DATES:
+        return df
+    return df.where(F.col("dt").isin(dates))
+
+
 def at_latest(df: DataFrame) -> DataFrame:
     """Rows of each scope's newest snapshot date only."""
-    return df.join(latest_dates(df), SCOPE + ["dt"], "left_semi")
+    latest = latest_dates(df)
+    return prune_dates(df, latest).join(latest, SCOPE + ["dt"], "left_semi")
 
 
 def silver_scan_latest(silver: DataFrame) -> DataFrame:

@@ -12,7 +12,13 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def full_metadata(spark):
+    """Scan descriptions in plans are cut at 100 characters unless raised."""
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+
+
 def test_feature_plan_stays_in_the_jvm_and_pushes_filters(spark):
+    full_metadata(spark)
     plan = plan_of(queries.build_features(spark, tables_dir("sf0.001")))
     assert "EvalPython" not in plan
     assert "EqualTo(status_short,FT)" in plan
@@ -23,6 +29,7 @@ def test_feature_plan_stays_in_the_jvm_and_pushes_filters(spark):
 
 
 def test_silver_dedup_limits_before_the_shuffle(spark):
+    full_metadata(spark)
     plan = plan_of(queries.build_silver(spark, tables_dir("sf0.001")))
     assert "WindowGroupLimit" in plan
     assert "StringEndsWith(path,.json)" in plan
@@ -32,3 +39,9 @@ def test_reports_read_only_the_columns_they_need(spark):
     plan = plan_of(queries.null_percent(spark, tables_dir("sf0.001")))
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     assert schemas and all("venue_name" not in s and "home_team:" not in s for s in schemas)
+
+
+def test_only_newest_dates_are_read(spark):
+    full_metadata(spark)
+    plan = plan_of(queries.silver_scan_latest(spark, tables_dir("sf0.01")))
+    assert "In(dt," in plan
