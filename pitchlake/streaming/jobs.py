@@ -126,7 +126,7 @@ def compact_updates(spark: SparkSession, updates_path: str, batch_id: int) -> No
     )
 
 
-def _latest_snapshot(spark: SparkSession, root: str):
+def _latest_snapshot(spark: SparkSession, root: str, prefix: str = "compacted="):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(root)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -135,12 +135,12 @@ def _latest_snapshot(spark: SparkSession, root: str):
     ids = []
     for status in fs.listStatus(p):
         name = status.getPath().getName()
-        if name.startswith("compacted=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
             ids.append(int(name.split("=", 1)[1]))
     if not ids:
         return None
     top = max(ids)
-    return top, f"{root}/compacted={top}"
+    return top, f"{root}/{prefix}{top}"
 
 
 def read_current_updates(spark: SparkSession, work: str) -> DataFrame:
@@ -180,7 +180,14 @@ def stream_fixture_upserts(spark: SparkSession, root: str) -> DataFrame:
 SCOPE_LOG_SCHEMA = "league int, season int, dt date"
 
 
-def silver_stream(spark: SparkSession, root: str, work: str, silver_store: str, max_files: int | None = None):
+def silver_stream(
+    spark: SparkSession,
+    root: str,
+    work: str,
+    silver_store: str,
+    max_files: int | None = None,
+    compact_every: int | None = 20,
+):
     """Keep silver current while bronze objects arrive.
 
     Per batch: the newest data date per scope among the batch's '.json'
@@ -215,21 +222,39 @@ def silver_stream(spark: SparkSession, root: str, work: str, silver_store: str,
             .partitionBy(*PARTITION)
             .parquet(silver_store)
         )
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            # Items of superseded dates can never win again; keep only the
+            # current dates' items so later batches read a bounded log.
+            current_items(spark, work).write.mode("overwrite").parquet(f"{work}/items_compacted={batch_id}")
 
     return _start(src, batch, f"{work}/checkpoint")
 
 
+ITEM_LOG_SCHEMA = "path string, league int, season int, dt date, pos bigint, " + ", ".join(
+    f"{n} {t}" for n, t in SILVER_FIELDS
+)
+
+
+def current_items(spark: SparkSession, work: str) -> DataFrame:
+    """Logged items at each scope's current date: newest compaction plus later batches."""
+    scopes = spark.read.parquet(f"{work}/scopes").groupBy(*SCOPE).agg(F.max("dt").alias("dt"))
+    items = read_log(spark, f"{work}/items", ITEM_LOG_SCHEMA)
+    snap = _latest_snapshot(spark, work, "items_compacted=")
+    if snap is not None:
+        snap_id, snap_path = snap
+        items = items.where(F.col("batch_id") > snap_id).drop("batch_id").unionByName(
+            spark.read.parquet(snap_path).drop("batch_id")
+        )
+    else:
+        items = items.drop("batch_id")
+    return items.join(scopes, PARTITION, "left_semi")
+
+
 def current_silver(spark: SparkSession, work: str) -> DataFrame:
     """Silver as of the batches logged so far: each scope's newest date, last item per id."""
     from pitchlake.plans.silver import silver_rows
 
-    scopes = spark.read.parquet(f"{work}/scopes").groupBy(*SCOPE).agg(F.max("dt").alias("dt"))
-    items = read_log(
-        spark, f"{work}/items",
-        "path string, league int, season int, dt date, pos bigint, "
-        + ", ".join(f"{n} {t}" for n, t in SILVER_FIELDS),
-    )
-    return silver_rows(items.join(scopes, PARTITION, "left_semi"))
+    return silver_rows(current_items(spark, work))
 
 
 def stream_build_silver(spark: SparkSession, root: str) -> DataFrame:

@@ -69,7 +69,8 @@ def test_silver_stream_ends_equal_to_batch_build(spark, scratch_dir):
     root = tables_dir("sf0.01")
     src = bronze_in_arrival_order(spark, root, scratch_dir)
     work = os.path.join(scratch_dir, "work")
-    run_to_end(S.silver_stream(spark, src, work, f"{work}/silver", max_files=2))
+    run_to_end(S.silver_stream(spark, src, work, f"{work}/silver", max_files=2, compact_every=4))
+    assert any(name.startswith("items_compacted=") for name in os.listdir(work))
     got = S.current_silver(spark, work)
     expected = sil.build_silver(T.bronze(spark, root))
     assert_same_rows(got.collect(), expected.select(*got.columns).collect(), got.columns)
