@@ -237,14 +237,20 @@ def score_corrections(silver: DataFrame) -> DataFrame:
 
 
 def late_results(silver: DataFrame) -> DataFrame:
-    """Fixtures whose finished result first appears in a snapshot long after kickoff."""
+    """Fixtures whose finished result first appears in a snapshot long after kickoff.
+
+    The first finished date is a window aggregate over the fixture's own
+    versions, and the grouping that follows uses the same key, so the whole
+    history is shuffled once.
+    """
     rows = keyed_versions(silver)
     is_ft = F.col("status_short") == "FT"
-    firsts = rows.groupBy(*KEY).agg(
-        F.min(F.when(is_ft, F.col("dt"))).alias("first_ft_dt"),
+    per_fixture = Window.partitionBy(*KEY)
+    marked = rows.select(
+        *KEY, "dt", "status_short", "fixture_ts_utc",
+        F.min(F.when(is_ft, F.col("dt"))).over(per_fixture).alias("first_ft_dt"),
     ).where(F.col("first_ft_dt").isNotNull())
-    joined = rows.join(firsts, KEY, "inner")
-    per = joined.groupBy(*KEY, "first_ft_dt").agg(
+    per = marked.groupBy(*KEY, "first_ft_dt").agg(
         F.max(
             F.when(
                 (F.col("dt") < F.col("first_ft_dt"))
