@@ -343,9 +343,11 @@ def home_advantage(fixtures: DataFrame) -> DataFrame:
 def scoreline_distribution(fixtures: DataFrame) -> DataFrame:
     done = fixtures.where(F.col("goals_home").isNotNull() & F.col("goals_away").isNotNull())
     lines = done.groupBy(*SCOPE, "goals_home", "goals_away").agg(F.count(F.lit(1)).alias("fixtures"))
-    totals = done.groupBy(*SCOPE).agg(F.count(F.lit(1)).alias("_total"))
-    return lines.join(totals, SCOPE).select(
-        *SCOPE, "goals_home", "goals_away", "fixtures", (F.col("fixtures") / F.col("_total")).alias("share")
+    # The scope total is summed over the aggregated scorelines (a few dozen
+    # rows per scope), not over the fixtures again.
+    total = F.sum("fixtures").over(Window.partitionBy(*SCOPE))
+    return lines.select(
+        *SCOPE, "goals_home", "goals_away", "fixtures", (F.col("fixtures") / total).alias("share")
     )
 
 
@@ -368,7 +370,7 @@ def ht_ft_transitions(fixtures: DataFrame) -> DataFrame:
         result("goals_home", "goals_away").alias("ft_result"),
     )
     counts = done.groupBy(*SCOPE, "ht_result", "ft_result").agg(F.count(F.lit(1)).alias("fixtures"))
-    totals = done.groupBy(*SCOPE).agg(F.count(F.lit(1)).alias("_total"))
-    return counts.join(totals, SCOPE).select(
-        *SCOPE, "ht_result", "ft_result", "fixtures", (F.col("fixtures") / F.col("_total")).alias("share")
+    total = F.sum("fixtures").over(Window.partitionBy(*SCOPE))
+    return counts.select(
+        *SCOPE, "ht_result", "ft_result", "fixtures", (F.col("fixtures") / total).alias("share")
     )
