@@ -110,3 +110,84 @@ def test_quarantine_lists_only_bad_data_files(spark):
     got = B.quarantine(objects)
     assert_same_rows(got.collect(), expected, got.columns)
     assert got.where(~F.col("path").endswith(".json")).count() == 0
+
+
+def test_key_parts_match_python(spark):
+    import re
+
+    objects = T.bronze(spark, tables_dir("odd"))
+    expected = []
+    for o in (r.asDict() for r in objects.collect()):
+        p = o["path"]
+
+        def seg(name):
+            m = re.search(rf"(?:^|/){name}=([^/]*)(?:/|$)", p)
+            return m.group(1) if m and m.group(1) else None
+
+        def num(x):
+            return int(x) if x is not None and re.fullmatch(r"[+-]?\d+", x) else None
+
+        def day(x):
+            try:
+                return dt.date.fromisoformat(x) if x and re.fullmatch(r"\d{4}-\d{2}-\d{2}", x) else None
+            except ValueError:
+                return None
+
+        m = re.search(r"(?:^|/)fixtures_snapshot_(\d{8}T\d{6})\.json$", p)
+        stamp = dt.datetime.strptime(m.group(1), "%Y%m%dT%H%M%S") if m else None
+        kl, ks, kd = num(seg("league")), num(seg("season")), day(seg("dt"))
+        expected.append((p, kl, ks, kd, stamp, (kl, ks, kd) == (o["league"], o["season"], o["dt"])))
+    got = B.key_parts(objects)
+    assert_same_rows(got.collect(), expected, got.columns)
+
+
+def test_kickoff_parse_matches_python(spark):
+    objects = T.bronze(spark, tables_dir("odd"))
+    expected = [
+        (r["path"], r["pos"], r["fixture_date_utc"], M.kickoff(r["fixture_date_utc"]), M.kickoff(r["fixture_date_utc"]) is not None)
+        for r in M.items_of([o.asDict() for o in objects.collect()])
+    ]
+    got = B.kickoff_parse(objects)
+    assert_same_rows(got.collect(), expected, got.columns)
+
+
+def test_integer_coercion_audit_matches_python(spark):
+    import json
+
+    objects = T.bronze(spark, tables_dir("odd"))
+    expected = []
+    for o in (r.asDict() for r in objects.collect()):
+        if not o["path"].endswith(".json"):
+            continue
+        _, _, status, items = M.decode(o["content"])
+        if status != "ok":
+            continue
+        for pos, item in enumerate(items):
+            for field in sorted(M.INTS):
+                raw = M.leaf(item, M.PATHS[field])
+                if raw is None or (isinstance(raw, int) and not isinstance(raw, bool)):
+                    continue
+                expected.append((o["path"], pos, field, json.dumps(raw, ensure_ascii=False), M.as_int(raw)))
+    got = B.integer_coercion_audit(objects)
+    assert_same_rows(got.collect(), expected, got.columns)
+
+
+def test_team_name_variants_match_python(spark):
+    import unicodedata
+
+    silver = T.silver(spark, tables_dir("odd"))
+    names = {}
+    for r in silver.select("home_team_id", "home_team", "away_team_id", "away_team").collect():
+        for tid, name in ((r.home_team_id, r.home_team), (r.away_team_id, r.away_team)):
+            if tid is not None and name is not None:
+                names.setdefault(tid, set()).add(name)
+
+    def norm(s):
+        return " ".join(unicodedata.normalize("NFC", s).split()).casefold()
+
+    expected = [
+        (tid, len(v), len({norm(n) for n in v}), sorted(v))
+        for tid, v in names.items() if len(v) > 1
+    ]
+    got = quality.team_name_variants(silver)
+    assert_same_rows(got.collect(), expected, got.columns)
