@@ -242,8 +242,10 @@ def qa_silver_report(silver: DataFrame, top: int = 10) -> DataFrame:
     and status counts for the top pairs.
     """
     cur = at_latest(silver)
+    # A required column that is missing is reported by required_columns;
+    # here its statistics are simply absent and the report still runs.
     req = [c for c in REQUIRED_COLUMNS if c in cur.columns]
-    goals = ["goals_home", "goals_away"]
+    goals = [c for c in ("goals_home", "goals_away") if c in cur.columns]
     scalars = cur.groupBy(*SCOPE).agg(
         F.max("dt").alias("dt"),
         F.count(F.lit(1)).cast("double").alias("rows"),
@@ -258,13 +260,16 @@ def qa_silver_report(silver: DataFrame, top: int = 10) -> DataFrame:
     # Distinct ids come from their own two-level aggregate: a distinct
     # aggregate beside the percentile maps would make Spark expand every row
     # once per distinct group and build the maps several times.
-    ids = (
-        cur.where(F.col("fixture_id").isNotNull()).select(*SCOPE, "fixture_id").distinct()
-        .groupBy(*SCOPE).agg(F.count(F.lit(1)).cast("double").alias("distinct_ids"))
-    )
-    scalars = scalars.join(ids, SCOPE, "left").withColumn(
-        "distinct_ids", F.coalesce(F.col("distinct_ids"), F.lit(0.0))
-    )
+    if "fixture_id" in cur.columns:
+        ids = (
+            cur.where(F.col("fixture_id").isNotNull()).select(*SCOPE, "fixture_id").distinct()
+            .groupBy(*SCOPE).agg(F.count(F.lit(1)).cast("double").alias("distinct_ids"))
+        )
+        scalars = scalars.join(ids, SCOPE, "left").withColumn(
+            "distinct_ids", F.coalesce(F.col("distinct_ids"), F.lit(0.0))
+        )
+    else:
+        scalars = scalars.withColumn("distinct_ids", F.lit(None).cast("double"))
     entries = [
         F.struct(F.lit("rows").alias("metric"), F.lit("").alias("subject"), F.col("rows").alias("value")),
         F.struct(F.lit("distinct_ids").alias("metric"), F.lit("").alias("subject"), F.col("distinct_ids").alias("value")),
@@ -284,6 +289,10 @@ def qa_silver_report(silver: DataFrame, top: int = 10) -> DataFrame:
         for i, name in enumerate(("p25", "p50", "p75"))
     ]
     base = scalars.select(*SCOPE, "dt", F.inline(F.array(*entries)))
+    dates = scalars.select(*SCOPE, "dt")
+    out = base.select(*SCOPE, "dt", "metric", "subject", "value")
+    if not {"league_season", "status_short"} <= set(cur.columns):
+        return out
     status = cur.where(F.col("league_season").isNotNull() & F.col("status_short").isNotNull()).groupBy(
         *SCOPE, "league_season", "status_short"
     ).agg(F.count(F.lit(1)).alias("rows"))
@@ -293,10 +302,7 @@ def qa_silver_report(silver: DataFrame, top: int = 10) -> DataFrame:
     tops = ranked.where(F.col("_r") <= top).select(
         *SCOPE, F.lit("status_count").alias("metric"), "subject", F.col("rows").cast("double").alias("value")
     )
-    dates = scalars.select(*SCOPE, "dt")
-    return base.select(*SCOPE, "dt", "metric", "subject", "value").unionByName(
-        tops.join(dates, SCOPE).select(*SCOPE, "dt", "metric", "subject", "value")
-    )
+    return out.unionByName(tops.join(dates, SCOPE).select(*SCOPE, "dt", "metric", "subject", "value"))
 
 
 def qa_features_report(features: DataFrame) -> DataFrame:

@@ -221,3 +221,24 @@ def run_serve_silver_requests(spark: SparkSession, requests_df: DataFrame, objec
     lake.write_silver(rows, lk.silver)
     rq.unserved_requests(requests_df, objects).write.mode("overwrite").parquet(lk.unserved_requests)
     return _read_written(spark, lk.silver, rows)
+
+
+def run_qa_reports(spark: SparkSession, silver: DataFrame, lk: Lake, run_time: _dt.datetime) -> DataFrame:
+    """Write the silver and feature quality reports for every scope.
+
+    The silver report is stored under each scope's silver date, the feature
+    report under the run date; the required-column check is stored beside
+    them and never fails the run when a column is missing (the statistics of
+    a missing column are simply absent).
+    """
+    from pitchlake.operators import quality
+
+    session.prepare(spark)
+    silver_report = quality.qa_silver_report(silver)
+    lake.overwrite_partitions(silver_report, lk.qa_silver)
+    features = lake.read_store(spark, lk.features) if _exists(spark, lk.features) else None
+    if features is not None:
+        latest = lake.latest_stored(features).drop("dt", "silver_dt")
+        lake.overwrite_partitions(lake.with_run_date(quality.qa_features_report(latest), run_time), lk.qa_features)
+    quality.required_columns(silver).write.mode("overwrite").parquet(lk.qa_required_columns)
+    return lake.read_store(spark, lk.qa_silver)

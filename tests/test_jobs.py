@@ -141,3 +141,30 @@ def test_latest_features_tolerate_missing_checks(spark, scratch_dir):
     got = jobs.scan_latest_features(spark, path, os.path.join(scratch_dir, "no-checks"))
     assert got.count() == build_features(silver).count()
     assert got.where(F.col("checks_rows").isNotNull()).count() == 0
+
+
+def test_qa_job_writes_reports_and_tolerates_missing_columns(spark, scratch_dir):
+    from pitchlake.operators import quality
+
+    silver = T.silver(spark, tables_dir("sf0.001"))
+    lk = jobs.Lake(scratch_dir)
+    jobs.run_build_features(spark, silver, lk, RUN)
+    written = jobs.run_qa_reports(spark, silver, lk, RUN)
+    assert written.count() == quality.qa_silver_report(silver).count()
+    feats = lake.read_store(spark, lk.qa_features)
+    assert feats.where(F.col("metric") == "cols").select("value").distinct().collect()[0].value == 47.0
+    lk2 = jobs.Lake(os.path.join(scratch_dir, "second"))
+    jobs.run_qa_reports(spark, silver.drop("goals_away"), lk2, RUN)
+    req = {r.column_name: r.present for r in spark.read.parquet(lk2.qa_required_columns).collect()}
+    assert req["goals_away"] is False
+
+
+def test_qa_report_runs_without_any_single_required_column(spark):
+    from pitchlake.operators import quality
+    from pitchlake.schemas import REQUIRED_COLUMNS
+
+    silver = T.silver(spark, tables_dir("sf0.001"))
+    for column in REQUIRED_COLUMNS:
+        report = quality.qa_silver_report(silver.drop(column))
+        assert report.where(F.col("subject") == column).count() == 0
+        assert report.count() > 0
