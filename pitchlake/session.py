@@ -11,7 +11,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Pin the settings every job assumes.
 
     Timestamps are interpreted in UTC (snapshot dates and zone-less kickoff
-    copies depend on it) and adaptive execution stays on so that small
+    copies depend on it), repeated JSON keys keep their last value, and
+    adaptive execution stays on so that small
     per-scope aggregates are broadcast only after their real size is known,
     and skewed join partitions (a hot league) are split at run time.
     """
@@ -20,6 +21,9 @@ def prepare(spark: SparkSession) -> SparkSession:
     conf.set("spark.sql.adaptive.enabled", "true")
     conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    # JSON objects with a repeated key are still JSON; the last value wins,
+    # as in common JSON readers, instead of the document being rejected.
+    conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 
@@ -27,21 +31,22 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder for job state: the cluster's ``spark.checkpoint.dir``.
 
     On a cluster the setting must name shared storage.  Only a local session
-    without the setting gets a fresh private folder, registered as its
-    checkpoint directory so later calls see the same value.
+    without the setting gets a fresh private folder, registered with the
+    Spark context as its checkpoint directory so later calls see the same
+    value (the setting itself cannot change once the context runs).
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
-    master = spark.sparkContext.master
+    master = sc.master
     if not master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     root = tempfile.mkdtemp(prefix="pitchlake-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:

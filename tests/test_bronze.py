@@ -228,3 +228,13 @@ def test_decoding_does_not_depend_on_partitioning(spark):
     one = B.bronze_items(objs.coalesce(1)).collect()
     many = B.bronze_items(objs.repartition(7)).collect()
     assert sorted(map(tuple, one), key=str) == sorted(map(tuple, many), key=str)
+
+
+def test_repeated_json_key_keeps_the_last_value(spark):
+    from pitchlake import session
+
+    session.prepare(spark)
+    raw = doc({"response": [ITEM]}).replace(b'"goals": {"home": 2', b'"goals": {"home": 7, "home": 2')
+    objs = make_objects(spark, [("a.json", "2025-01-01", raw)])
+    assert B.document_audit(objs).first().status == "ok"
+    assert B.bronze_items(objs).first().goals_home == 2
