@@ -50,8 +50,13 @@ def test_landing_stream_survives_a_restart(spark, scratch_dir):
     assert_same_rows(got.collect(), expected.collect(), landing.LANDED_COLUMNS)
 
 
-def bronze_in_arrival_order(spark, root, scratch_dir):
-    """Bronze objects in files by modification time, one late object of an old date last."""
+def bronze_in_arrival_order(spark, root, scratch_dir, first_part_only=False):
+    """Bronze objects in files by modification time, one late object of an old date last.
+
+    With ``first_part_only`` only the first half of the files is written and
+    a function writing the rest is returned as well, to stop and restart a
+    stream in between.
+    """
     table = arrow(spark, root, "bronze_objects").sort_by("modification_time")
     n = table.num_rows
     order = list(range(n))
@@ -61,15 +66,30 @@ def bronze_in_arrival_order(spark, root, scratch_dir):
     order.append(oldest)
     groups = [order[i:i + 3] for i in range(0, n, 3)]
     src = os.path.join(scratch_dir, "in")
-    write_chunks(table, os.path.join(src, "bronze_objects"), groups)
-    return src
+    folder = os.path.join(src, "bronze_objects")
+    if not first_part_only:
+        write_chunks(table, folder, groups)
+        return src
+    half = len(groups) // 2
+    write_chunks(table, folder, groups[:half])
+
+    def write_rest():
+        base = time.time()
+        for i, idx in enumerate(groups[half:], start=half):
+            path = os.path.join(folder, f"part-{i:04d}.parquet")
+            pq.write_table(table.take(idx), path)
+            os.utime(path, (base + i, base + i))
+
+    return src, write_rest
 
 
 def test_silver_stream_ends_equal_to_batch_build(spark, scratch_dir):
     root = tables_dir("sf0.01")
-    src = bronze_in_arrival_order(spark, root, scratch_dir)
+    src, write_rest = bronze_in_arrival_order(spark, root, scratch_dir, first_part_only=True)
     work = os.path.join(scratch_dir, "work")
     run_to_end(S.silver_stream(spark, src, work, f"{work}/silver", max_files=2, compact_every=4))
+    write_rest()
+    run_to_end(S.silver_stream(spark, src, work, f"{work}/silver", max_files=2, compact_every=4))
     assert any(name.startswith("items_compacted=") for name in os.listdir(work))
     got = S.current_silver(spark, work)
     expected = sil.build_silver(T.bronze(spark, root))
@@ -78,9 +98,11 @@ def test_silver_stream_ends_equal_to_batch_build(spark, scratch_dir):
 
 def test_upsert_stream_keeps_newest_item_per_fixture(spark, scratch_dir):
     root = tables_dir("sf0.01")
-    src = bronze_in_arrival_order(spark, root, scratch_dir)
+    src, write_rest = bronze_in_arrival_order(spark, root, scratch_dir, first_part_only=True)
     work = os.path.join(scratch_dir, "work")
     run_to_end(S.upsert_stream(spark, src, work, max_files=2, compact_every=3))
+    write_rest()
+    run_to_end(S.upsert_stream(spark, src, work, max_files=2, compact_every=3))
     assert any(name.startswith("compacted=") for name in os.listdir(work))
     got = S.current_from_updates(S.read_current_updates(spark, work))
     from pitchlake.sources import bronze as B
