@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlake.operators.snapshots import at_latest
-from pitchlake.operators.teams import finished_fixtures
 from pitchlake.schemas import SCOPE
 
 
@@ -72,7 +71,8 @@ def upcoming_match_features(silver: DataFrame, n_matches: int = 5) -> DataFrame:
     """
     current = at_latest(silver)
     targets = current.where((F.col("status_short") == "NS") & F.col("fixture_ts_utc").isNotNull())
-    played = finished_fixtures(silver).where(
+    # Finished fixtures of the same current snapshot (status exactly 'FT').
+    played = current.where(F.col("status_short") == "FT").where(
         F.col("goals_home").isNotNull() & F.col("goals_away").isNotNull() & F.col("fixture_ts_utc").isNotNull()
     )
 
