@@ -33,11 +33,16 @@ LANDED_LOG_SCHEMA = (
 )
 
 
-def _start(stream: DataFrame, fn, checkpoint: str, output_mode: str = "append"):
+def _start(stream: DataFrame, fn, checkpoint: str, output_mode: str = "append", trigger: dict | None = None):
+    """Start ``fn`` on each micro-batch; by default process what is available now and stop.
+
+    ``trigger`` takes the keyword arguments of ``DataStreamWriter.trigger``
+    (for example ``{"processingTime": "1 minute"}``) for a long-running job.
+    """
     return (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or {"availableNow": True}))
         .foreachBatch(fn)
         .start()
     )
@@ -45,7 +50,9 @@ def _start(stream: DataFrame, fn, checkpoint: str, output_mode: str = "append"):
 
 # Landing -------------------------------------------------------------------------
 
-def land_stream(spark: SparkSession, root: str, work: str, max_files: int | None = None):
+def land_stream(
+    spark: SparkSession, root: str, work: str, max_files: int | None = None, trigger: dict | None = None
+):
     """Start landing api_responses as they arrive; returns the streaming query.
 
     A batch's documents are appended to the landed log unless their path
@@ -65,7 +72,7 @@ def land_stream(spark: SparkSession, root: str, work: str, max_files: int | None
         write_batch(objects.select(*[c.split(" ")[0] for c in LANDED_LOG_SCHEMA.split(", ")]), landed_path, batch_id)
         write_batch(landing.not_landed(df), rejects_path, batch_id)
 
-    return _start(src, batch, f"{work}/checkpoint")
+    return _start(src, batch, f"{work}/checkpoint", trigger=trigger)
 
 
 def stream_land_bronze(spark: SparkSession, root: str) -> DataFrame:
@@ -78,7 +85,12 @@ def stream_land_bronze(spark: SparkSession, root: str) -> DataFrame:
 # Fixture upserts -------------------------------------------------------------------
 
 def upsert_stream(
-    spark: SparkSession, root: str, work: str, max_files: int | None = None, compact_every: int | None = 20
+    spark: SparkSession,
+    root: str,
+    work: str,
+    max_files: int | None = None,
+    compact_every: int | None = 20,
+    trigger: dict | None = None,
 ):
     """Keep one current row per fixture while bronze objects arrive.
 
@@ -103,7 +115,7 @@ def upsert_stream(
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
             compact_updates(spark, updates_path, batch_id)
 
-    return _start(state, batch, f"{work}/checkpoint", output_mode="update")
+    return _start(state, batch, f"{work}/checkpoint", output_mode="update", trigger=trigger)
 
 
 def compact_updates(spark: SparkSession, updates_path: str, batch_id: int) -> None:
@@ -187,6 +199,7 @@ def silver_stream(
     silver_store: str,
     max_files: int | None = None,
     compact_every: int | None = 20,
+    trigger: dict | None = None,
 ):
     """Keep silver current while bronze objects arrive.
 
@@ -227,7 +240,7 @@ def silver_stream(
             # current dates' items so later batches read a bounded log.
             current_items(spark, work).write.mode("overwrite").parquet(f"{work}/items_compacted={batch_id}")
 
-    return _start(src, batch, f"{work}/checkpoint")
+    return _start(src, batch, f"{work}/checkpoint", trigger=trigger)
 
 
 ITEM_LOG_SCHEMA = "path string, league int, season int, dt date, pos bigint, " + ", ".join(
@@ -295,7 +308,14 @@ def prior_max(df: DataFrame, carried: DataFrame, block: int = 1 << 16) -> DataFr
     ).drop("_blk", "_inside", "_before", "_carried")
 
 
-def health_stream(spark: SparkSession, root: str, work: str, max_files: int | None = None, late_after_hours: int = 1):
+def health_stream(
+    spark: SparkSession,
+    root: str,
+    work: str,
+    max_files: int | None = None,
+    late_after_hours: int = 1,
+    trigger: dict | None = None,
+):
     schema = API_RESPONSES_SCHEMA
     src = table_stream(spark, root, "api_responses", schema, max_files)
     counts_path, late_path, state_path = f"{work}/counts", f"{work}/late", f"{work}/state"
@@ -314,7 +334,7 @@ def health_stream(spark: SparkSession, root: str, work: str, max_files: int | No
         write_batch(counted, counts_path, batch_id)
         write_batch(df.agg(F.max("fetched_at").alias("max_fetched_at")), state_path, batch_id)
 
-    return _start(src, batch, f"{work}/checkpoint")
+    return _start(src, batch, f"{work}/checkpoint", trigger=trigger)
 
 
 def stream_fetch_health(spark: SparkSession, root: str) -> DataFrame:
