@@ -25,13 +25,7 @@ from pitchlake.schemas import (
     SILVER_TABLE_COLUMNS,
 )
 from pitchlake.sources import bronze as B
-from pitchlake.streaming.sources import read_log, run_to_end, table_stream, write_batch
-
-LANDED_LOG_SCHEMA = (
-    "response_id bigint, path string, modification_time timestamp, size_bytes bigint, "
-    "content binary, document string, league int, season int, dt date"
-)
-
+from pitchlake.streaming.sources import read_log, read_store_paths, run_to_end, table_stream, write_batch
 
 def _start(stream: DataFrame, fn, checkpoint: str, output_mode: str = "append", trigger: dict | None = None):
     """Start ``fn`` on each micro-batch; by default process what is available now and stop.
@@ -51,25 +45,33 @@ def _start(stream: DataFrame, fn, checkpoint: str, output_mode: str = "append",
 # Landing -------------------------------------------------------------------------
 
 def land_stream(
-    spark: SparkSession, root: str, work: str, max_files: int | None = None, trigger: dict | None = None
+    spark: SparkSession,
+    root: str,
+    work: str,
+    max_files: int | None = None,
+    trigger: dict | None = None,
+    bronze_store: str | None = None,
 ):
     """Start landing api_responses as they arrive; returns the streaming query.
 
-    A batch's documents are appended to the landed log unless their path
-    is already there (a replayed batch, or a response landed before a stop),
-    and responses that cannot be landed go to a rejects log.
+    Each batch appends its documents to the bronze store, partitioned by
+    league, season and dt, skipping paths the store already holds (a
+    replayed batch, or a response landed before a stop), so every document
+    is stored once.  The batch's landable responses are recorded in the
+    landed log and the others, with their reason, in the rejects log; both
+    are rewritten identically when a batch is replayed.
     """
-    schema = API_RESPONSES_SCHEMA
-    src = table_stream(spark, root, "api_responses", schema, max_files)
+    from pitchlake.sources import lake
+
+    src = table_stream(spark, root, "api_responses", API_RESPONSES_SCHEMA, max_files)
     landed_path, rejects_path = f"{work}/landed", f"{work}/rejected"
+    store = bronze_store or f"{work}/bronze"
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        stored = read_log(spark, landed_path, LANDED_LOG_SCHEMA).where(F.col("batch_id") != batch_id)
-        docs = landing.land_documents(df).join(stored.select("path"), "path", "left_anti")
-        objects = landing.as_objects(docs, F.col("fetched_at")).join(
-            docs.select("path", "response_id", "document"), "path"
-        )
-        write_batch(objects.select(*[c.split(" ")[0] for c in LANDED_LOG_SCHEMA.split(", ")]), landed_path, batch_id)
+        docs = landing.land_documents(df)
+        new = docs.join(read_store_paths(spark, store), "path", "left_anti")
+        lake.append_bronze(landing.as_objects(new, F.col("fetched_at")), store)
+        write_batch(docs.select(*landing.LANDED_COLUMNS), landed_path, batch_id)
         write_batch(landing.not_landed(df), rejects_path, batch_id)
 
     return _start(src, batch, f"{work}/checkpoint", trigger=trigger)

@@ -48,6 +48,9 @@ def test_landing_stream_survives_a_restart(spark, scratch_dir):
     expected = landing.land_bronze(T.api_responses(spark, root))
     assert got.count() == got.select("response_id").distinct().count()
     assert_same_rows(got.collect(), expected.collect(), landing.LANDED_COLUMNS)
+    store = spark.read.parquet(f"{work}/bronze")
+    assert store.count() == store.select("path").distinct().count() == expected.select("path").distinct().count()
+    assert {"league", "season", "dt", "content"} <= set(store.columns)
 
 
 def bronze_in_arrival_order(spark, root, scratch_dir, first_part_only=False):
