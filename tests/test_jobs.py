@@ -168,3 +168,38 @@ def test_qa_report_runs_without_any_single_required_column(spark):
         report = quality.qa_silver_report(silver.drop(column))
         assert report.where(F.col("subject") == column).count() == 0
         assert report.count() > 0
+
+
+def test_feature_upsert_job_rewrites_changed_scopes_only(spark, scratch_dir):
+    from pitchlake.plans.features import build_features
+
+    silver = T.silver(spark, tables_dir("sf0.01"))
+    newest = silver.groupBy("league", "season").agg(F.max("dt").alias("dt"))
+    older = silver.join(newest, ["league", "season", "dt"], "left_anti")
+    lk = jobs.Lake(scratch_dir)
+    jobs.run_build_features(spark, older, lk, RUN)
+    later = RUN + dt.timedelta(days=1)
+    result = jobs.run_features_upsert(spark, silver, lk, later)
+    full = build_features(silver)
+    cols = [c for c in full.columns]
+    assert_same_rows(result.select(*cols).collect(), full.collect(), cols)
+    stored = lake.latest_stored(lake.read_store(spark, lk.features))
+    assert_same_rows(stored.select(*cols).collect(), full.collect(), cols)
+    rewritten = {(r.league, r.season) for r in stored.where(F.col("dt") == later.date()).select("league", "season").distinct().collect()}
+    changed = {
+        (r.league, r.season)
+        for r in newest.join(
+            older.groupBy("league", "season").agg(F.max("dt").alias("old")), ["league", "season"], "left"
+        ).where(F.col("old").isNull() | (F.col("dt") > F.col("old"))).collect()
+    }
+    with_rows = {(r.league, r.season) for r in full.select("league", "season").distinct().collect()}
+    assert rewritten == changed & with_rows
+
+
+def test_backfill_job_writes_every_date(spark, scratch_dir):
+    objects = T.bronze(spark, tables_dir("sf0.001"))
+    lk = jobs.Lake(scratch_dir)
+    stored = jobs.run_build_silver_backfill(spark, objects, lk)
+    expected = sil.build_silver_backfill(objects)
+    cols = expected.columns
+    assert_same_rows(stored.select(*cols).collect(), expected.collect(), cols)
