@@ -23,6 +23,7 @@ def latest_dates(df: DataFrame) -> DataFrame:
 
 
 MAX_PRUNING_DATES = 10_000
+MAX_COLLECTED_SCOPES = 100_000
 
 
 def prune_dates(df: DataFrame, latest: DataFrame) -> DataFrame:
@@ -38,15 +39,34 @@ def prune_dates(df: DataFrame, latest: DataFrame) -> DataFrame:
     if df.isStreaming:
         return df
     dates = [r["dt"] for r in latest.select("dt").distinct().limit(MAX_PRUNING_DATES + 1).collect()]
+    return _where_dates(df, dates)
+
+
+def _where_dates(df: DataFrame, dates: list) -> DataFrame:
     if not dates or len(dates) > MAX_PRUNING_DATES:
         return df
-    return df.where(F.col("dt").isin(dates))
+    return df.where(F.col("dt").isin(sorted(set(dates))))
 
 
 def at_latest(df: DataFrame) -> DataFrame:
-    """Rows of each scope's newest snapshot date only."""
+    """Rows of each scope's newest snapshot date only.
+
+    The newest date per scope (one row per scope) is computed first.  Up to
+    ``MAX_COLLECTED_SCOPES`` rows (a few megabytes) it is brought back as a
+    small table, which both prunes the superseded dates with a literal
+    filter and is broadcast to the semi-join, so the main plan no longer
+    aggregates the table itself.  Beyond that bound the aggregate stays in
+    the plan and adaptive execution chooses the join by its measured size.
+    """
     latest = latest_dates(df)
-    return prune_dates(df, latest).join(latest, SCOPE + ["dt"], "left_semi")
+    if df.isStreaming:
+        return df.join(latest, SCOPE + ["dt"], "left_semi")
+    rows = latest.limit(MAX_COLLECTED_SCOPES + 1).collect()
+    if len(rows) > MAX_COLLECTED_SCOPES:
+        return prune_dates(df, latest).join(latest, SCOPE + ["dt"], "left_semi")
+    small = df.sparkSession.createDataFrame(rows, latest.schema)
+    pruned = _where_dates(df, [r["dt"] for r in rows])
+    return pruned.join(F.broadcast(small), SCOPE + ["dt"], "left_semi")
 
 
 def silver_scan_latest(silver: DataFrame) -> DataFrame:
