@@ -48,25 +48,29 @@ def _where_dates(df: DataFrame, dates: list) -> DataFrame:
     return df.where(F.col("dt").isin(sorted(set(dates))))
 
 
-def at_latest(df: DataFrame) -> DataFrame:
-    """Rows of each scope's newest snapshot date only.
-
-    The newest date per scope (one row per scope) is computed first.  Up to
-    ``MAX_COLLECTED_SCOPES`` rows (a few megabytes) it is brought back as a
-    small table, which both prunes the superseded dates with a literal
-    filter and is broadcast to the semi-join, so the main plan no longer
-    aggregates the table itself.  Beyond that bound the aggregate stays in
-    the plan and adaptive execution chooses the join by its measured size.
+def select_partitions(df: DataFrame, partitions: DataFrame) -> DataFrame:
+    """Rows of ``df`` in the given (league, season, dt) partitions.
+
+    Up to ``MAX_COLLECTED_SCOPES`` partitions (a few megabytes) are brought
+    back as a small table, which both prunes other dates with a literal
+    filter and is broadcast to the semi-join.  Beyond that bound the
+    partition table stays in the plan (its dates still prune) and adaptive
+    execution chooses the join by its measured size.
     """
-    latest = latest_dates(df)
+    keys = SCOPE + ["dt"]
+    wanted = partitions.select(*keys).distinct()
     if df.isStreaming:
-        return df.join(latest, SCOPE + ["dt"], "left_semi")
-    rows = latest.limit(MAX_COLLECTED_SCOPES + 1).collect()
+        return df.join(wanted, keys, "left_semi")
+    rows = wanted.limit(MAX_COLLECTED_SCOPES + 1).collect()
     if len(rows) > MAX_COLLECTED_SCOPES:
-        return prune_dates(df, latest).join(latest, SCOPE + ["dt"], "left_semi")
-    small = df.sparkSession.createDataFrame(rows, latest.schema)
-    pruned = _where_dates(df, [r["dt"] for r in rows])
-    return pruned.join(F.broadcast(small), SCOPE + ["dt"], "left_semi")
+        return prune_dates(df, wanted).join(wanted, keys, "left_semi")
+    small = df.sparkSession.createDataFrame(rows, wanted.schema)
+    return _where_dates(df, [r["dt"] for r in rows]).join(F.broadcast(small), keys, "left_semi")
+
+
+def at_latest(df: DataFrame) -> DataFrame:
+    """Rows of each scope's newest snapshot date only."""
+    return select_partitions(df, latest_dates(df))
 
 
 def silver_scan_latest(silver: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.operators.dedup import keep_last
-from pitchlake.operators.snapshots import prune_dates
+from pitchlake.operators.snapshots import select_partitions
 from pitchlake.sources import bronze as B
 from pitchlake.schemas import SCOPE, SILVER_COLUMNS, SILVER_TABLE_COLUMNS
 
@@ -40,12 +40,11 @@ def latest_bronze_partition(objects: DataFrame) -> DataFrame:
 def objects_at(objects: DataFrame, partitions: DataFrame) -> DataFrame:
     """Objects of the given (league, season, dt) partitions only.
 
-    The wanted dates are applied as a literal filter first (see
-    :func:`pitchlake.operators.snapshots.prune_dates`), so document bytes of
-    other dates are never read from a partitioned store.
+    The wanted partitions are resolved first (see
+    :func:`pitchlake.operators.snapshots.select_partitions`), so document
+    bytes of other dates are never read from a partitioned store.
     """
-    wanted = partitions.select(*PARTITION).distinct()
-    return prune_dates(objects, wanted).join(wanted, PARTITION, "left_semi")
+    return select_partitions(objects, partitions)
 
 
 def dedup_items(items: DataFrame) -> DataFrame:
