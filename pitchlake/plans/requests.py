@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.operators.snapshots import latest_dates
+from pitchlake.operators.snapshots import latest_dates, select_partitions
 from pitchlake.plans.silver import PARTITION, latest_bronze_dates, silver_rows
 from pitchlake.sources import bronze as B
 from pitchlake.schemas import SILVER_TABLE_COLUMNS
@@ -78,7 +78,7 @@ def run_requested_scopes(requests: DataFrame, objects: DataFrame) -> DataFrame:
     """Silver rows built for every partition that 'silver' requests ask for."""
     files = B.data_objects(objects.select("path", *PARTITION)).select(*PARTITION).distinct()
     parts = resolve_partitions(requests, files, latest_bronze_dates(objects), ["silver"])
-    built = silver_rows(B.items(objects.join(parts.select(*PARTITION).distinct(), PARTITION, "left_semi")))
+    built = silver_rows(B.items(select_partitions(objects, parts)))
     return _selected_by(built, parts).select(*SILVER_TABLE_COLUMNS)
 
 
@@ -87,7 +87,7 @@ def unserved_requests(requests: DataFrame, objects: DataFrame) -> DataFrame:
     req = _requests(requests, ["silver"])
     files = B.data_objects(objects.select("path", *PARTITION)).select(*PARTITION).distinct()
     parts = resolve_partitions(requests, files, latest_bronze_dates(objects), ["silver"])
-    items = B.items(objects.join(parts.select(*PARTITION).distinct(), PARTITION, "left_semi"))
+    items = B.items(select_partitions(objects, parts))
     with_rows = items.join(parts, PARTITION).where(
         F.col("r_status").isNull() | (F.col("r_status") == F.col("status_short"))
     ).select("request_id").distinct()
