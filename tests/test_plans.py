@@ -45,3 +45,14 @@ def test_only_newest_dates_are_read(spark):
     full_metadata(spark)
     plan = plan_of(queries.silver_scan_latest(spark, tables_dir("sf0.01")))
     assert "In(dt," in plan
+
+
+def test_sample_ranks_within_hash_buckets_of_a_scope(spark):
+    plan = plan_of(queries.sample_fixtures(spark, tables_dir("sf0.001")))
+    specs = re.findall(r"Window \[.*?\], \[(.*?)\]", plan)
+    assert any("_b" in spec for spec in specs), specs
+
+
+def test_samples_limit_each_scope_before_the_shuffle(spark):
+    plan = plan_of(queries.silver_csv_sample(spark, tables_dir("sf0.001")))
+    assert "WindowGroupLimit" in plan
