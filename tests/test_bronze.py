@@ -238,3 +238,38 @@ def test_repeated_json_key_keeps_the_last_value(spark):
     objs = make_objects(spark, [("a.json", "2025-01-01", raw)])
     assert B.document_audit(objs).first().status == "ok"
     assert B.bronze_items(objs).first().goals_home == 2
+
+
+def test_skipped_scopes_and_unserved_requests(spark):
+    from pitchlake.plans import requests as rq
+
+    objs = make_objects(spark, [
+        ("ok.json", "2025-01-01", doc({"response": [ITEM]})),
+        ("empty.json", "2025-01-02", doc({"response": []})),
+        ("bad.json", "2025-01-03", doc({"response": None})),
+        ("marker/", "2025-01-04", b""),
+    ])
+    skipped = {r.dt: r.reason for r in sil.skipped_scopes(objs).collect()}
+    assert skipped == {dt.date(2025, 1, 3): "no_items_quarantined"}
+    every = objs.select("league", "season", "dt").distinct()
+    reasons = {r.dt: r.reason for r in sil.empty_partitions(objs, every).collect()}
+    assert reasons == {
+        dt.date(2025, 1, 2): "no_items",
+        dt.date(2025, 1, 3): "no_items_quarantined",
+        dt.date(2025, 1, 4): "no_data_file",
+    }
+    # Invented run requests: one served, one for a date with no data file,
+    # one for a league that has no bronze, one whose status filter keeps nothing.
+    reqs = spark.createDataFrame(
+        [
+            (1, "silver", 9, 2021, None, dt.date(2025, 1, 1), dt.datetime(2025, 2, 1)),
+            (2, "silver", 9, 2021, None, dt.date(2025, 1, 4), dt.datetime(2025, 2, 1)),
+            (3, "silver", 77, None, None, None, dt.datetime(2025, 2, 1)),
+            (4, "silver", 9, 2021, "NS", dt.date(2025, 1, 1), dt.datetime(2025, 2, 1)),
+        ],
+        "request_id bigint, target string, league bigint, season bigint, status string, dt date, requested_at timestamp",
+    )
+    got = {r.request_id: r.reason for r in rq.unserved_requests(reqs, objs).collect()}
+    assert got == {2: "no_object", 3: "no_object", 4: "no_item"}
+    rows = rq.run_requested_scopes(reqs, objs).collect()
+    assert [(r.fixture_id, r.dt) for r in rows] == [(1, dt.date(2025, 1, 1))]
