@@ -149,3 +149,17 @@ def test_fetch_health_drops_late_rows(spark, scratch_dir):
     assert {(r.window_start, r.http_status): r.n for r in got} == expected
     late_ids = {r.response_id for r in spark.read.parquet(f"{work}/late").collect()}
     assert late_ids == {4, 7}
+
+
+def test_fetch_health_on_stored_responses_matches_python(spark):
+    root = tables_dir("sf0.1")
+    got = {(r.window_start, r.http_status): r.responses for r in S.stream_fetch_health(spark, root).collect()}
+    rows = sorted(T.api_responses(spark, root).select("response_id", "fetched_at", "http_status").collect())
+    expected, running = {}, None
+    for rid, ts, status in rows:
+        late = running is not None and ts < running - dt.timedelta(hours=1)
+        running = ts if running is None else max(running, ts)
+        if not late:
+            key = (ts.replace(minute=0, second=0, microsecond=0), status)
+            expected[key] = expected.get(key, 0) + 1
+    assert got == expected
