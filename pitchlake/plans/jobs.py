@@ -44,6 +44,10 @@ class Lake:
     root: str
 
     def __getattr__(self, name: str) -> str:
+        # Only layer names map to folders; Python's own protocol lookups
+        # (copying, pickling) must still fail normally.
+        if name.startswith("__"):
+            raise AttributeError(name)
         return f"{self.root.rstrip('/')}/{name}"
 
 
