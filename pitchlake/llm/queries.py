@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlake.llm import decontamination, embeddings, packing, pii, simhash, toxicity, warc
+from pitchlake.llm import decontamination, embeddings, language, packing, pages, pii, simhash, toxicity, warc
 from pitchlake.llm.common import fold, table
 from pitchlake.session import fresh_dir
 
@@ -87,3 +87,16 @@ def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
         F.col("component").alias("component_id"),
         (F.col("id") == F.col("component")).alias("kept"),
     )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from labelled texts outside the held-out quarter."""
+    docs, held_out = table(spark, folder, "documents"), fold(F.col("doc_id"), 4) == 2
+    found = language.identify_language(docs, language.train_language(docs, ~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    found = pages.extract_main_text(table(spark, folder, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
