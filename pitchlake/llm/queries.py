@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlake.llm import decontamination, embeddings, language, packing, pages, pii, simhash, toxicity, warc
+from pitchlake.llm import decontamination, embeddings, language, packing, pages, pii, scoring, simhash, toxicity, warc
 from pitchlake.llm.common import fold, table
 from pitchlake.session import fresh_dir
 
@@ -100,3 +100,19 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     found = pages.extract_main_text(table(spark, folder, "pages"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probabilities of all documents under a model of nine tenths of them."""
+    texts = table(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text")
+    model, counts = scoring.train_language_model(texts.where(fold(F.col("id"), 10) != 0))
+    return scoring.score_texts(texts, model, counts).select(
+        F.col("id").alias("doc_id"),
+        fold(F.col("id"), 10).eqNullSafe(0).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        scoring.perplexity(F.col("score"), F.col("n_tokens")).alias("perplexity"),
+    )
