@@ -10,6 +10,7 @@ probability at most, and the edit distance decides on windows that share a key.
 
 from __future__ import annotations
 
+import functools
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -124,8 +125,18 @@ class Items:
         place = np.repeat(places, many)
         entry = np.repeat(low, many) + np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
         start = np.maximum(place - self.anchor_at[entry], 0)
-        pairs = np.unique(np.stack((self.anchor_item[entry], start)), axis=1)
-        return pairs[0], pairs[1]
+        item = self.anchor_item[entry]
+        # Each edit spoils at most ANCHOR_WORDS of an item's runs, so a true match keeps all the others.
+        enough = np.bincount(item, minlength=len(self.words))[item] >= self.needed[item]
+        code = np.unique(item[enough] * len(numbers) + start[enough])
+        return code // len(numbers), code % len(numbers)
+
+    @functools.cached_property
+    def needed(self) -> np.ndarray:
+        """How many runs of words a text must share with each item to be able to match it."""
+        length = np.array([len(w) for w in self.words])
+        edits = np.floor(length / self.similarity * (1 - self.similarity) + 1e-9).astype(np.int64)
+        return np.maximum(length - ANCHOR_WORDS + 1 - ANCHOR_WORDS * edits, 1)
 
     def alike(self, numbers: np.ndarray, item: np.ndarray, start: np.ndarray) -> np.ndarray:
         """Which windows share a key of sampled walk positions with their item."""

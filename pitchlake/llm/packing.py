@@ -13,6 +13,7 @@ pieces.
 
 from __future__ import annotations
 
+import functools
 import zlib
 from collections.abc import Iterator
 
@@ -51,6 +52,12 @@ class WordIds(dict):
         return found
 
 
+@functools.lru_cache(maxsize=1)
+def word_ids(tokenizer_file: str) -> WordIds:
+    """The ids known to this worker, kept from task to task."""
+    return WordIds(Tokenizer.from_file(tokenizer_file))
+
+
 def pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
     """``(doc_id, piece, start, length, ids_crc32)`` of every document's token pieces.
 
@@ -59,7 +66,7 @@ def pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: i
     """
 
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids_of = WordIds(Tokenizer.from_file(tokenizer_file))
+        ids_of = word_ids(tokenizer_file)
         end, step = int(end_id).to_bytes(4, "little"), 4 * capacity
         for frame in frames:
             rows = []
