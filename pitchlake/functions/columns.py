@@ -50,7 +50,7 @@ def integer_from_text(text: Column, where: Column) -> Column:
     """
     t = F.trim(text)
     number = F.when(t.rlike(NUMBER_TEXT), t.try_cast("decimal(38,10)"))
-    return F.when(number == F.floor(number), number.cast("bigint")).when(
+    return F.when(number == F.floor(number), number.try_cast("bigint")).when(
         number.isNotNull(),
         F.raise_error(F.concat(F.lit("fractional value for an integer field in "), where)).cast("bigint"),
     )

@@ -78,15 +78,24 @@ def goals_describe(silver: DataFrame) -> DataFrame:
     )
 
 
+def percent_null(column: str) -> Column:
+    """The percentage of nulls with two decimals, exact halves to the even one.
+
+    Decimals hold such halves exactly; doubles would put some of them below.
+    """
+    nulls = F.count(F.when(F.col(column).isNull(), 1)).cast("decimal(18,0)")
+    return F.bround(nulls * 100 / F.count(F.lit(1)).cast("decimal(18,0)"), 2).cast("double")
+
+
 def null_percent(silver: DataFrame, columns: list[str] | None = None) -> DataFrame:
     cur = at_latest(silver)
     cols = [c for c in (columns or REQUIRED_COLUMNS) if c in cur.columns]
     agg = cur.groupBy(*SCOPE).agg(
-        *[F.avg(F.col(c).isNull().cast("double")).alias(c) for c in cols]
+        *[percent_null(c).alias(c) for c in cols]
     )
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("share")) for c in cols])
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("null_pct")) for c in cols])
     return agg.select(*SCOPE, F.inline(pairs)).select(
-        *SCOPE, "column_name", F.bround(F.col("share") * 100, 2).alias("null_pct")
+        *SCOPE, "column_name", "null_pct"
     )
 
 
@@ -249,7 +258,7 @@ def qa_silver_report(silver: DataFrame, top: int = 10) -> DataFrame:
     scalars = cur.groupBy(*SCOPE).agg(
         F.max("dt").alias("dt"),
         F.count(F.lit(1)).cast("double").alias("rows"),
-        *[F.bround(F.avg(F.col(c).isNull().cast("double")) * 100, 2).alias(f"_null_{c}") for c in req],
+        *[percent_null(c).alias(f"_null_{c}") for c in req],
         *[F.count(c).cast("double").alias(f"_count_{c}") for c in goals],
         *[F.avg(c).alias(f"_mean_{c}") for c in goals],
         *[F.stddev_samp(c).alias(f"_std_{c}") for c in goals],

@@ -22,50 +22,21 @@ def latest_dates(df: DataFrame) -> DataFrame:
     return df.groupBy(*SCOPE).agg(F.max("dt").alias("dt"))
 
 
-MAX_PRUNING_DATES = 10_000
-MAX_COLLECTED_SCOPES = 100_000
-
-
-def prune_dates(df: DataFrame, latest: DataFrame) -> DataFrame:
-    """Restrict ``df`` to the snapshot dates that are some scope's newest.
-
-    Stores keep a full copy of a scope per date, so most stored bytes belong
-    to superseded dates.  The distinct newest dates (one row per date, a few
-    hundred) are fetched first and applied as a literal ``dt IN (...)``
-    filter, which prunes whole ``dt=`` partitions of a partitioned store
-    before any file is opened.  With implausibly many distinct dates the
-    filter is skipped and the per-scope semi-join alone selects the rows.
-    """
-    if df.isStreaming:
-        return df
-    dates = [r["dt"] for r in latest.select("dt").distinct().limit(MAX_PRUNING_DATES + 1).collect()]
-    return _where_dates(df, dates)
-
-
-def _where_dates(df: DataFrame, dates: list) -> DataFrame:
-    if not dates or len(dates) > MAX_PRUNING_DATES:
-        return df
-    return df.where(F.col("dt").isin(sorted(set(dates))))
-
-
 def select_partitions(df: DataFrame, partitions: DataFrame) -> DataFrame:
     """Rows of ``df`` in the given (league, season, dt) partitions.
 
-    Up to ``MAX_COLLECTED_SCOPES`` partitions (a few megabytes) are brought
-    back as a small table, which both prunes other dates with a literal
-    filter and is broadcast to the semi-join.  Beyond that bound the
-    partition table stays in the plan (its dates still prune) and adaptive
-    execution chooses the join by its measured size.
+    Stores keep a full copy of a scope per date, so most stored bytes belong
+    to superseded dates.  The distinct dates wanted, which are as many as
+    there are days in the store's history, become a literal ``dt IN (...)``
+    filter that keeps a partitioned store from opening any other date's
+    files.  A semi-join with the partitions then selects the rows.
     """
     keys = SCOPE + ["dt"]
     wanted = partitions.select(*keys).distinct()
-    if df.isStreaming:
-        return df.join(wanted, keys, "left_semi")
-    rows = wanted.limit(MAX_COLLECTED_SCOPES + 1).collect()
-    if len(rows) > MAX_COLLECTED_SCOPES:
-        return prune_dates(df, wanted).join(wanted, keys, "left_semi")
-    small = df.sparkSession.createDataFrame(rows, wanted.schema)
-    return _where_dates(df, [r["dt"] for r in rows]).join(F.broadcast(small), keys, "left_semi")
+    if not df.isStreaming:
+        dates = [r["dt"] for r in wanted.select("dt").distinct().collect()]
+        df = df.where(F.col("dt").isin(sorted(dates)))
+    return df.join(wanted, keys, "left_semi")
 
 
 def at_latest(df: DataFrame) -> DataFrame:

@@ -32,13 +32,18 @@ def scored(fixtures: DataFrame) -> DataFrame:
     return fixtures.where(F.col("goals_home").isNotNull() & F.col("goals_away").isNotNull())
 
 
-def side_form(form: DataFrame) -> DataFrame:
+def window_names(names: list[str], n_matches: int) -> list[str]:
+    """Column names with the window's length in place of the usual five matches."""
+    return [n.replace("l5_", f"l{n_matches}_") for n in names]
+
+
+def side_form(form: DataFrame, n_matches: int = 5) -> DataFrame:
     """One row per fixture with the home and the away team's form side by side."""
     aggs = []
     for side, flag in (("home", True), ("away", False)):
         pick = F.col("is_home") == F.lit(flag)
         aggs.append(F.max(F.when(pick, F.col("fixture_ts_utc"))).alias(f"{side}_fixture_ts_utc"))
-        for m in FORM_MEASURE_NAMES:
+        for m in window_names(FORM_MEASURE_NAMES, n_matches):
             aggs.append(F.max(F.when(pick, F.col(m))).alias(f"{side}_{m}"))
         aggs.append(F.max(F.when(pick, F.col("team_id"))).alias(f"{side}_{side}_team_id"))
     return form.groupBy(*FIXTURE_KEY).agg(*aggs)
@@ -47,7 +52,8 @@ def side_form(form: DataFrame) -> DataFrame:
 def assemble(fixtures: DataFrame, n_matches: int = 5) -> DataFrame:
     """Feature rows for already-filtered finished fixtures with both goals."""
     form = team_form(fixtures, n_matches)
-    sides = side_form(form)
+    sides = side_form(form, n_matches)
+    columns = window_names(FEATURE_COLUMNS, n_matches)
     labelled = with_labels(fixtures.select(*SCOPE, *SILVER_COLUMNS))
     joined = labelled.join(
         sides,
@@ -56,8 +62,8 @@ def assemble(fixtures: DataFrame, n_matches: int = 5) -> DataFrame:
     )
     return joined.select(
         *[labelled[c] for c in FIXTURE_KEY],
-        *[F.col(c) for c in FEATURE_COLUMNS if c not in FIXTURE_KEY],
-    ).select(*FEATURE_COLUMNS)
+        *[F.col(c) for c in columns if c not in FIXTURE_KEY],
+    ).select(*columns)
 
 
 def build_features(silver: DataFrame, n_matches: int = 5) -> DataFrame:

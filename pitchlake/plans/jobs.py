@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pitchlake import session
 from pitchlake.operators.quality import feature_checks
+from pitchlake.operators.snapshots import select_partitions
 from pitchlake.plans import features as feat
 from pitchlake.plans import landing
 from pitchlake.plans import silver as sil
@@ -37,6 +38,12 @@ def first_rows(df: DataFrame, n: int = 50) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
 
 
+LAYERS = frozenset(
+    "bronze landing_log silver silver_samples quarantine skipped requested_silver unserved_requests "
+    "features features_samples features_quarantine checks qa_silver qa_features qa_required_columns".split()
+)
+
+
 @dataclass(frozen=True)
 class Lake:
     """Folder layout of one lake: one folder per layer and per report."""
@@ -44,9 +51,7 @@ class Lake:
     root: str
 
     def __getattr__(self, name: str) -> str:
-        # Only layer names map to folders; Python's own protocol lookups
-        # (copying, pickling) must still fail normally.
-        if name.startswith("__"):
+        if name not in LAYERS:
             raise AttributeError(name)
         return f"{self.root.rstrip('/')}/{name}"
 
@@ -65,15 +70,20 @@ def _read_written(spark: SparkSession, path: str, written: DataFrame) -> DataFra
 def run_land_bronze(spark: SparkSession, responses: DataFrame, lk: Lake, run_time: _dt.datetime | None = None) -> DataFrame:
     """Append every not-yet-landed response to the bronze store; log the rest."""
     session.prepare(spark)
-    stored = lake.read_bronze_store(spark, lk.bronze) if _exists(spark, lk.bronze) else None
     docs = landing.land_documents(responses)
+    stored = None
+    if _exists(spark, lk.bronze):
+        # Only the partitions that the responses belong to can hold their paths.
+        stored = select_partitions(lake.read_bronze_store(spark, lk.bronze), docs)
     if stored is not None:
         skipped = docs.join(stored.select("path"), "path", "left_semi")
         skipped.select("response_id", "path", F.lit("already_landed").alias("reason")).write.mode("append").parquet(lk.landing_log)
         docs = docs.join(stored.select("path"), "path", "left_anti")
-    landing.not_landed(responses).withColumn("path", F.lit(None).cast("string")).select(
-        "response_id", "path", "reason"
-    ).write.mode("append").parquet(lk.landing_log)
+    rejected = landing.not_landed(responses).withColumn("path", F.lit(None).cast("string"))
+    if _exists(spark, lk.landing_log):
+        logged = spark.read.parquet(lk.landing_log).select("response_id", "reason")
+        rejected = session.materialize(rejected.join(logged, ["response_id", "reason"], "left_anti"))
+    rejected.select("response_id", "path", "reason").write.mode("append").parquet(lk.landing_log)
     when = F.lit(run_time) if run_time else F.current_timestamp()
     lake.append_bronze(landing.as_objects(docs, when), lk.bronze)
     return docs.select(*landing.LANDED_COLUMNS)
@@ -94,8 +104,8 @@ def run_build_silver(spark: SparkSession, objects: DataFrame, lk: Lake, sample_r
         sil.latest_bronze_dates(objects), PARTITION, "left_semi"
     )
     lake.write_csv_sample(first_rows(written.select(*SILVER_TABLE_COLUMNS), sample_rows), lk.silver_samples)
-    B.quarantine(chosen).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITION).parquet(lk.quarantine)
-    sil.skipped_scopes(objects).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITION).parquet(lk.skipped)
+    B.quarantine(chosen).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*PARTITION).parquet(lk.quarantine)
+    sil.skipped_scopes(objects).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*PARTITION).parquet(lk.skipped)
     return written
 
 
@@ -103,9 +113,9 @@ def run_build_silver_backfill(spark: SparkSession, objects: DataFrame, lk: Lake)
     session.prepare(spark)
     rows = sil.build_silver_backfill(objects)
     lake.write_silver(rows, lk.silver)
-    B.quarantine(objects).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITION).parquet(lk.quarantine)
+    B.quarantine(objects).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*PARTITION).parquet(lk.quarantine)
     files = B.data_objects(objects.select("path", *PARTITION)).select(*PARTITION).distinct()
-    sil.empty_partitions(objects, files).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITION).parquet(lk.skipped)
+    sil.empty_partitions(objects, files).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*PARTITION).parquet(lk.skipped)
     return lake.read_store(spark, lk.silver)
 
 
@@ -179,7 +189,7 @@ def run_features_upsert(spark: SparkSession, silver: DataFrame, lk: Lake, run_ti
     """Write features for the changed scopes only, under the run date."""
     session.prepare(spark)
     stored = lake.latest_stored(lake.read_store(spark, lk.features)).drop("dt")
-    result = upsert_features(stored, silver)
+    result = session.materialize(upsert_features(stored, silver))
     changed = result.join(stored.select(*SCOPE, "silver_dt").distinct(), SCOPE + ["silver_dt"], "left_anti")
     lake.overwrite_partitions(lake.with_run_date(changed, run_time), lk.features)
     return result
@@ -213,7 +223,10 @@ def run_daily_refresh(spark: SparkSession, responses: DataFrame, lk: Lake, run_t
 
 
 def run_serve_silver_requests(spark: SparkSession, requests_df: DataFrame, objects: DataFrame, lk: Lake) -> DataFrame:
-    """Build and write silver for every partition that 'silver' requests name.
+    """Build silver for every partition that 'silver' requests name, into a layer of its own.
+
+    A request may ask for some statuses only, so what it gets is not a whole
+    snapshot and must not replace one in the silver store.
 
     Requests that resolve to no data file or to no item are written to the
     unserved-requests report with their reason instead of failing the run.
@@ -222,9 +235,9 @@ def run_serve_silver_requests(spark: SparkSession, requests_df: DataFrame, objec
 
     session.prepare(spark)
     rows = rq.run_requested_scopes(requests_df, objects)
-    lake.write_silver(rows, lk.silver)
+    lake.write_silver(rows, lk.requested_silver)
     rq.unserved_requests(requests_df, objects).write.mode("overwrite").parquet(lk.unserved_requests)
-    return _read_written(spark, lk.silver, rows)
+    return _read_written(spark, lk.requested_silver, rows)
 
 
 def run_qa_reports(spark: SparkSession, silver: DataFrame, lk: Lake, run_time: _dt.datetime) -> DataFrame:

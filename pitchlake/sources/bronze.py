@@ -34,19 +34,17 @@ def _is_object(v: Column) -> Column:
 
 
 def spread(df: DataFrame, key: str = "path") -> DataFrame:
-    """Hash-spread rows over the cluster when the scan gave too few partitions.
+    """Hash-spread documents over the cluster before they are decoded.
 
-    JSON decoding is CPU-bound.  A large object store already scans as many
-    splits, so this adds no exchange there; a store packed into a few big
-    files would otherwise be decoded by a few tasks.
+    JSON decoding is CPU-bound, and a store packed into a few big files would
+    otherwise be decoded by a few tasks.  The number of parts follows the
+    session's shuffle setting, and is at least one for each core.
     """
     if df.isStreaming:
         return df
     spark = df.sparkSession
-    parallelism = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism, key)
-    return df
+    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(parts, key)
 
 
 def decode_documents(objects: DataFrame) -> DataFrame:
@@ -63,11 +61,12 @@ def decode_documents(objects: DataFrame) -> DataFrame:
         *OBJECT_KEYS, "modification_time", F.col("content").cast("string").alias("_text")
     )
     valid = F.expr("is_valid_utf8(_text)")
-    # Invalid byte sequences become U+FFFD, which is then dropped, so only
-    # the broken bytes disappear from a repaired document.
-    text = F.when(valid, F.col("_text")).otherwise(
-        F.regexp_replace(F.expr("make_valid_utf8(_text)"), "\ufffd", "")
-    )
+    # Invalid byte sequences become U+FFFD, which is then dropped, so only the
+    # broken bytes disappear.  A U+FFFD that the document itself holds waits as
+    # U+FDD0, a code point that no text uses.
+    kept = F.replace("_text", F.lit("\ufffd"), F.lit("\ufdd0"))
+    repaired = F.replace(F.make_valid_utf8(kept), F.lit("\ufffd"), F.lit(""))
+    text = F.when(valid, F.col("_text")).otherwise(F.replace(repaired, F.lit("\ufdd0"), F.lit("\ufffd")))
     keys = [*OBJECT_KEYS, "modification_time"]
     s1 = docs.select(*keys, F.when(valid, "valid").otherwise("repaired").alias("utf8"), F.try_parse_json(text).alias("v"))
     # v.data when v is an object holding the key 'data' (even as null), else v.

@@ -6,6 +6,7 @@ import datetime as dt
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from pitchlake.plans import jobs, landing
@@ -203,3 +204,21 @@ def test_backfill_job_writes_every_date(spark, scratch_dir):
     expected = sil.build_silver_backfill(objects)
     cols = expected.columns
     assert_same_rows(stored.select(*cols).collect(), expected.collect(), cols)
+
+
+def test_serving_finished_fixtures_leaves_stored_silver_alone(spark, scratch_dir):
+    folder = tables_dir("sf0.001")
+    objects = spark.read.parquet(f"{folder}/bronze_objects.parquet")
+    lk = jobs.Lake(scratch_dir)
+    before = jobs.run_build_silver(spark, objects, lk).groupBy("league", "season", "dt").count().collect()
+    rows = [(k, "silver", r.league, r.season, "FT", None, RUN) for k, r in enumerate(before)]
+    schema = "request_id long, target string, league long, season long, status string, dt date, requested_at timestamp"
+    asked = spark.createDataFrame(rows, schema)
+    jobs.run_serve_silver_requests(spark, asked, objects, lk)
+    stored = spark.read.parquet(lk.silver).groupBy("league", "season", "dt").count().collect()
+    assert sorted(map(tuple, stored)) == sorted(map(tuple, before))
+
+
+def test_misspelt_layers_are_errors(scratch_dir):
+    with pytest.raises(AttributeError):
+        jobs.Lake(scratch_dir).sliver
