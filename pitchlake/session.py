@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -50,10 +51,13 @@ def work_root(spark: SparkSession) -> str:
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused folder under the work root for one run's output."""
-    import uuid
-
-    return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    """A new folder under the work root for one run's output, removed when the application ends."""
+    path = f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(folder)
+    files.deleteOnExit(folder)
+    return path
 
 
 def materialize(df):
