@@ -46,7 +46,8 @@ def write_archive(pages: DataFrame, folder: str, crawled: str = "1970-01-01T00:0
     A null page has an empty payload.  Of the records with equal payloads of
     at least ``min_bytes`` bytes, the one with the largest page id is the
     response and the others revisit it; smaller payloads are responses each.
-    ``crawled`` is the date in every header.  Page ids are unique.
+    ``crawled`` is the date in every header.  A page without an id and a
+    repeated row are responses of their own.
     """
     rows = pages.select(
         F.col("page_id").cast("long").alias("page_id"),
@@ -63,7 +64,7 @@ def write_archive(pages: DataFrame, folder: str, crawled: str = "1970-01-01T00:0
     first = marked.groupBy("key").agg(F.max("page_id").alias("first"))
     own = F.col("payload_bytes") < min_bytes
     linked = marked.join(first, "key").withColumn("response", F.when(own, F.col("page_id")).otherwise(F.col("first")))
-    revisit = F.col("response") != F.col("page_id")
+    revisit = F.coalesce(F.col("response") != F.col("page_id"), F.lit(False))
     http = F.concat(
         F.lit(f"HTTP/1.1 200 OK{CRLF}Content-Type: text/html; charset=utf-8{CRLF}Content-Length: "),
         F.col("payload_bytes"),
@@ -96,8 +97,9 @@ def write_archive(pages: DataFrame, folder: str, crawled: str = "1970-01-01T00:0
         F.when(revisit, F.col("response")).alias("refers_to"),
         header.alias("header"),
     ).write.parquet(f"{folder}/records")
-    keepers = first.select(F.col("first").alias("page_id"), "key")
-    rows.join(keepers, "page_id").select("key", "payload").write.parquet(f"{folder}/payloads")
+    rows.select(F.sha2("payload", 256).alias("key"), "payload").dropDuplicates(["key"]).write.parquet(
+        f"{folder}/payloads"
+    )
     return Archive(folder)
 
 
