@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchlake import session
 from pitchlake.schemas import SCOPE, SILVER_COLUMNS, SILVER_TABLE_COLUMNS
 
 KEY = SCOPE + ["fixture_id"]
@@ -100,25 +101,40 @@ def current_fixtures(silver: DataFrame) -> DataFrame:
     """One current row per fixture over all dates, the newest date's version winning.
 
     A fixture dropped from later snapshots keeps its last stored version.
-    Implemented as a grouped ``max_by`` on the date, so versions are reduced
-    map-side before the shuffle on the fixture key.
+    Windows over one fixture's versions share a single exchange and sort.
     """
-    rows = keyed_versions(silver)
-    other = [c for c in SILVER_TABLE_COLUMNS if c not in KEY]
-    packed = F.struct(*[F.col(c) for c in other])
-    agg = rows.groupBy(*KEY).agg(
-        F.max_by(packed, "dt").alias("r"),
-        F.min("dt").alias("first_dt"),
-        F.count(F.lit(1)).alias("versions"),
+    own = Window.partitionBy(*KEY)
+    rows = keyed_versions(silver).select(
+        *SILVER_TABLE_COLUMNS,
+        F.min("dt").over(own).alias("first_dt"),
+        F.count(F.lit(1)).over(own).alias("versions"),
+        F.row_number().over(own.orderBy(F.col("dt").desc())).alias("_age"),
     )
-    return agg.select(
-        *SCOPE,
-        F.col("r.dt").alias("dt"),
-        "fixture_id",
-        *[F.col(f"r.{c}").alias(c) for c in other if c != "dt"],
-        "first_dt",
-        F.col("versions").cast("bigint"),
-    ).select(*SILVER_TABLE_COLUMNS, "first_dt", "versions")
+    return rows.where("_age = 1").drop("_age")
+
+
+def fixture_history(silver: DataFrame) -> DataFrame:
+    """Every version of a fixture once, with the snapshot dates between which it held.
+
+    A version lasts over successive snapshot dates of its scope with equal
+    values, nulls included.  ``valid_to`` is the first date without it, null
+    while it still holds.  A fixture that returns after a gap starts a new
+    version.  Rows without an id count as one fixture.
+    """
+    by_date = Window.partitionBy(*SCOPE).orderBy("dt")
+    dates = silver.select(*SCOPE, "dt").distinct().select(
+        *SCOPE, "dt", F.row_number().over(by_date).alias("_number"), F.lead("dt").over(by_date).alias("_next")
+    )
+    values = F.struct(*SILVER_COLUMNS)
+    versions = Window.partitionBy(*KEY).orderBy("dt")
+    goes_on = F.lag(values).over(versions).eqNullSafe(values) & (
+        F.lag("_number").over(versions) == F.col("_number") - 1
+    )
+    marked = silver.join(dates, SCOPE + ["dt"]).withColumn("_starts", F.when(goes_on, 0).otherwise(1))
+    numbered = marked.withColumn("_version", F.sum("_starts").over(versions))
+    return numbered.groupBy(*SCOPE, *SILVER_COLUMNS, "_version").agg(
+        F.min("dt").alias("valid_from"), F.max_by("_next", "dt").alias("valid_to")
+    ).drop("_version")
 
 
 def _version_window():
@@ -265,41 +281,27 @@ def late_results(silver: DataFrame) -> DataFrame:
 
 def snapshot_coverage(silver: DataFrame) -> DataFrame:
     """The newest snapshot of each scope against the one before: added, dropped, changed."""
-    rows = keyed_versions(silver)
-    dates = silver.select(*SCOPE, "dt").distinct()
     w = Window.partitionBy(*SCOPE).orderBy(F.col("dt").desc())
     # One row per (scope, date): a small table, ranked per scope.
-    top2 = (
-        dates.withColumn("_r", F.row_number().over(w))
-        .where(F.col("_r") <= 2)
-        .groupBy(*SCOPE)
-        .agg(
-            F.max("dt").alias("dt"),
-            F.min(F.when(F.col("_r") == 2, F.col("dt"))).alias("prev_dt"),
-        )
-        .where(F.col("prev_dt").isNotNull())
-    )
-    fields = [c for c in SILVER_COLUMNS if c != "fixture_id"]
-    digest = F.struct(*[F.col(c) for c in fields])
-    new = rows.join(top2.select(*SCOPE, "dt"), SCOPE + ["dt"], "left_semi").select(
-        *KEY, digest.alias("n")
+    newest = silver.select(*SCOPE, "dt").distinct().withColumn("_age", F.row_number().over(w)).where("_age <= 2")
+    newest = session.materialize(newest)
+    rows = select_partitions(keyed_versions(silver), newest).join(newest, SCOPE + ["dt"])
+    # Both snapshots' rows of a fixture meet in one group.
+    version = F.struct(*[F.col(c) for c in SILVER_COLUMNS if c != "fixture_id"])
+    fixtures = rows.groupBy(*KEY).agg(
+        F.max(F.col("_age") == 1).alias("_new"),
+        F.max(F.col("_age") == 2).alias("_old"),
+        F.min(version).eqNullSafe(F.max(version)).alias("_same"),
     )
-    old = rows.join(top2.select(*SCOPE, F.col("prev_dt").alias("dt")), SCOPE + ["dt"], "left_semi").select(
-        *KEY, digest.alias("o")
-    )
-    both = new.join(old, KEY, "full_outer")
     kind = (
-        F.when(F.col("o").isNull(), "added")
-        .when(F.col("n").isNull(), "dropped")
-        .when(F.col("n").eqNullSafe(F.col("o")), "unchanged")
+        F.when(~F.col("_old"), "added")
+        .when(~F.col("_new"), "dropped")
+        .when(F.col("_same"), "unchanged")
         .otherwise("changed")
     )
-    counts = both.groupBy(*SCOPE).agg(
-        *[F.count(F.when(kind == k, 1)).alias(k) for k in ("added", "dropped", "changed", "unchanged")]
-    )
-    return top2.join(counts, SCOPE, "left").select(
-        *SCOPE,
-        "prev_dt",
-        "dt",
-        *[F.coalesce(F.col(k), F.lit(0)).cast("bigint").alias(k) for k in ("added", "dropped", "changed", "unchanged")],
+    kinds = ("added", "dropped", "changed", "unchanged")
+    counts = fixtures.groupBy(*SCOPE).agg(*[F.count(F.when(kind == k, 1)).alias(k) for k in kinds])
+    pairs = newest.groupBy(*SCOPE).agg(F.min("dt").alias("prev_dt"), F.max("dt").alias("dt")).where("prev_dt < dt")
+    return pairs.join(counts, SCOPE, "left").select(
+        *SCOPE, "prev_dt", "dt", *[F.coalesce(F.col(k), F.lit(0)).cast("bigint").alias(k) for k in kinds]
     )

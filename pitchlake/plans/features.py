@@ -12,6 +12,8 @@ the data, and no step gathers a scope into one task.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,6 +73,15 @@ def build_features(silver: DataFrame, n_matches: int = 5) -> DataFrame:
     return assemble(scored(finished_fixtures(silver)), n_matches)
 
 
+def features_as_of(silver: DataFrame, as_of: datetime.date, n_matches: int = 5) -> DataFrame:
+    """The feature table as it was built when ``as_of`` was the newest snapshot date.
+
+    Later snapshots, and corrections that came with them, have no effect;
+    scopes stored only later give no rows.
+    """
+    return build_features(silver.where(F.col("dt") <= F.lit(as_of)), n_matches)
+
+
 def feature_quarantine(silver: DataFrame) -> DataFrame:
     """Finished fixtures left out of the features because a goal is missing."""
     return missing_score(finished_fixtures(silver)).select(

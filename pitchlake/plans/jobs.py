@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pitchlake import session
 from pitchlake.operators.quality import feature_checks
-from pitchlake.operators.snapshots import select_partitions
+from pitchlake.operators.snapshots import current_fixtures, select_partitions
 from pitchlake.plans import features as feat
 from pitchlake.plans import landing
 from pitchlake.plans import silver as sil
@@ -40,7 +40,7 @@ def first_rows(df: DataFrame, n: int = 50) -> DataFrame:
 
 LAYERS = frozenset(
     "bronze landing_log silver silver_samples quarantine skipped requested_silver unserved_requests "
-    "features features_samples features_quarantine checks qa_silver qa_features qa_required_columns".split()
+    "current_fixtures features features_samples features_quarantine checks qa_silver qa_features qa_required_columns".split()
 )
 
 
@@ -97,25 +97,36 @@ def run_build_silver(spark: SparkSession, objects: DataFrame, lk: Lake, sample_r
     per-scope CSV sample of the first rows by fixture id.
     """
     session.prepare(spark)
-    chosen = sil.objects_at(objects, sil.latest_bronze_dates(objects))
-    rows = sil.silver_rows(B.items(chosen))
+    newest = session.materialize(sil.latest_bronze_dates(objects))
+    docs = session.materialize(B.decode_documents(sil.objects_at(objects, newest)))
+    rows = sil.silver_rows(B.document_items(docs))
     lake.write_silver(rows, lk.silver)
-    written = lake.read_store(spark, lk.silver).join(
-        sil.latest_bronze_dates(objects), PARTITION, "left_semi"
-    )
+    written = select_partitions(lake.read_store(spark, lk.silver, rows.schema), newest)
     lake.write_csv_sample(first_rows(written.select(*SILVER_TABLE_COLUMNS), sample_rows), lk.silver_samples)
-    B.quarantine(chosen).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*PARTITION).parquet(lk.quarantine)
-    sil.skipped_scopes(objects).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*PARTITION).parquet(lk.skipped)
+    _write_silver_reports(docs, newest, lk)
     return written
 
 
+def _write_silver_reports(docs: DataFrame, partitions: DataFrame, lk: Lake) -> None:
+    """What of ``partitions`` is missing from silver, in place of what was reported on their scopes before."""
+    spark, scopes = docs.sparkSession, partitions.select(*SCOPE).distinct()
+    for report, path in (
+        (B.undecodable(docs), lk.quarantine),
+        (sil.empty_partitions(docs, partitions), lk.skipped),
+    ):
+        if _exists(spark, path):
+            before = spark.read.schema(report.schema).parquet(path).join(scopes, SCOPE, "left_anti")
+            report = session.materialize(report.unionByName(before))
+        report.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*PARTITION).parquet(path)
+
+
 def run_build_silver_backfill(spark: SparkSession, objects: DataFrame, lk: Lake) -> DataFrame:
+    """Build silver for every bronze date of every scope and write it, with the same reports."""
     session.prepare(spark)
-    rows = sil.build_silver_backfill(objects)
-    lake.write_silver(rows, lk.silver)
-    B.quarantine(objects).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*PARTITION).parquet(lk.quarantine)
+    docs = session.materialize(B.decode_documents(objects))
+    lake.write_silver(sil.silver_rows(B.document_items(docs)), lk.silver)
     files = B.data_objects(objects.select("path", *PARTITION)).select(*PARTITION).distinct()
-    sil.empty_partitions(objects, files).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*PARTITION).parquet(lk.skipped)
+    _write_silver_reports(docs, files, lk)
     return lake.read_store(spark, lk.silver)
 
 
@@ -214,12 +225,25 @@ def daily_refresh(responses: DataFrame, objects: DataFrame, silver: DataFrame) -
 
 
 def run_daily_refresh(spark: SparkSession, responses: DataFrame, lk: Lake, run_time: _dt.datetime) -> DataFrame:
-    """Land, rebuild silver where new snapshots arrived, rebuild features; all written."""
+    """Land responses, then rebuild silver and features of the scopes that they belong to; all written.
+
+    Scopes are taken from the responses, landed now or by an earlier run that
+    stopped half-way, so running again with the same responses completes it.
+    Returns each scope's newest stored features.
+    """
     session.prepare(spark)
     run_land_bronze(spark, responses, lk, run_time)
-    objects = lake.read_bronze_store(spark, lk.bronze)
-    run_build_silver(spark, objects, lk)
-    return run_build_features(spark, lake.read_store(spark, lk.silver), lk, run_time)
+    scopes = session.materialize(landing.land_documents(responses).select(*SCOPE).distinct())
+    silver = run_build_silver(spark, lake.read_bronze_store(spark, lk.bronze).join(scopes, SCOPE, "left_semi"), lk)
+    run_build_features(spark, silver, lk, run_time)
+    return lake.latest_stored(lake.read_store(spark, lk.features))
+
+
+def run_current_fixtures(spark: SparkSession, silver: DataFrame, lk: Lake) -> DataFrame:
+    """Write the newest version of every fixture, replacing what each scope had before."""
+    session.prepare(spark)
+    lake.overwrite_partitions(current_fixtures(silver), lk.current_fixtures, keys=SCOPE)
+    return spark.read.parquet(lk.current_fixtures)
 
 
 def run_serve_silver_requests(spark: SparkSession, requests_df: DataFrame, objects: DataFrame, lk: Lake) -> DataFrame:

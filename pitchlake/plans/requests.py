@@ -10,41 +10,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchlake import session
 from pitchlake.operators.snapshots import latest_dates, select_partitions
 from pitchlake.plans.silver import PARTITION, latest_bronze_dates, silver_rows
 from pitchlake.sources import bronze as B
 from pitchlake.schemas import SILVER_TABLE_COLUMNS
 
 
-def _requests(requests: DataFrame, targets: list[str]) -> DataFrame:
+def _requests(requests: DataFrame, targets: list[str], *keep: str) -> DataFrame:
+    """What requests of ``targets`` ask for, repeated ones once; ``keep`` names columns that tell them apart."""
     return requests.where(F.col("target").isin(*targets)).select(
-        "request_id",
+        *keep,
         F.col("league").cast("int").alias("r_league"),
         F.col("season").cast("int").alias("r_season"),
         F.col("status").alias("r_status"),
         F.col("dt").alias("r_dt"),
-    )
-
-
-def _match_scope(req: DataFrame, scopes: DataFrame) -> DataFrame:
-    """Each request next to every (league, season, ...) row it covers."""
-    cond = (scopes["league"] == req["r_league"]) & (
-        req["r_season"].isNull() | (scopes["season"] == req["r_season"])
-    )
-    return req.join(scopes, cond, "inner")
+    ).distinct()
 
 
-def resolve_partitions(requests: DataFrame, dates: DataFrame, latest: DataFrame, targets: list[str]) -> DataFrame:
-    """(request, league, season, dt) for every partition a request asks for.
+def resolve_partitions(req: DataFrame, dates: DataFrame, latest: DataFrame) -> DataFrame:
+    """(..., r_status, league, season, dt) for every partition that ``req`` asks for.
 
     ``dates`` lists the partitions that exist, ``latest`` the newest per scope.
-    A request without a date takes each covered scope's newest one.
+    A request with a date meets that date's partitions only, one without a
+    date each covered scope's newest, so no request is paired with a league's
+    whole history.
     """
-    req = _requests(requests, targets)
-    covered = _match_scope(req, dates)
-    explicit = covered.where(F.col("r_dt").isNotNull() & (F.col("dt") == F.col("r_dt")))
-    newest = covered.where(F.col("r_dt").isNull()).join(latest, PARTITION, "left_semi")
-    return explicit.unionByName(newest).select("request_id", "r_status", *PARTITION)
+    season = F.col("r_season").isNull() | (F.col("season") == F.col("r_season"))
+    league = F.col("league") == F.col("r_league")
+    explicit = req.where("r_dt is not null").join(dates, league & (F.col("dt") == F.col("r_dt")) & season)
+    newest = req.where("r_dt is null").join(latest, league & season)
+    return explicit.unionByName(newest).drop("r_league", "r_season", "r_dt")
 
 
 def _selected_by(rows: DataFrame, parts: DataFrame) -> DataFrame:
@@ -70,23 +66,23 @@ def _selected_by(rows: DataFrame, parts: DataFrame) -> DataFrame:
 def scope_filter(requests: DataFrame, silver: DataFrame) -> DataFrame:
     """Silver rows selected by any 'features' or 'qa' request, each once."""
     dates = silver.select(*PARTITION).distinct()
-    parts = resolve_partitions(requests, dates, latest_dates(silver), ["features", "qa"])
+    parts = resolve_partitions(_requests(requests, ["features", "qa"]), dates, latest_dates(silver))
     return _selected_by(silver, parts).select(*SILVER_TABLE_COLUMNS)
 
 
 def run_requested_scopes(requests: DataFrame, objects: DataFrame) -> DataFrame:
     """Silver rows built for every partition that 'silver' requests ask for."""
     files = B.data_objects(objects.select("path", *PARTITION)).select(*PARTITION).distinct()
-    parts = resolve_partitions(requests, files, latest_bronze_dates(objects), ["silver"])
+    parts = resolve_partitions(_requests(requests, ["silver"]), files, latest_bronze_dates(objects))
     built = silver_rows(B.items(select_partitions(objects, parts)))
     return _selected_by(built, parts).select(*SILVER_TABLE_COLUMNS)
 
 
 def unserved_requests(requests: DataFrame, objects: DataFrame) -> DataFrame:
     """'silver' requests that resolve to no data file or to no item, with the reason."""
-    req = _requests(requests, ["silver"])
+    req = _requests(requests, ["silver"], "request_id")
     files = B.data_objects(objects.select("path", *PARTITION)).select(*PARTITION).distinct()
-    parts = resolve_partitions(requests, files, latest_bronze_dates(objects), ["silver"])
+    parts = resolve_partitions(req, files, latest_bronze_dates(objects))
     items = B.items(select_partitions(objects, parts))
     with_rows = items.join(parts, PARTITION).where(
         F.col("r_status").isNull() | (F.col("r_status") == F.col("status_short"))
@@ -107,39 +103,28 @@ def empty_scope_report(
     match where the layer has dates.  The reason is 'no_league' when the
     layer lacks the league altogether, else 'no_data'.
     """
-    req = requests.select(
-        "request_id", "target",
-        F.col("league").cast("bigint").alias("r_league"),
-        F.col("season").cast("bigint").alias("r_season"),
-        F.col("dt").alias("r_dt"),
-    )
     land = responses.where(F.col("http_status") == 200).select(
-        F.lit("land").alias("target"), F.col("league").cast("bigint").alias("league"),
-        F.col("season").cast("bigint").alias("season"), F.lit(None).cast("date").alias("dt"),
+        F.lit("land").alias("target"), "league", "season", F.lit(None).cast("date").alias("dt")
     ).distinct()
-    bronze = B.data_objects(objects.select("path", *PARTITION)).select(
-        F.lit("silver").alias("target"), F.col("league").cast("bigint"), F.col("season").cast("bigint"), "dt"
-    ).distinct()
-    stored = silver.select(F.col("league").cast("bigint"), F.col("season").cast("bigint"), "dt").distinct()
-    layers = (
-        land.unionByName(bronze)
-        .unionByName(stored.withColumn("target", F.lit("features")))
-        .unionByName(stored.withColumn("target", F.lit("qa")))
+    bronze = B.data_objects(objects.select("path", *PARTITION)).select(F.lit("silver").alias("target"), *PARTITION)
+    stored = silver.select(*PARTITION).distinct()
+    layers = land.unionByName(bronze.distinct()).unionByName(
+        stored.select(F.explode(F.array(F.lit("features"), F.lit("qa"))).alias("target"), *PARTITION)
     )
-    leagues = layers.select("target", "league").distinct()
-    cond = (
-        (layers["target"] == req["target"])
-        & (layers["league"] == req["r_league"])
-        & (req["r_season"].isNull() | (layers["season"] == req["r_season"]))
-        & (req["r_dt"].isNull() | layers["dt"].isNull() | (layers["dt"] == req["r_dt"]))
+    # A null stands for "any": each partition is listed under every way to ask
+    # for it, so a request is found, or not, by one equality on all four columns.
+    anything = F.lit(None)
+    covered = layers.select("target", "league", F.explode(F.array("season", anything)).alias("season"), "dt").select(
+        "target", "league", "season", F.explode(F.array("dt", anything)).alias("dt")
     )
-    found = req.join(layers, cond, "left_semi").select("request_id")
-    missing = req.join(found, "request_id", "left_anti")
-    has_league = missing.join(
-        leagues, (leagues["target"] == missing["target"]) & (leagues["league"] == missing["r_league"]), "left_semi"
-    ).select("request_id")
-    return missing.join(has_league.withColumn("_l", F.lit(True)), "request_id", "left").select(
-        "request_id",
-        "target",
-        F.when(F.col("_l"), "no_data").otherwise("no_league").alias("reason"),
+    covered = session.materialize(covered.distinct())
+    asked = requests.select(
+        "request_id", "target", "league", "season", F.when(F.col("target") != "land", F.col("dt")).alias("dt")
+    ).alias("r")
+
+    same = [F.col(f"r.{c}").eqNullSafe(F.col(f"c.{c}")) for c in ("target", "league", "season", "dt")]
+    unserved = asked.join(covered.alias("c"), same, "left_anti")
+    leagues = covered.select("target", "league", F.lit(True).alias("known")).distinct()
+    return unserved.join(leagues, ["target", "league"], "left").select(
+        "request_id", "target", F.when(F.col("known"), "no_data").otherwise("no_league").alias("reason")
     )

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchlake import session
 from pitchlake.operators.dedup import keep_last
 from pitchlake.operators.snapshots import select_partitions
 from pitchlake.sources import bronze as B
@@ -67,9 +68,8 @@ def build_silver_backfill(objects: DataFrame) -> DataFrame:
     return silver_rows(B.items(objects))
 
 
-def empty_partitions(objects: DataFrame, partitions: DataFrame) -> DataFrame:
-    """Requested partitions whose documents yield no item, with the reason."""
-    docs = B.decode_documents(objects_at(objects, partitions))
+def empty_partitions(docs: DataFrame, partitions: DataFrame) -> DataFrame:
+    """``partitions`` in which the decoded documents ``docs`` have no item, with the reason."""
     per = docs.groupBy(*PARTITION).agg(
         F.sum(F.coalesce("items", F.lit(0))).alias("_items"),
         F.count(F.when(F.col("status") != "ok", 1)).alias("_bad"),
@@ -85,7 +85,8 @@ def empty_partitions(objects: DataFrame, partitions: DataFrame) -> DataFrame:
 
 def skipped_scopes(objects: DataFrame) -> DataFrame:
     """Scopes whose newest data date yields no fixture item."""
-    return empty_partitions(objects, latest_bronze_dates(objects))
+    newest = latest_bronze_dates(objects)
+    return empty_partitions(B.decode_documents(objects_at(objects, newest)), newest)
 
 
 def bronze_partition_inventory(objects: DataFrame) -> DataFrame:
@@ -98,13 +99,16 @@ def bronze_partition_inventory(objects: DataFrame) -> DataFrame:
         F.min(F.when(is_file, F.col("modification_time"))).alias("first_at"),
         F.max(F.when(is_file, F.col("modification_time"))).alias("last_at"),
     )
-    docs = B.decode_documents(objects).groupBy(*PARTITION).agg(
-        F.count(F.when(F.col("status") != "ok", 1)).alias("quarantined")
+    # A document without items, quarantined ones included, is one row without a position.
+    rows = B.decode_documents(objects).select(
+        "path", *PARTITION, "status", F.posexplode_outer("item_array").alias("pos", "item")
     )
-    its = B.items(objects).groupBy(*PARTITION).agg(
-        F.count(F.lit(1)).alias("items"), F.countDistinct("fixture_id").alias("distinct_ids")
+    found = B.typed_items(rows, [*PARTITION, "status", "pos"]).groupBy(*PARTITION).agg(
+        F.count(F.when(F.col("status") != "ok", 1)).alias("quarantined"),
+        F.count("pos").alias("items"),
+        F.countDistinct("fixture_id").alias("distinct_ids"),
     )
-    out = base.join(docs, PARTITION, "left").join(its, PARTITION, "left")
+    out = base.join(found, PARTITION, "left")
     return out.select(
         *PARTITION,
         "files",
@@ -145,5 +149,5 @@ def refresh_silver_store(store: DataFrame, objects: DataFrame) -> DataFrame:
     partition overwrite); a scope whose newest date yields nothing is
     reported as skipped and its stored partitions stay as they are.
     """
-    rebuilt = build_silver(objects)
+    rebuilt = session.materialize(build_silver(objects))
     return merge_into_store(store, rebuilt, rebuilt.select(*PARTITION))

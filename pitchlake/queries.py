@@ -8,6 +8,8 @@ writing jobs that persist these results live in :mod:`pitchlake.plans.jobs`.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchlake import session
@@ -56,6 +58,10 @@ def current_fixtures(spark, root):
     return snapshots.current_fixtures(_silver(spark, root))
 
 
+def fixture_history(spark, root):
+    return snapshots.fixture_history(_silver(spark, root))
+
+
 def snapshot_diff(spark, root):
     return snapshots.snapshot_diff(_silver(spark, root))
 
@@ -168,6 +174,10 @@ def build_features(spark, root):
     return _features(spark, root)
 
 
+def features_as_of(spark, root, as_of: datetime.date = datetime.date(2024, 12, 31)):
+    return feat.features_as_of(_silver(spark, root), as_of)
+
+
 def features_csv_sample(spark, root, n: int = 50):
     return first_rows(_features(spark, root), n)
 

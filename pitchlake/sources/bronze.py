@@ -132,20 +132,27 @@ def document_audit(objects: DataFrame) -> DataFrame:
 
 def quarantine(objects: DataFrame) -> DataFrame:
     """'.json' objects that cannot become fixture rows, with the reason."""
-    return (
-        decode_documents(objects)
-        .where(F.col("status") != "ok")
-        .select("path", "league", "season", "dt", F.col("status").alias("reason"))
+    return undecodable(decode_documents(objects))
+
+
+def undecodable(docs: DataFrame) -> DataFrame:
+    """Those of :func:`decode_documents`' documents that have no rows to give, with the reason."""
+    return docs.where(F.col("status") != "ok").select(
+        "path", "league", "season", "dt", F.col("status").alias("reason")
     )
 
 
 def raw_items(objects: DataFrame) -> DataFrame:
     """One row per item of every decodable document: keys, position and the item."""
+    return items_within(decode_documents(objects))
+
+
+def items_within(docs: DataFrame) -> DataFrame:
+    """One row per item of documents that :func:`decode_documents` gave."""
     # item_array is null unless the document decoded cleanly.  The outer
     # explode keeps the planner from inferring a filter on the array and
     # pushing the whole decoding below the exchange into the scan tasks;
     # the empty rows it yields are dropped right after.
-    docs = decode_documents(objects)
     return (
         docs.select(*OBJECT_KEYS, "modification_time", F.posexplode_outer("item_array").alias("pos", "item"))
         .where(F.col("pos").isNotNull())
@@ -179,8 +186,12 @@ def typed_items(raw: DataFrame, keep: list[str]) -> DataFrame:
 
 def items(objects: DataFrame) -> DataFrame:
     """Every fixture item of every decodable '.json' object, typed, not deduplicated."""
-    raw = raw_items(objects)
-    return typed_items(raw, ["path", "league", "season", "dt", "modification_time", "pos"])
+    return document_items(decode_documents(objects))
+
+
+def document_items(docs: DataFrame) -> DataFrame:
+    """Every fixture item, typed, of documents that :func:`decode_documents` gave."""
+    return typed_items(items_within(docs), ["path", "league", "season", "dt", "modification_time", "pos"])
 
 
 ITEM_COLUMNS = ["path", "league", "season", "dt", "pos"] + SILVER_COLUMNS

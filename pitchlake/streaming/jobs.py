@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pitchlake import session
 from pitchlake.plans import landing
-from pitchlake.plans.silver import PARTITION
+from pitchlake.plans.silver import PARTITION, silver_rows
 from pitchlake.schemas import (
     API_RESPONSES_SCHEMA,
     BRONZE_OBJECTS_SCHEMA,
@@ -25,7 +25,9 @@ from pitchlake.schemas import (
     SILVER_TABLE_COLUMNS,
 )
 from pitchlake.sources import bronze as B
-from pitchlake.streaming.sources import read_log, read_store_paths, run_to_end, table_stream, write_batch
+from pitchlake.sources import lake
+from pitchlake.streaming.sources import read_log, run_to_end, table_stream, write_batch
+
 
 def _start(stream: DataFrame, fn, checkpoint: str, output_mode: str = "append", trigger: dict | None = None):
     """Start ``fn`` on each micro-batch; by default process what is available now and stop.
@@ -50,27 +52,24 @@ def land_stream(
     work: str,
     max_files: int | None = None,
     trigger: dict | None = None,
-    bronze_store: str | None = None,
 ):
     """Start landing api_responses as they arrive; returns the streaming query.
 
-    Each batch appends its documents to the bronze store, partitioned by
-    league, season and dt, skipping paths the store already holds (a
-    replayed batch, or a response landed before a stop), so every document
-    is stored once.  The batch's landable responses are recorded in the
-    landed log and the others, with their reason, in the rejects log; both
-    are rewritten identically when a batch is replayed.
+    Each batch adds its documents to the bronze store ``<work>/bronze``,
+    partitioned by league, season, dt and batch.  A replayed batch replaces
+    its own partitions, so every response is stored once however the stream
+    is cut into batches, two of one scope in the same second included, and
+    nothing stored is read again.  The batch's landable responses are
+    recorded in the landed log and the others, with their reason, in the
+    rejects log; both are rewritten identically when a batch is replayed.
     """
-    from pitchlake.sources import lake
-
     src = table_stream(spark, root, "api_responses", API_RESPONSES_SCHEMA, max_files)
     landed_path, rejects_path = f"{work}/landed", f"{work}/rejected"
-    store = bronze_store or f"{work}/bronze"
 
     def batch(df: DataFrame, batch_id: int) -> None:
         docs = landing.land_documents(df)
-        new = docs.join(read_store_paths(spark, store), "path", "left_anti")
-        lake.append_bronze(landing.as_objects(new, F.col("fetched_at")), store)
+        objects = landing.as_objects(docs, F.col("fetched_at")).withColumn("batch_id", F.lit(batch_id))
+        lake.overwrite_partitions(objects, f"{work}/bronze", keys=[*PARTITION, "batch_id"])
         write_batch(docs.select(*landing.LANDED_COLUMNS), landed_path, batch_id)
         write_batch(landing.not_landed(df), rejects_path, batch_id)
 
@@ -125,11 +124,11 @@ def compact_updates(spark: SparkSession, updates_path: str, batch_id: int) -> No
 
     The snapshot is written as ``compacted=<batch_id>`` beside the log, and
     readers take the newest snapshot plus the updates logged after it, so a
-    read no longer scans the whole history.  Rewriting the same batch's
-    snapshot after a replay gives the same rows.
+    read no longer scans the whole history.  Only snapshots of earlier
+    batches are read, so a replayed batch writes the same rows again.
     """
     root = updates_path.rsplit("/", 1)[0]
-    snap = _latest_snapshot(spark, root)
+    snap = _latest_snapshot(spark, root, before=batch_id)
     log = spark.read.parquet(updates_path).where(F.col("batch_id") <= batch_id)
     if snap is not None:
         snap_id, snap_path = snap
@@ -140,7 +139,8 @@ def compact_updates(spark: SparkSession, updates_path: str, batch_id: int) -> No
     )
 
 
-def _latest_snapshot(spark: SparkSession, root: str, prefix: str = "compacted="):
+def _latest_snapshot(spark: SparkSession, root: str, prefix: str = "compacted=", before: int | None = None):
+    """The newest complete snapshot's batch and path, of batches ``before`` one if given; None without any."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(root)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -151,6 +151,7 @@ def _latest_snapshot(spark: SparkSession, root: str, prefix: str = "compacted=")
         name = status.getPath().getName()
         if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
             ids.append(int(name.split("=", 1)[1]))
+    ids = [i for i in ids if before is None or i < before]
     if not ids:
         return None
     top = max(ids)
@@ -230,17 +231,12 @@ def silver_stream(
         touched = batch_dates.join(current, SCOPE, "left").where(
             F.col("_cur").isNull() | (F.col("dt") >= F.col("_cur"))
         ).select(*PARTITION)
-        rebuilt = current_silver(spark, work).join(touched, PARTITION, "left_semi")
-        (
-            rebuilt.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*PARTITION)
-            .parquet(silver_store)
-        )
+        items = current_items(spark, work, before=batch_id)
+        lake.write_silver(silver_rows(items.join(touched, PARTITION, "left_semi")), silver_store)
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
             # Items of superseded dates can never win again; keep only the
             # current dates' items so later batches read a bounded log.
-            current_items(spark, work).write.mode("overwrite").parquet(f"{work}/items_compacted={batch_id}")
+            items.write.mode("overwrite").parquet(f"{work}/items_compacted={batch_id}")
 
     return _start(src, batch, f"{work}/checkpoint", trigger=trigger)
 
@@ -250,11 +246,14 @@ ITEM_LOG_SCHEMA = "path string, league int, season int, dt date, pos bigint, " +
 )
 
 
-def current_items(spark: SparkSession, work: str) -> DataFrame:
-    """Logged items at each scope's current date: newest compaction plus later batches."""
+def current_items(spark: SparkSession, work: str, before: int | None = None) -> DataFrame:
+    """Logged items at each scope's current date: newest compaction plus later batches.
+
+    A batch that may write a compaction itself reads only those ``before`` it.
+    """
     scopes = spark.read.parquet(f"{work}/scopes").groupBy(*SCOPE).agg(F.max("dt").alias("dt"))
     items = read_log(spark, f"{work}/items", ITEM_LOG_SCHEMA)
-    snap = _latest_snapshot(spark, work, "items_compacted=")
+    snap = _latest_snapshot(spark, work, "items_compacted=", before)
     if snap is not None:
         snap_id, snap_path = snap
         items = items.where(F.col("batch_id") > snap_id).drop("batch_id").unionByName(
@@ -267,8 +266,6 @@ def current_items(spark: SparkSession, work: str) -> DataFrame:
 
 def current_silver(spark: SparkSession, work: str) -> DataFrame:
     """Silver as of the batches logged so far: each scope's newest date, last item per id."""
-    from pitchlake.plans.silver import silver_rows
-
     return silver_rows(current_items(spark, work))
 
 

@@ -52,11 +52,6 @@ def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_store_paths(spark: SparkSession, path: str) -> DataFrame:
-    """Paths already in a store folder; none when the folder does not exist yet."""
-    return read_log(spark, path, "path string").select("path")
-
-
 def run_to_end(query) -> None:
     """Wait for an available-now query and surface its failure, if any."""
     query.awaitTermination()

@@ -252,7 +252,7 @@ def test_skipped_scopes_and_unserved_requests(spark):
     skipped = {r.dt: r.reason for r in sil.skipped_scopes(objs).collect()}
     assert skipped == {dt.date(2025, 1, 3): "no_items_quarantined"}
     every = objs.select("league", "season", "dt").distinct()
-    reasons = {r.dt: r.reason for r in sil.empty_partitions(objs, every).collect()}
+    reasons = {r.dt: r.reason for r in sil.empty_partitions(B.decode_documents(objs), every).collect()}
     assert reasons == {
         dt.date(2025, 1, 2): "no_items",
         dt.date(2025, 1, 3): "no_items_quarantined",

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from pitchlake.operators import quality
+from pitchlake.operators import quality, snapshots
 from pitchlake.plans import silver as sil
 from pitchlake.schemas import SILVER_COLUMNS, SILVER_TABLE_COLUMNS
 from pitchlake.sources import bronze as B
@@ -191,3 +191,28 @@ def test_team_name_variants_match_python(spark):
     ]
     got = quality.team_name_variants(silver)
     assert_same_rows(got.collect(), expected, got.columns)
+
+
+def test_history_gives_every_snapshot_back(spark):
+    from pitchlake.schemas import SILVER_COLUMNS
+
+    silver = spark.read.parquet(f"{tables_dir('sf0.001')}/silver_fixtures.parquet")
+    columns = ["league", "season", *SILVER_COLUMNS]
+    versions = snapshots.fixture_history(silver)
+    dates = silver.select("league", "season", "dt").distinct()
+    held = versions.join(dates, ["league", "season"]).where("valid_from <= dt and (valid_to is null or valid_to > dt)")
+    assert_same_rows(held.select(*columns, "dt").collect(), silver.select(*columns, "dt").collect(), columns)
+    assert versions.count() < silver.count()
+
+
+def test_features_as_of_a_date_ignore_later_snapshots(spark):
+    import datetime
+
+    from pitchlake.plans.features import build_features, features_as_of
+
+    silver = spark.read.parquet(f"{tables_dir('sf0.001')}/silver_fixtures.parquet")
+    dates = sorted(r.dt for r in silver.select("dt").distinct().collect())
+    middle = dates[len(dates) // 2]
+    for day, known in ((middle, [d for d in dates if d <= middle]), (datetime.date(2100, 1, 1), dates)):
+        expected = build_features(silver.where(silver.dt.isin(known)))
+        assert_same_rows(features_as_of(silver, day).collect(), expected.collect(), expected.columns)

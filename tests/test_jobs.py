@@ -222,3 +222,39 @@ def test_serving_finished_fixtures_leaves_stored_silver_alone(spark, scratch_dir
 def test_misspelt_layers_are_errors(scratch_dir):
     with pytest.raises(AttributeError):
         jobs.Lake(scratch_dir).sliver
+
+
+def test_daily_refresh_rebuilds_scopes_of_new_responses_only(spark, scratch_dir):
+    responses = T.api_responses(spark, tables_dir("sf0.1"))
+    scopes = landing.land_bronze(responses).select("league", "season").distinct().orderBy("league", "season").collect()
+    one = responses.where((F.col("league") == scopes[0].league) & (F.col("season") == scopes[0].season))
+    lk = jobs.Lake(scratch_dir)
+    jobs.run_daily_refresh(spark, responses, lk, RUN)
+    skipped = spark.read.parquet(lk.skipped).count() if glob.glob(f"{lk.skipped}/league=*") else 0
+    files = set(glob.glob(f"{lk.silver}/**/*.parquet", recursive=True))
+    rows = lake.read_store(spark, lk.silver).count()
+    features = jobs.run_daily_refresh(spark, one, lk, RUN + dt.timedelta(days=1))
+    changed = files ^ set(glob.glob(f"{lk.silver}/**/*.parquet", recursive=True))
+    scope = f"/league={scopes[0].league}/season={scopes[0].season}/"
+    assert all(scope in path for path in changed)
+    assert lake.read_store(spark, lk.silver).count() == rows
+    assert features.count() == features.select("league", "season", "fixture_id").distinct().count() > 0
+    assert (spark.read.parquet(lk.skipped).count() if skipped else 0) == skipped
+
+
+def test_repaired_documents_leave_the_quarantine_report(spark, scratch_dir):
+    # Made-up documents: the first one is cut off, then complete.
+    path = "bronze/fixtures/league=1/season=2024/dt=2024-05-01/fixtures_snapshot_20240501T000000.json"
+    schema = "path string, modification_time timestamp, size_bytes long, content binary, league int, season int, dt date"
+    lk = jobs.Lake(scratch_dir)
+    for text, reported in ((b'{"response": [', 1), (b'{"response": [{"fixture": {"id": 5}}]}', 0)):
+        rows = [(path, RUN, len(text), text, 1, 2024, dt.date(2024, 5, 1))]
+        jobs.run_build_silver(spark, spark.createDataFrame(rows, schema), lk)
+        for report in (lk.quarantine, lk.skipped):
+            assert len(glob.glob(f"{report}/league=*")) == reported
+
+
+def test_current_fixtures_job_replaces_the_table(spark, scratch_dir):
+    silver, lk = T.silver(spark, tables_dir("sf0.001")), jobs.Lake(scratch_dir)
+    first = jobs.run_current_fixtures(spark, silver, lk).count()
+    assert jobs.run_current_fixtures(spark, silver, lk).count() == first > 0

@@ -163,3 +163,47 @@ def test_fetch_health_on_stored_responses_matches_python(spark):
             key = (ts.replace(minute=0, second=0, microsecond=0), status)
             expected[key] = expected.get(key, 0) + 1
     assert got == expected
+
+
+def forget_last_commit(work):
+    """Take back a stream's last commit, as when it was stopped just before it."""
+    commits = os.path.join(work, "checkpoint", "commits")
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+
+
+def test_silver_stream_repeats_a_batch_stopped_after_compaction(spark, scratch_dir):
+    root = tables_dir("sf0.001")
+    src, work = bronze_in_arrival_order(spark, root, scratch_dir), os.path.join(scratch_dir, "work")
+    for _ in range(2):
+        run_to_end(S.silver_stream(spark, src, work, f"{work}/silver", max_files=1, compact_every=1))
+        got = S.current_silver(spark, work)
+        expected = sil.build_silver(T.bronze(spark, root))
+        assert_same_rows(got.collect(), expected.select(*got.columns).collect(), got.columns)
+        forget_last_commit(work)
+
+
+def test_upsert_stream_repeats_a_batch_stopped_after_compaction(spark, scratch_dir):
+    root = tables_dir("sf0.001")
+    src, work = bronze_in_arrival_order(spark, root, scratch_dir), os.path.join(scratch_dir, "work")
+    run_to_end(S.upsert_stream(spark, src, work, max_files=1, compact_every=1))
+    before = S.current_from_updates(S.read_current_updates(spark, work)).collect()
+    forget_last_commit(work)
+    run_to_end(S.upsert_stream(spark, src, work, max_files=1, compact_every=1))
+    after = S.current_from_updates(S.read_current_updates(spark, work))
+    assert_same_rows(after.collect(), before, after.columns)
+
+
+def test_responses_of_one_second_are_all_stored_however_they_are_batched(spark, scratch_dir):
+    table = arrow(spark, tables_dir("sf0.1"), "api_responses")
+    good = table.column("http_status").to_pylist().index(200)
+    table = table.take([good, good]).set_column(0, "response_id", [[1, 2]])
+    for name, groups in {"one": [[0, 1]], "two": [[0], [1]]}.items():
+        src, work = os.path.join(scratch_dir, name), os.path.join(scratch_dir, f"{name}-work")
+        write_chunks(table, os.path.join(src, "api_responses"), groups)
+        run_to_end(S.land_stream(spark, src, work, max_files=1))
+        forget_last_commit(work)
+        run_to_end(S.land_stream(spark, src, work, max_files=1))
+        assert spark.read.parquet(f"{work}/bronze").count() == 2
