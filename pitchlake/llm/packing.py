@@ -14,42 +14,78 @@ pieces.
 from __future__ import annotations
 
 import functools
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from pitchlake.llm.common import saved
 
-#: Words whose ids a task keeps; their number bounds its memory.
-CACHED_WORDS = 400_000
+#: Words, and parts of words, in each of the two generations that a worker keeps; this bounds its memory.
+CACHED_WORDS = 150_000
 RANK_SALT = 256
 
+#: Words that lower-casing and the pattern below treat as the vocabulary does; special tokens start with "<|".
+COMMON = re.compile("[!-~À-ÖØ-öø-ÿ]+")
+#: Where the vocabulary splits such words, once in lower case.
+PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^0-9a-zß-öø-ÿ]+")
+#: The characters by which the vocabulary writes the bytes of letters outside ASCII.
+AS_BYTES = {k: ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(chr(k))[0][0] for k in range(0xDF, 0x100)}
 
-class WordIds(dict):
-    """The ids of a word, as little-endian 32-bit integers, encoded once.
+
+class Recent(dict):
+    """What ``compute`` gives for each key, kept for keys used lately."""
+
+    def __init__(self, compute: Callable[[Any], bytes]):
+        super().__init__()
+        self.compute = compute
+        self.before: dict[Any, bytes] = {}
+
+    def __missing__(self, key: Any) -> bytes:
+        found = self.before.get(key)
+        if found is None:
+            found = self.compute(key)
+        if len(self) >= CACHED_WORDS:
+            self.before = dict(self)
+            self.clear()
+        self[key] = found
+        return found
+
+
+class WordIds(Recent):
+    """The ids of a word, as little-endian 32-bit integers.
 
     The vocabulary's splitting never joins what white space separates, so a
     text's ids are those of its words, one after the other.  Words are UTF-8
     bytes between ASCII white space; any other white space stays in the word
     and is left to the tokenizer.
+
+    Words of common letters are encoded by their parts, which are far fewer
+    than the ways to write them with capitals and punctuation.
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
+        super().__init__(self.encoded)
         self.tokenizer = tokenizer
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        found = np.array(ids, dtype="<u4").tobytes()
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = found
-        return found
+        self.model = tokenizer.model
+        self.parts = Recent(self.encoded_part)
+
+    def encoded_part(self, text: str) -> bytes:
+        return np.array([t.id for t in self.model.tokenize(text.translate(AS_BYTES))], dtype="<u4").tobytes()
+
+    def encoded(self, word: bytes) -> bytes:
+        text = word.decode()
+        if COMMON.fullmatch(text) and "<|" not in text:
+            text = text.lower()
+            return self.parts[text] if text.isalpha() else b"".join(map(self.parts.__getitem__, PARTS.findall(text)))
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
 
 @functools.lru_cache(maxsize=1)
