@@ -1,7 +1,8 @@
 """Near-duplicate embeddings by a forest of random-projection trees.
 
-Every tree splits the space by random directions at the median of a sample,
-down to small leaves; vectors close to a split go to both sides.  Only vectors
+Every tree splits the space by random directions, down to small leaves.  Vectors
+close to a split go to both sides; how close follows from how far apart linked
+vectors may lie.  A group too dense to be split stays one leaf.  Only vectors
 that share a leaf of some tree are compared, exactly.
 """
 
@@ -22,34 +23,57 @@ from pitchlake.llm.simhash import local_roots
 BLOCK = 2048
 
 
+#: Random directions tried for every split, and the shares of its rows at which each may be cut.
+DIRECTIONS = 8
+CUTS = np.linspace(0.2, 0.8, 13)
+#: A split must leave at most this share of the pairs of rows to compare; a dense group's rows mostly go to both sides.
+PAIRS_LEFT = 0.8
+#: Columns of leaf membership multiplied at once.
+LEAF_COLUMNS = 4096
+
+
 class Tree:
-    """Random splits; children follow their parents, and a leaf's children are -1."""
+    """Random splits; children follow their parents, and a leaf's children are -1.
+
+    Vectors within ``reach / 2`` of a split go to both sides, so only pairs
+    more than ``reach`` apart along its direction can be parted.
+    """
 
-    def __init__(self, sample: np.ndarray, leaf_rows: int, overlap: float, seed: int):
+    def __init__(self, sample: np.ndarray, leaf_rows: int, reach: float, seed: int):
         rng = np.random.default_rng(seed)
         self.directions: list[np.ndarray] = []
         self.low, self.high, self.children = [], [], []
         todo = [np.arange(len(sample))]
         while len(self.children) < len(todo):
             rows = todo[len(self.children)]
-            direction = rng.normal(size=sample.shape[1])
-            direction /= np.linalg.norm(direction)
-            along = np.sort(sample[rows] @ direction)
-            spread = along[-1] - along[0] if len(rows) else 0
+            left, direction, cut = 1.0, np.zeros(sample.shape[1]), 0.0
+            if len(rows) > leaf_rows:
+                left, direction, cut = self.best_split(sample[rows], reach, rng)
             self.directions.append(direction)
-            if len(rows) <= leaf_rows or spread < 1e-9:
-                self.low.append(0.0)
-                self.high.append(0.0)
+            self.low.append(cut - reach / 2)
+            self.high.append(cut + reach / 2)
+            if left > PAIRS_LEFT:
                 self.children.append(-1)
                 continue
-            middle, n = len(along) // 2, int(len(along) * overlap / 2)
-            low, high = along[max(0, middle - n)], along[min(len(along) - 1, middle + n)]
-            self.low.append(low)
-            self.high.append(high)
             self.children.append(len(todo))
-            side = sample[rows] @ direction <= along[middle - 1]
+            side = sample[rows] @ direction <= cut
             todo += [rows[side], rows[~side]]
 
+    @staticmethod
+    def best_split(points: np.ndarray, reach: float, rng: np.random.Generator) -> tuple[float, np.ndarray, float]:
+        """The share of pairs that the best of some random splits leaves, its direction and its place."""
+        directions = rng.normal(size=(DIRECTIONS, points.shape[1]))
+        directions /= np.linalg.norm(directions, axis=1)[:, None]
+        found = []
+        for k, along in enumerate(np.sort(directions @ points.T, axis=1)):
+            cuts = along[(CUTS * len(along)).astype(np.int64)]
+            below = np.searchsorted(along, cuts + reach / 2, side="right") / len(along)
+            above = 1 - np.searchsorted(along, cuts - reach / 2) / len(along)
+            left = below**2 + above**2
+            found.append((left.min(), k, cuts[left.argmin()]))
+        left, k, cut = min(found)
+        return float(left), directions[k], float(cut)
+
     def leaves(self, vectors: np.ndarray) -> list[list[int]]:
         """The leaves that each vector belongs to."""
         found: list[list[int]] = [[] for _ in range(len(vectors))]
@@ -97,31 +121,43 @@ def compare(left: pd.DataFrame, right: pd.DataFrame | None, leaf: int, threshold
     units = np.zeros((len(rows), width.max()))
     for k, unit in enumerate(rows["unit"]):
         units[k, : width[k]] = unit
-    most = rows["leaves"].map(len).max()
-    leaves = np.full((len(rows), most), -1, dtype=np.int64)
-    for k, own in enumerate(rows["leaves"]):
-        leaves[k, : len(own)] = own
     n = len(left)
-    near = units[:n] @ (units if right is None else units[n:]).T >= threshold
-    i, j = np.nonzero(np.triu(near, 1) if right is None else near)
-    j = j if right is None else j + n
-    same = width[i] == width[j]
-    i, j = i[same], j[same]
-    owned = np.ones(len(i), dtype=bool)
-    for k in range(most):
-        earlier = np.where((leaves[i, k] >= 0) & (leaves[i, k] < leaf), leaves[i, k], -2)
-        for m in range(most):
-            owned &= leaves[j, m] != earlier
+    a, b = np.arange(n), np.arange(0 if right is None else n, len(rows))
+    near = (units[a] @ units[b].T >= threshold) & (width[a][:, None] == width[b])
+    if right is None:
+        near = np.triu(near, 1)
+    a, b, near = a[near.any(axis=1)], b[near.any(axis=0)], near[near.any(axis=1)][:, near.any(axis=0)]
+    near &= ~share_earlier(rows["leaves"].to_numpy(), a, b, leaf)
     copies, links = rows["copies"].to_numpy(), np.zeros(len(rows), dtype=np.int64)
-    np.add.at(links, i[owned], copies[j[owned]])
-    np.add.at(links, j[owned], copies[i[owned]])
-    root = local_roots(len(rows), iter([(i, j)]))
-    linked = np.zeros(len(rows), dtype=bool)
-    linked[i] = linked[j] = True
+    links[a] += near @ copies[b]
+    links[b] += near.T @ copies[a]
+    i, j = np.nonzero(near)
+    root = local_roots(len(rows), iter([(a[i], b[j])]))
+    linked = links > 0
     ids = rows["first"].to_numpy()
     return pd.DataFrame({"a": ids[linked], "b": ids[root[linked]], "links": links[linked]})
 
 
+def share_earlier(leaves: np.ndarray, a: np.ndarray, b: np.ndarray, leaf: int) -> np.ndarray:
+    """Whether each of the rows ``a`` shares a leaf before ``leaf`` with each of ``b``."""
+    shared = np.zeros((len(a), len(b)), dtype=bool)
+    rows = np.union1d(a, b)
+    if not len(rows):
+        return shared
+    own = np.repeat(rows, [len(leaves[k]) for k in rows])
+    value = np.concatenate([leaves[k] for k in rows])
+    own, value = own[value < leaf], value[value < leaf]
+    _, column, many = np.unique(value, return_inverse=True, return_counts=True)
+    common = np.cumsum(many > 1) - 1
+    own, column = own[many[column] > 1], common[column[many[column] > 1]]
+    for at in range(0, int((many > 1).sum()), LEAF_COLUMNS):
+        part = (column >= at) & (column < at + LEAF_COLUMNS)
+        member = np.zeros((len(leaves), min(LEAF_COLUMNS, int(column.max()) + 1 - at)), dtype=np.float32)
+        member[own[part], column[part] - at] = 1
+        shared |= member[a] @ member[b].T > 0
+    return shared
+
+
 def near_duplicate_vectors(
     vectors: DataFrame,
     id_col: str = "vec_id",
@@ -129,14 +165,16 @@ def near_duplicate_vectors(
     threshold: float = 0.9,
     trees: int = 10,
     leaf_rows: int = 500,
-    overlap: float = 0.12,
+    overlap: float = 0.6,
     sample_rows: int = 20_000,
     seed: int = 11,
 ) -> DataFrame:
     """``(id, n_links, component)`` of every vector, linked where the cosine is at least ``threshold``.
 
     The trees are fitted on at most ``sample_rows`` distinct vectors, in the
-    order of a hash; every vector is then put into their leaves.  Equal
+    order of a hash; every vector is then put into their leaves.  Where a tree
+    splits, its sides overlap by ``overlap`` times the distance that two vectors
+    at the threshold typically have along a random direction.  Equal
     vectors are compared once and counted as often as they occur.  Null and
     zero vectors, and those with null or non-finite components, link with
     nothing; vectors of different lengths don't link.  ``component`` is the
@@ -156,7 +194,8 @@ def near_duplicate_vectors(
     for k, v in enumerate(sample):
         points[k, : len(v)] = v
     leaf_sample = max(8, leaf_rows * len(sample) // max(total, 1))
-    forest = [Tree(points, leaf_sample, overlap, seed + k) for k in range(trees)]
+    reach = overlap * np.sqrt(max(0.0, 2 - 2 * threshold) / width)
+    forest = [Tree(points, leaf_sample, reach, seed + k) for k in range(trees)]
     base = np.cumsum([0] + [len(t.children) for t in forest])
     shared = vectors.sparkSession.sparkContext.broadcast(forest)
 
@@ -169,8 +208,11 @@ def near_duplicate_vectors(
 
     placed = saved(entries.withColumn("leaves", F.pandas_udf(place, "array<long>")("unit")), "leaves")
     members = placed.select("*", F.explode("leaves").alias("leaf"))
+    # The leaves are as many as the sample gives, whatever the input; so their sizes fit every task.
     sizes = members.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    member = members.join(sizes, "leaf").withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
+    member = members.join(F.broadcast(sizes), "leaf").withColumn(
+        "block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
+    )
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     pairs = member.select("leaf", "block", "first", "copies", "unit", "leaves", other).select(
         "*", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")
