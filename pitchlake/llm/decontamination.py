@@ -1,8 +1,9 @@
 """Finds benchmark passages in documents, small edits included.
 
 A passage that was edited in at most a fifth of its words still has runs of
-untouched words.  Where a document has such a run, a window of the benchmark
-item's size is laid over it.  The CGK random walk turns item and window into
+untouched words.  Where a document has such a run, windows of the benchmark
+item's size are laid over it, shifted by as many words as edits may have added
+or removed before the run.  The CGK random walk turns item and window into
 strings in which few edits are few differing positions; sampled positions
 serve as hash keys, repeated until a true match is missed with a stated
 probability at most, and the edit distance decides on windows that share a key.
@@ -60,6 +61,24 @@ def walk(words: np.ndarray, walk_seed: int, steps: int) -> np.ndarray:
     return out
 
 
+def share_key(item: np.ndarray, windows: np.ndarray, seed: int) -> np.ndarray:
+    """Which windows agree with ``item`` in all positions of one of a walk's keys."""
+    steps = 2 * len(item)
+    same = walk(np.vstack((item, windows)), seed, steps)
+    same = same[1:] == same[0]
+    picks = mixed(np.arange(KEYS_A_WALK * KEY_POSITIONS), 31 * seed + 7) % np.uint64(steps)
+    return same[:, picks.astype(np.int64)].reshape(-1, KEYS_A_WALK, KEY_POSITIONS).all(axis=2).any(axis=1)
+
+
+def start_distances(item: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """For each start in ``room``, the edit distance of ``item`` to the closest window from there."""
+    line, steps = np.zeros(len(room) + 1, dtype=np.int64), np.arange(len(room) + 1)
+    for i, word in enumerate(item[::-1], 1):
+        best = np.concatenate(([i], np.minimum(line[1:] + 1, line[:-1] + (room[::-1] != word))))
+        line = np.minimum.accumulate(best - steps) + steps
+    return line[::-1]
+
+
 def best_end(item: np.ndarray, window: np.ndarray) -> tuple[int, int]:
     """The start of ``window`` closest to ``item``: its edit distance and its length."""
     line = np.arange(len(window) + 1)
@@ -132,31 +151,44 @@ class Items:
         return code // len(numbers), code % len(numbers)
 
     @functools.cached_property
-    def needed(self) -> np.ndarray:
-        """How many runs of words a text must share with each item to be able to match it."""
+    def edits(self) -> np.ndarray:
+        """How many edits a match of each item can have."""
         length = np.array([len(w) for w in self.words])
-        edits = np.floor(length / self.similarity * (1 - self.similarity) + 1e-9).astype(np.int64)
-        return np.maximum(length - ANCHOR_WORDS + 1 - ANCHOR_WORDS * edits, 1)
+        return np.floor(length / self.similarity * (1 - self.similarity) + 1e-9).astype(np.int64)
 
-    def alike(self, numbers: np.ndarray, item: np.ndarray, start: np.ndarray) -> np.ndarray:
-        """Which windows share a key of sampled walk positions with their item."""
+    @functools.cached_property
+    def needed(self) -> np.ndarray:
+        """How many runs of words a text must share with each item to be able to match it."""
         length = np.array([len(w) for w in self.words])
-        found = np.zeros(len(item), dtype=bool)
-        padded = np.append(numbers, np.full(int(length.max()), -1))
-        for one in np.unique(item):
-            rows = np.flatnonzero(item == one)
-            size = int(length[one])
-            for at in range(0, len(rows), WINDOW_BATCH):
-                part = rows[at : at + WINDOW_BATCH]
-                texts = np.vstack((self.words[one], padded[start[part][:, None] + np.arange(size)]))
-                for seed in range(WALKS):
-                    same = walk(texts, seed, 2 * size)
-                    same = same[1:] == same[0]
-                    picks = mixed(np.arange(KEYS_A_WALK * KEY_POSITIONS), 31 * seed + 7) % np.uint64(2 * size)
-                    keys = same[:, picks.astype(np.int64)].reshape(len(part), KEYS_A_WALK, KEY_POSITIONS)
-                    found[part] |= keys.all(axis=2).any(axis=1)
+        return np.maximum(length - ANCHOR_WORDS + 1 - ANCHOR_WORDS * self.edits, 1)
+
+    def alike(self, numbers: np.ndarray, one: int, starts: np.ndarray, part: np.ndarray) -> np.ndarray:
+        """Which parts of a document have a window that shares a key of sampled walk positions with an item."""
+        item = self.words[one]
+        padded = np.append(numbers, np.full(len(item), -1))
+        found = np.zeros(part[-1] + 1, dtype=bool)
+        for seed in range(WALKS):
+            left = np.flatnonzero(~found[part])
+            for at in range(0, len(left), WINDOW_BATCH):
+                rows = left[at : at + WINDOW_BATCH]
+                windows = padded[starts[rows][:, None] + np.arange(len(item))]
+                found[part[rows[share_key(item, windows, seed)]]] = True
         return found
 
+    def best_place(self, numbers: np.ndarray, one: int, first: int, last: int) -> tuple[float, int, int]:
+        """(similarity, -start, end) of the window most like an item that starts from ``first`` to ``last``."""
+        item, edits = self.words[one], int(self.edits[one])
+        most = len(item) + edits
+        distances = start_distances(item, numbers[first : last + most])[: last - first + 1]
+        best = (0.0, 0, 0)
+        for k in np.argsort(distances, kind="stable").tolist():
+            if distances[k] > edits or 1 - distances[k] / most < best[0] or best[0] == 1:
+                break
+            at = first + k
+            distance, size = best_end(item, numbers[at : at + most])
+            best = max(best, (1 - distance / max(len(item), size), -at, at + size))
+        return best
+
     def matches(self, text: str | None) -> Iterator[tuple[int, int, int, float]]:
         """(item id, start, end, similarity) of each item found in a text, in words; its best place only."""
         words = WORD.findall((text or "").lower())
@@ -164,19 +196,15 @@ class Items:
         item, start = self.windows(numbers)
         if not len(item):
             return
-        near = self.alike(numbers, item, start)
-        best: dict[int, tuple[float, int, int]] = {}
-        for one, at in zip(item[near].tolist(), start[near].tolist(), strict=True):
-            words_of = self.words[one]
-            if one in best and best[one][0] == 1:
-                continue
-            room = numbers[at : at + len(words_of) + int(len(words_of) * (1 - self.similarity)) + 1]
-            distance, size = best_end(words_of, room)
-            score = 1 - distance / max(len(words_of), size)
-            if score >= self.similarity and score > best.get(one, (0,))[0]:
-                best[one] = (score, at, at + size)
-        for one, (score, at, end) in sorted(best.items()):
-            yield int(self.ids[one]), at, end, score
+        for one in np.unique(item).tolist():
+            shifts = np.arange(-self.edits[one], self.edits[one] + 1)
+            starts = np.unique(np.clip(start[item == one][:, None] + shifts, 0, len(numbers) - 1))
+            part = np.cumsum(np.diff(starts, prepend=starts[0]) > 1)
+            near = np.flatnonzero(self.alike(numbers, one, starts, part))
+            ranges = [(int(starts[part == k][0]), int(starts[part == k][-1])) for k in near]
+            score, at, end = max((self.best_place(numbers, one, *r) for r in ranges), default=(0.0, 0, 0))
+            if score >= self.similarity:
+                yield int(self.ids[one]), -at, end, score
 
 
 def contaminated(
