@@ -5,13 +5,14 @@ untouched words.  Where a document has such a run, windows of the benchmark
 item's size are laid over it, shifted by as many words as edits may have added
 or removed before the run.  The CGK random walk turns item and window into
 strings in which few edits are few differing positions; sampled positions
-serve as hash keys, repeated until a true match is missed with a stated
-probability at most, and the edit distance decides on windows that share a key.
+serve as hash keys, from as many walks as an item of that length needs for the
+wanted recall, and the edit distance decides on windows that share a key.
 """
 
 from __future__ import annotations
 
 import functools
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -26,9 +27,10 @@ from pitchlake.llm.common import saved
 WORD = re.compile(r"\w+")
 #: Untouched words in a row that every accepted match has, and by which windows are placed.
 ANCHOR_WORDS = 3
-WALKS = 6
-KEYS_A_WALK = 8
+KEYS_A_WALK = 64
 KEY_POSITIONS = 3
+#: Made-up matches at the edit limit on which the walks that a length needs are counted.
+TRIALS = 1000
 #: Items compared with the documents in one pass.
 ITEM_BLOCK = 4096
 #: Windows embedded at once.
@@ -70,6 +72,35 @@ def share_key(item: np.ndarray, windows: np.ndarray, seed: int) -> np.ndarray:
     return same[:, picks.astype(np.int64)].reshape(-1, KEYS_A_WALK, KEY_POSITIONS).all(axis=2).any(axis=1)
 
 
+def edited_windows(size: int, similarity: float, rows: int, seed: int) -> np.ndarray:
+    """Windows on random edits of the item 1, 2, ... ``size``, as many edits as ``similarity`` allows; 0 is a foreign word."""
+    rng = np.random.default_rng(seed)
+    edits = int(size * (1 - similarity) + 1e-9)
+    out = np.zeros((rows, size), dtype=np.int64)
+    for row in out:
+        kind = np.zeros(size, dtype=np.int64)
+        # Mostly replaced words, some removed ones and some with a foreign word before them.
+        kind[rng.choice(size, edits, replace=False)] = rng.choice([1, 1, 1, 2, 3], edits)
+        words = np.where(kind == 1, 0, np.arange(1, size + 1))
+        words = np.insert(words[kind != 2], np.flatnonzero(kind[kind != 2] == 3), 0)[:size]
+        row[: len(words)] = words
+    return out
+
+
+@functools.cache
+def walks_needed(size: int, similarity: float, recall: float) -> int:
+    """How many walks find a share ``recall`` of an item's matches at the edit limit.
+
+    Counted on made-up matches, of which only half as many may be missed, so
+    that chance in them does no harm.
+    """
+    item, left, walks = np.arange(1, size + 1), edited_windows(size, similarity, TRIALS, size), 0
+    while len(left) > TRIALS * (1 - recall) / 2:
+        left = left[~share_key(item, left, walks)]
+        walks += 1
+    return walks
+
+
 def start_distances(item: np.ndarray, room: np.ndarray) -> np.ndarray:
     """For each start in ``room``, the edit distance of ``item`` to the closest window from there."""
     line, steps = np.zeros(len(room) + 1, dtype=np.int64), np.arange(len(room) + 1)
@@ -102,9 +133,10 @@ class Items:
     anchor_item: np.ndarray
     anchor_at: np.ndarray
     similarity: float
+    walks: np.ndarray
 
     @classmethod
-    def build(cls, rows: list[tuple[int, str]], min_words: int, similarity: float) -> Items:
+    def build(cls, rows: list[tuple[int, str]], min_words: int, similarity: float, recall: float = 0.99) -> Items:
         number: dict[str, int] = {}
         ids, words, anchors = [], [], []
         for item, text in rows:
@@ -117,7 +149,10 @@ class Items:
         anchors.sort()
         code, owner, at = zip(*anchors, strict=True) if anchors else ((), (), ())
         as_array = [np.array(x, dtype=t) for x, t in ((code, np.uint64), (owner, np.int64), (at, np.int64))]
-        return cls(np.array(ids, dtype=np.int64), number, words, *as_array, similarity)
+        # Lengths are rounded up to a few, as longer items need more walks.
+        steps = [math.ceil(1.2 ** math.ceil(math.log(len(w), 1.2) - 1e-9)) for w in words]
+        walks = np.array([walks_needed(n, similarity, recall) for n in steps], dtype=np.int64)
+        return cls(np.array(ids, dtype=np.int64), number, words, *as_array, similarity, walks)
 
     @staticmethod
     def codes(numbers: np.ndarray) -> np.ndarray:
@@ -167,8 +202,10 @@ class Items:
         item = self.words[one]
         padded = np.append(numbers, np.full(len(item), -1))
         found = np.zeros(part[-1] + 1, dtype=bool)
-        for seed in range(WALKS):
+        for seed in range(self.walks[one]):
             left = np.flatnonzero(~found[part])
+            if not len(left):
+                break
             for at in range(0, len(left), WINDOW_BATCH):
                 rows = left[at : at + WINDOW_BATCH]
                 windows = padded[starts[rows][:, None] + np.arange(len(item))]
@@ -208,11 +245,12 @@ class Items:
 
 
 def contaminated(
-    docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, min_words: int = 8
+    docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, min_words: int = 8, recall: float = 0.99
 ) -> DataFrame:
     """``(doc_id, item_id, start_word, end_word, similarity)`` of benchmark items in documents.
 
-    Similarity is one less the edit distance over the longer word count.  An
+    Similarity is one less the edit distance over the longer word count.  Of
+    the matches that are just similar enough, a share ``recall`` is found.  An
     item that occurs more than once in a document is reported at its best
     place.  Null texts and items of fewer than ``min_words`` words, which any
     text may hold, match nothing.  The items, a fixed query set, are taken in
@@ -224,7 +262,8 @@ def contaminated(
     found = None
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        known = docs.sparkSession.sparkContext.broadcast(Items.build([tuple(r) for r in rows], min_words, similarity))
+        built = Items.build([tuple(r) for r in rows], min_words, similarity, recall)
+        known = docs.sparkSession.sparkContext.broadcast(built)
 
         def search(frames: Iterator[pd.DataFrame], known=known) -> Iterator[pd.DataFrame]:
             names = ["doc_id", "item_id", "start_word", "end_word", "similarity"]
