@@ -43,6 +43,7 @@ ASIDE_NAMES = frozenset(
     "social sponsor sponsored subscribe toolbar widget contentinfo complementary".split()
 )
 ARTICLE = frozenset("article main".split())
+HEADINGS = frozenset("header hgroup h1 h2 h3 h4 h5 h6".split())
 
 
 @dataclass
@@ -52,6 +53,8 @@ class Block:
     path: str
     article: bool
     aside: bool
+    #: In an article, under an element that has a word of ``ASIDE_NAMES`` in one of its names.
+    doubtful: bool = False
     parts: list[str] = field(default_factory=list)
 
     @property
@@ -59,20 +62,29 @@ class Block:
         return " ".join(html.unescape("".join(self.parts)).split())
 
 
-def named_aside(tag: str, rest: str, article: bool) -> bool:
-    """Whether an element is a menu, notice, advert or the like by its kind or names."""
+def named_aside(tag: str, rest: str, article: bool, nested: bool) -> tuple[bool, bool]:
+    """Whether an element is a menu, notice, advert or the like by its kind or names, and whether it only may be one.
+
+    Outside an article any word of a name tells.  Inside, where headlines and
+    sections have names like ``entry-header`` or ``related-work``, only a whole
+    name does.  An article ``nested`` in another one is a comment if it is called so.
+    """
     if tag in ASIDE or (tag == "header" and not article):
-        return True
-    for _, *value in ATTRIBUTE.findall(rest):
-        if ASIDE_NAMES & set(re.split(r"[^a-z]+", "".join(value).lower())):
-            return tag not in ("html", "body") and tag not in ARTICLE
-    return False
+        return True, False
+    names = {name for _, *value in ATTRIBUTE.findall(rest) for name in "".join(value).lower().split()}
+    words = {word for name in names for word in re.split(r"[^a-z]+", name)}
+    if tag in ARTICLE:
+        return "comment" in (words if nested else names), False
+    if tag in ("html", "body") or not ASIDE_NAMES & words:
+        return False, False
+    sure = not article or (tag not in HEADINGS and bool((ASIDE_NAMES - {"header"}) & names))
+    return sure, not sure
 
 
 def blocks(page: str | None) -> list[Block]:
     """The blocks of a page that hold text, in page order; unclosed and cut elements are allowed."""
     page = page or ""
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+    stack: list[tuple[str, str, bool, bool, bool]] = [("", "", False, False, False)]
     found = [Block("", False, False)]
     at = 0
     while at < len(page):
@@ -98,10 +110,12 @@ def blocks(page: str | None) -> list[Block]:
         elif tag not in VOID and tag not in INLINE:
             if tag in ("p", "li", "tr", "td", "dt", "dd", "option") and stack[-1][0] == tag:
                 stack.pop()
-            _, path, article, aside = stack[-1]
+            _, path, article, aside, doubtful = stack[-1]
             article_now = article or tag in ARTICLE
             names = ".".join(sorted("".join(a[1:]) for a in ATTRIBUTE.findall(match["rest"])))
-            stack.append((tag, f"{path}/{tag}.{names}", article_now, aside or named_aside(tag, match["rest"], article)))
+            nested = any(s[0] == "article" for s in stack)
+            sure, maybe = named_aside(tag, match["rest"], article, nested)
+            stack.append((tag, f"{path}/{tag}.{names}", article_now, aside or sure, doubtful or maybe))
         if tag not in INLINE:
             found.append(Block(*stack[-1][1:]))
     return [b for b in found if b.text]
@@ -125,14 +139,15 @@ def host_templates(pages: DataFrame, share: float = 0.5, min_pages: int = 5) ->
     total of a hash of each page it is on, so that a host's pages never have
     to meet in one task.  Tokens with equal numbers form a class; classes on at
     least ``share`` of the host's pages, and on ``min_pages``, are valid.
-    Texts inside an article are never template tokens.
+    Texts inside an article are template tokens only where names of their
+    elements leave it in doubt whether they belong to it.
     """
 
     def tokens(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = []
             for page, url, text in zip(frame["page_id"], frame["url"], frame["html"], strict=True):
-                own = {token(b.path, b.text) for b in blocks(text) if not b.article and not b.aside}
+                own = {token(b.path, b.text) for b in blocks(text) if not b.aside and (b.doubtful or not b.article)}
                 mark = xxhash.xxh32_intdigest(str(page).encode())
                 rows += [(host_of(url), t, mark) for t in own | {0}]
             yield pd.DataFrame(rows, columns=["host", "token", "mark"])
@@ -161,7 +176,7 @@ def main_text(page: str | None, template: frozenset[int] = frozenset()) -> str:
     """The article's blocks, one a line; a page without an article element gives all slots but the asides."""
     found = [b for b in blocks(page) if not b.aside]
     if any(b.article for b in found):
-        found = [b for b in found if b.article]
+        found = [b for b in found if b.article and not (b.doubtful and token(b.path, b.text) in template)]
     elif template:
         found = [b for b in found if token(b.path, b.text) not in template]
     return "\n".join(b.text for b in found)
