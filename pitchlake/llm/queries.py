@@ -7,7 +7,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlake.llm import decontamination, embeddings, language, packing, pages, pii, scoring, simhash, toxicity, warc
+from pitchlake.llm import (
+    decontamination,
+    embeddings,
+    language,
+    packing,
+    pages,
+    pii,
+    scoring,
+    simhash,
+    subwords,
+    toxicity,
+    warc,
+)
 from pitchlake.llm.common import fold, table
 from pitchlake.session import fresh_dir
 
@@ -116,3 +128,15 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
         "score",
         scoring.perplexity(F.col("score"), F.col("n_tokens")).alias("perplexity"),
     )
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's subword ids, begin and end ids included, and of the text they decode to."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    found = subwords.encoded_texts(table(spark, folder, "documents"), model)
+    return found.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(subwords.id_bytes(F.col("ids")), 256).alias("ids_sha256"),
+        F.sha2(subwords.decoded_text(F.col("ids"), model), 256).alias("decoded_sha256"),
+    )
