@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 # ISO 8601 kickoff text: date, 'T', time, optional fraction, then an offset.
-KICKOFF_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
+KICKOFF_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
 
 
 def parse_kickoff(text: Column) -> Column:
@@ -38,6 +38,7 @@ def is_json_integer(kind: Column) -> Column:
 
 
 NUMBER_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+FRACTION_TEXT = r"^[^eE]*\.\d*[1-9]\d*$"
 
 
 def integer_from_text(text: Column, where: Column) -> Column:
@@ -50,7 +51,10 @@ def integer_from_text(text: Column, where: Column) -> Column:
     """
     t = F.trim(text)
     number = F.when(t.rlike(NUMBER_TEXT), t.try_cast("decimal(38,10)"))
-    return F.when(number == F.floor(number), number.try_cast("bigint")).when(
+    # The decimal keeps ten places; a smaller fraction shows in the text, or in a double if there is an exponent.
+    double = t.try_cast("double")
+    tiny = t.rlike(FRACTION_TEXT) | (t.rlike("[eE]") & (double % 1 != 0))
+    return F.when((number == F.floor(number)) & ~tiny, number.try_cast("bigint")).when(
         number.isNotNull(),
         F.raise_error(F.concat(F.lit("fractional value for an integer field in "), where)).cast("bigint"),
     )
@@ -82,10 +86,10 @@ def result_sign(gf: Column, ga: Column) -> Column:
 
 
 def label_1x2(goals_home: Column, goals_away: Column) -> Column:
-    """'1' home win, 'X' draw, '2' away win, by a margin of at most 99 goals."""
+    """'1' home win by up to 100 goals, 'X' draw, '2' away win by up to 99; null beyond."""
     d = goals_home - goals_away
     return (
-        F.when(d.between(1, 99), F.lit("1"))
+        F.when(d.between(1, 100), F.lit("1"))
         .when(d == 0, F.lit("X"))
         .when(d.between(-99, -1), F.lit("2"))
     )

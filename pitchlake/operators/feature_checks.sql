@@ -38,7 +38,7 @@ form AS (
   FROM fw
 ),
 lab AS (
-  SELECT *, CASE WHEN goals_home - goals_away BETWEEN 1 AND 99 THEN '1' WHEN goals_home = goals_away THEN 'X'
+  SELECT *, CASE WHEN goals_home - goals_away BETWEEN 1 AND 100 THEN '1' WHEN goals_home = goals_away THEN 'X'
        WHEN goals_home - goals_away BETWEEN -99 AND -1 THEN '2' END AS label_1x2,
   CAST(CASE WHEN goals_home + goals_away >= 3 THEN 1 ELSE 0 END AS BIGINT) AS label_ou25
   FROM fin WHERE goals_home IS NOT NULL AND goals_away IS NOT NULL

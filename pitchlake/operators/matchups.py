@@ -60,19 +60,29 @@ def head_to_head(fixtures: DataFrame, n_meetings: int = 5) -> DataFrame:
     )
 
 
+def upcoming_fixtures(current: DataFrame) -> DataFrame:
+    """Fixtures of the current snapshot that are not yet played and have a kickoff."""
+    return current.where((F.col("status_short") == "NS") & F.col("fixture_ts_utc").isNotNull())
+
+
 def upcoming_match_features(silver: DataFrame, n_matches: int = 5) -> DataFrame:
-    """Both teams' form over their last finished matches before each unplayed fixture.
+    """Both teams' form over their last finished matches before each unplayed fixture."""
+    current = at_latest(silver)
+    return form_before(upcoming_fixtures(current), current.where(F.col("status_short") == "FT"), n_matches)
 
-    Finished matches and upcoming fixtures of a scope are merged into one
-    per-team timeline ordered by kickoff; for an upcoming row, the previous
-    ``n_matches`` finished rows of that team are the ones it needs.  A window
-    over finished rows only (ranked per team) lets each target pick them up
-    with a range frame, without pairing every target with every match.
+
+def form_before(targets: DataFrame, finished: DataFrame, n_matches: int = 5, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Both teams' form over their last ``finished`` matches that kicked off before each of ``targets``.
+
+    Finished matches and targets of a scope are merged into one per-team
+    timeline ordered by kickoff; for a target, the previous ``n_matches``
+    finished rows of that team are the ones it needs.  A window over finished
+    rows only (ranked per team) lets each target pick them up with a range
+    frame, without pairing every target with every match.  A target without a
+    kickoff has no earlier matches.  ``keep`` names further columns of
+    ``targets`` to carry on.
     """
-    current = at_latest(silver)
-    targets = current.where((F.col("status_short") == "NS") & F.col("fixture_ts_utc").isNotNull())
-    # Finished fixtures of the same current snapshot (status exactly 'FT').
-    played = current.where(F.col("status_short") == "FT").where(
+    played = finished.where(
         F.col("goals_home").isNotNull() & F.col("goals_away").isNotNull() & F.col("fixture_ts_utc").isNotNull()
     )
 
@@ -140,13 +150,14 @@ def upcoming_match_features(silver: DataFrame, n_matches: int = 5) -> DataFrame:
         *[F.max(F.when(F.col("is_home"), F.col(s))).alias(f"home_{s}") for s in stats],
         *[F.max(F.when(~F.col("is_home"), F.col(s))).alias(f"away_{s}") for s in stats],
     )
-    base = targets.select(*SCOPE, "fixture_id", "fixture_ts_utc", "home_team_id", "away_team_id")
+    base = targets.select(*SCOPE, "fixture_id", "fixture_ts_utc", "home_team_id", "away_team_id", *keep)
     joined = base.join(folded, [base[c].eqNullSafe(folded[c]) for c in SCOPE + ["fixture_id"]], "left")
     out = joined.select(
         *[base[c] for c in SCOPE + ["fixture_id"]],
         "fixture_ts_utc", "home_team_id", "away_team_id",
         *[F.col(f"home_{s}") for s in stats],
         *[F.col(f"away_{s}") for s in stats],
+        *keep,
     )
     # A side with an unknown team has no history: n is 0 and the rates null.
     return out.select(
@@ -155,4 +166,5 @@ def upcoming_match_features(silver: DataFrame, n_matches: int = 5) -> DataFrame:
         *[F.col(f"home_{s}") for s in stats[1:]],
         F.coalesce("away_l5_n", F.lit(0)).cast("bigint").alias("away_l5_n"),
         *[F.col(f"away_{s}") for s in stats[1:]],
+        *keep,
     )

@@ -13,7 +13,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchlake import session
-from pitchlake.operators import estimates, form, matchups, quality, sampling, snapshots, teams
+from pitchlake.operators import estimates, form, matchups, quality, ratings, sampling, snapshots, teams
 from pitchlake.operators.labels import match_labels as _match_labels
 from pitchlake.plans import features as feat
 from pitchlake.plans import landing, requests, silver as sil
@@ -216,6 +216,16 @@ def outcome_model_1x2(spark, root):
     return models.outcome_model_1x2(sampling.time_split(_features(spark, root)))
 
 
+def predict_upcoming(spark, root):
+    from pitchlake.plans import predictions
+
+    return predictions.predict_upcoming(_silver(spark, root))
+
+
+def team_ratings(spark, root):
+    return ratings.team_ratings(_finished(spark, root))
+
+
 def over25_model(spark, root):
     from pitchlake.operators import models
 

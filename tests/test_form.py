@@ -140,7 +140,7 @@ def test_feature_rows_for_odd_fixtures(spark):
 def test_label_margins(spark):
     rows = [fixture(i, 1, 2, gh, ga, day(i)) for i, (gh, ga) in enumerate([(100, 0), (101, 0), (0, 99), (0, 100), (2, 1), (0, 3)])]
     got = {r.fixture_id: (r.label_1x2, r.label_ou25) for r in match_labels(teams.finished_fixtures(silver_df(spark, rows))).collect()}
-    assert got == {0: (None, 1), 1: (None, 1), 2: ("2", 1), 3: (None, 1), 4: ("1", 1), 5: ("2", 1)}
+    assert got == {0: ("1", 1), 1: (None, 1), 2: ("2", 1), 3: (None, 1), 4: ("1", 1), 5: ("2", 1)}
 
 
 def test_scopes_do_not_affect_each_other(spark):
