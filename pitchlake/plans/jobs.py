@@ -14,10 +14,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pitchlake import session
 from pitchlake.operators.quality import feature_checks
-from pitchlake.operators.snapshots import current_fixtures, select_partitions
+from pitchlake.operators.snapshots import current_fixtures, fixture_history, select_partitions
 from pitchlake.plans import features as feat
 from pitchlake.plans import landing
 from pitchlake.plans import silver as sil
@@ -40,7 +41,8 @@ def first_rows(df: DataFrame, n: int = 50) -> DataFrame:
 
 LAYERS = frozenset(
     "bronze landing_log silver silver_samples quarantine skipped requested_silver unserved_requests "
-    "current_fixtures features features_samples features_quarantine checks qa_silver qa_features qa_required_columns".split()
+    "current_fixtures fixture_history features features_samples features_quarantine features_empty checks "
+    "qa_silver qa_features qa_required_columns qa_run unmigrated".split()
 )
 
 
@@ -101,23 +103,53 @@ def run_build_silver(spark: SparkSession, objects: DataFrame, lk: Lake, sample_r
     docs = session.materialize(B.decode_documents(sil.objects_at(objects, newest)))
     rows = sil.silver_rows(B.document_items(docs))
     lake.write_silver(rows, lk.silver)
-    written = select_partitions(lake.read_store(spark, lk.silver, rows.schema), newest)
-    lake.write_csv_sample(first_rows(written.select(*SILVER_TABLE_COLUMNS), sample_rows), lk.silver_samples)
     _write_silver_reports(docs, newest, lk)
+    written = select_partitions(stored_silver(spark, lk, rows.schema), newest)
+    lake.write_csv_sample(first_rows(written.select(*SILVER_TABLE_COLUMNS), sample_rows), lk.silver_samples)
     return written
 
 
+def replace_report(report: DataFrame, checked: DataFrame, path: str, keys: list[str] = SCOPE) -> None:
+    """Store ``report`` in place of what was reported before on the scopes, or other ``keys``, of ``checked``."""
+    spark = report.sparkSession
+    if _exists(spark, path):
+        before = spark.read.schema(report.schema).parquet(path).join(checked, keys, "left_anti")
+        report = session.materialize(report.unionByName(before))
+    report.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*PARTITION).parquet(path)
+
+
 def _write_silver_reports(docs: DataFrame, partitions: DataFrame, lk: Lake) -> None:
-    """What of ``partitions`` is missing from silver, in place of what was reported on their scopes before."""
-    spark, scopes = docs.sparkSession, partitions.select(*SCOPE).distinct()
-    for report, path in (
-        (B.undecodable(docs), lk.quarantine),
-        (sil.empty_partitions(docs, partitions), lk.skipped),
-    ):
-        if _exists(spark, path):
-            before = spark.read.schema(report.schema).parquet(path).join(scopes, SCOPE, "left_anti")
-            report = session.materialize(report.unionByName(before))
-        report.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*PARTITION).parquet(path)
+    """What of ``partitions`` is missing from silver."""
+    replace_report(B.undecodable(docs), partitions, lk.quarantine)
+    replace_report(sil.empty_partitions(docs, partitions), partitions, lk.skipped, keys=PARTITION)
+
+
+def _still_filled(rows: DataFrame, emptied: str, keys: list[str]) -> DataFrame:
+    """``rows`` without those that the report ``emptied`` says a later run has replaced by nothing.
+
+    A run can only overwrite partitions that it has rows for.  Where it finds
+    none, the older files stay, and this report takes them out of the store.
+    """
+    spark = rows.sparkSession
+    if not _exists(spark, emptied):
+        return rows
+    schema = ", ".join(f"{c} {'date' if c == 'dt' else 'int'}" for c in PARTITION)
+    return rows.join(spark.read.schema(schema).parquet(emptied), keys, "left_anti")
+
+
+def stored_silver(spark: SparkSession, lk: Lake, schema: StructType | None = None) -> DataFrame:
+    """All silver partitions that still hold, on every date."""
+    return _still_filled(lake.read_store(spark, lk.silver, schema), lk.skipped, PARTITION)
+
+
+def stored_features(spark: SparkSession, lk: Lake, schema: StructType | None = None) -> DataFrame:
+    """The stored features, on every run date, of scopes that had any in their last run."""
+    return _still_filled(lake.read_store(spark, lk.features, schema), lk.features_empty, SCOPE)
+
+
+def _report_empty_features(silver_scopes: DataFrame, features: DataFrame, lk: Lake, run_time: _dt.datetime) -> None:
+    empty = lake.with_run_date(silver_scopes.select(*SCOPE).join(features, SCOPE, "left_anti"), run_time)
+    replace_report(empty.withColumn("reason", F.lit("no_finished_fixture")), silver_scopes, lk.features_empty)
 
 
 def run_build_silver_backfill(spark: SparkSession, objects: DataFrame, lk: Lake) -> DataFrame:
@@ -127,7 +159,7 @@ def run_build_silver_backfill(spark: SparkSession, objects: DataFrame, lk: Lake)
     lake.write_silver(sil.silver_rows(B.document_items(docs)), lk.silver)
     files = B.data_objects(objects.select("path", *PARTITION)).select(*PARTITION).distinct()
     _write_silver_reports(docs, files, lk)
-    return lake.read_store(spark, lk.silver)
+    return stored_silver(spark, lk)
 
 
 def run_build_features(
@@ -135,7 +167,8 @@ def run_build_features(
 ) -> DataFrame:
     """Build the feature table and write it under the UTC run date.
 
-    A same-day rerun replaces that date's partitions.  Each scope's source
+    A same-day rerun replaces that date's partitions, and scopes that have no
+    finished fixture any more leave the features.  Each scope's source
     silver date is stored with its rows (``silver_dt``) so incremental runs
     can tell which scopes changed.  Beside the features: a CSV sample per
     scope, the checks report as JSON, and the quarantine of finished
@@ -146,23 +179,24 @@ def run_build_features(
     rows = feat.build_features(silver).join(source, SCOPE, "left")
     stamped = lake.with_run_date(rows, run_time)
     lake.overwrite_partitions(stamped, lk.features)
-    written = lake.read_store(spark, lk.features).where(F.col("dt") == F.lit(run_time.astimezone(_dt.timezone.utc).date()))
+    _report_empty_features(source, stamped, lk, run_time)
+    today = F.lit(run_time.astimezone(_dt.timezone.utc).date())
+    written = stored_features(spark, lk, stamped.schema).where(F.col("dt") == today).join(source.select(*SCOPE), SCOPE, "left_semi")
     lake.write_csv_sample(first_rows(written.drop("silver_dt"), sample_rows).select(*FEATURE_COLUMNS, "dt"), lk.features_samples)
     lake.write_json_report(lake.with_run_date(feature_checks(written), run_time), lk.checks)
-    quarantined = feat.feature_quarantine(silver)
-    lake.overwrite_partitions(quarantined, lk.features_quarantine)
+    replace_report(feat.feature_quarantine(silver), source, lk.features_quarantine)
     return written
 
 
-def scan_latest_features(spark: SparkSession, features_path: str, checks_path: str) -> DataFrame:
+def scan_latest_features(spark: SparkSession, lk: Lake) -> DataFrame:
     """The newest stored feature partition of each scope, with its checks report.
 
     A scope whose checks report is missing keeps its rows, with null check
     columns.
     """
-    rows = lake.latest_stored(lake.read_store(spark, features_path))
-    if _exists(spark, checks_path):
-        checks = lake.read_json_store(spark, checks_path, lake.CHECKS_SCHEMA).select(
+    rows = lake.latest_stored(stored_features(spark, lk))
+    if _exists(spark, lk.checks):
+        checks = lake.read_json_store(spark, lk.checks, lake.CHECKS_SCHEMA).select(
             *PARTITION,
             F.col("rows").alias("checks_rows"),
             F.col("cols").alias("checks_cols"),
@@ -199,10 +233,11 @@ def upsert_features(stored: DataFrame, silver: DataFrame) -> DataFrame:
 def run_features_upsert(spark: SparkSession, silver: DataFrame, lk: Lake, run_time: _dt.datetime) -> DataFrame:
     """Write features for the changed scopes only, under the run date."""
     session.prepare(spark)
-    stored = lake.latest_stored(lake.read_store(spark, lk.features)).drop("dt")
+    stored = lake.latest_stored(stored_features(spark, lk)).drop("dt")
     result = session.materialize(upsert_features(stored, silver))
     changed = result.join(stored.select(*SCOPE, "silver_dt").distinct(), SCOPE + ["silver_dt"], "left_anti")
     lake.overwrite_partitions(lake.with_run_date(changed, run_time), lk.features)
+    _report_empty_features(silver.select(*SCOPE).distinct(), result, lk, run_time)
     return result
 
 
@@ -225,7 +260,7 @@ def daily_refresh(responses: DataFrame, objects: DataFrame, silver: DataFrame) -
 
 
 def run_daily_refresh(spark: SparkSession, responses: DataFrame, lk: Lake, run_time: _dt.datetime) -> DataFrame:
-    """Land responses, then rebuild silver and features of the scopes that they belong to; all written.
+    """Land responses, rebuild silver of the scopes that they belong to, then features of every scope; all written.
 
     Scopes are taken from the responses, landed now or by an earlier run that
     stopped half-way, so running again with the same responses completes it.
@@ -235,8 +270,15 @@ def run_daily_refresh(spark: SparkSession, responses: DataFrame, lk: Lake, run_t
     run_land_bronze(spark, responses, lk, run_time)
     scopes = session.materialize(landing.land_documents(responses).select(*SCOPE).distinct())
     silver = run_build_silver(spark, lake.read_bronze_store(spark, lk.bronze).join(scopes, SCOPE, "left_semi"), lk)
-    run_build_features(spark, silver, lk, run_time)
-    return lake.latest_stored(lake.read_store(spark, lk.features))
+    run_build_features(spark, stored_silver(spark, lk, silver.schema), lk, run_time)
+    return lake.latest_stored(stored_features(spark, lk))
+
+
+def run_fixture_history(spark: SparkSession, silver: DataFrame, lk: Lake) -> DataFrame:
+    """Write every version of every fixture, replacing what each scope had before."""
+    session.prepare(spark)
+    lake.overwrite_partitions(fixture_history(silver), lk.fixture_history, keys=SCOPE)
+    return spark.read.parquet(lk.fixture_history)
 
 
 def run_current_fixtures(spark: SparkSession, silver: DataFrame, lk: Lake) -> DataFrame:
@@ -277,7 +319,7 @@ def run_qa_reports(spark: SparkSession, silver: DataFrame, lk: Lake, run_time: _
     session.prepare(spark)
     silver_report = quality.qa_silver_report(silver)
     lake.overwrite_partitions(silver_report, lk.qa_silver)
-    features = lake.read_store(spark, lk.features) if _exists(spark, lk.features) else None
+    features = stored_features(spark, lk) if _exists(spark, lk.features) else None
     if features is not None:
         latest = lake.latest_stored(features).drop("dt", "silver_dt")
         lake.overwrite_partitions(lake.with_run_date(quality.qa_features_report(latest), run_time), lk.qa_features)

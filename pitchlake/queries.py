@@ -385,4 +385,4 @@ def features_scan_latest(spark, root):
 
     lk = jobs.Lake(session.fresh_dir(spark, "features-scan"))
     jobs.run_build_features(spark, _silver(spark, root), lk, _dt.datetime.now(_dt.timezone.utc))
-    return jobs.scan_latest_features(spark, lk.features, lk.checks)
+    return jobs.scan_latest_features(spark, lk)

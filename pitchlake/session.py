@@ -25,6 +25,9 @@ def prepare(spark: SparkSession) -> SparkSession:
     # JSON objects with a repeated key are still JSON; the last value wins,
     # as in common JSON readers, instead of the document being rejected.
     conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # Spark has no timestamps in nanoseconds; files that hold them are read as
+    # integers, and whoever reads such a column converts it.
+    conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
     return spark
 
 

@@ -51,7 +51,7 @@ def test_feature_job_writes_samples_checks_and_same_day_rerun(spark, scratch_dir
     checks = lake.read_json_store(spark, lk.checks, lake.CHECKS_SCHEMA)
     assert checks.count() == stored.select("league", "season").distinct().count()
     assert checks.first().cols == 47
-    latest = jobs.scan_latest_features(spark, lk.features, lk.checks)
+    latest = jobs.scan_latest_features(spark, lk)
     assert latest.where(F.col("checks_rows").isNull()).count() == 0
 
 
@@ -137,9 +137,9 @@ def test_latest_features_tolerate_missing_checks(spark, scratch_dir):
     from pitchlake.plans.features import build_features
 
     silver = T.silver(spark, tables_dir("sf0.001"))
-    path = os.path.join(scratch_dir, "features")
-    lake.overwrite_partitions(lake.with_run_date(build_features(silver), RUN), path)
-    got = jobs.scan_latest_features(spark, path, os.path.join(scratch_dir, "no-checks"))
+    lk = jobs.Lake(scratch_dir)
+    lake.overwrite_partitions(lake.with_run_date(build_features(silver), RUN), lk.features)
+    got = jobs.scan_latest_features(spark, lk)
     assert got.count() == build_features(silver).count()
     assert got.where(F.col("checks_rows").isNotNull()).count() == 0
 
@@ -258,3 +258,42 @@ def test_current_fixtures_job_replaces_the_table(spark, scratch_dir):
     silver, lk = T.silver(spark, tables_dir("sf0.001")), jobs.Lake(scratch_dir)
     first = jobs.run_current_fixtures(spark, silver, lk).count()
     assert jobs.run_current_fixtures(spark, silver, lk).count() == first > 0
+
+
+def test_a_corrected_fixture_leaves_the_feature_quarantine(spark, scratch_dir):
+    from tests.test_form import day, fixture, silver_df
+
+    lk, first = jobs.Lake(scratch_dir), fixture(1, 1, 2, 1, 0, day(0))
+    for goals, reported in ((None, 1), (2, 0)):
+        silver = silver_df(spark, [first, fixture(2, 1, 2, goals, 0, day(7))])
+        assert jobs.run_build_features(spark, silver, lk, RUN).count() == 2 - reported
+        assert len(glob.glob(f"{lk.features_quarantine}/league=*")) == reported
+
+
+def test_a_scope_without_finished_fixtures_leaves_the_features(spark, scratch_dir):
+    from tests.test_form import day, fixture, silver_df
+
+    lk, other = jobs.Lake(scratch_dir), fixture(1, 1, 2, 1, 0, day(0), league=10)
+    for k, (status, scopes) in enumerate((("NS", {10}), ("FT", {9, 10}), ("PST", {10}), ("FT", {9, 10}))):
+        silver = silver_df(spark, [other, fixture(2, 1, 2, 1, 0, day(7), status=status)])
+        for run in (jobs.run_build_features, jobs.run_features_upsert):
+            run(spark, silver, lk, RUN + dt.timedelta(days=k))
+            assert {r.league for r in jobs.scan_latest_features(spark, lk).collect()} == scopes
+
+
+def test_a_snapshot_rebuilt_without_items_leaves_silver(spark, scratch_dir):
+    # Made-up documents: the second one no longer holds the fixture.
+    path = "bronze/fixtures/league=1/season=2024/dt=2024-05-01/fixtures_snapshot_20240501T000000.json"
+    schema = "path string, modification_time timestamp, size_bytes long, content binary, league int, season int, dt date"
+    lk = jobs.Lake(scratch_dir)
+    item = b'{"response": [{"fixture": {"id": 5}}]}'
+    for text, rows in ((item, 1), (b'{"response": []}', 0), (item, 1)):
+        objects = spark.createDataFrame([(path, RUN, len(text), text, 1, 2024, dt.date(2024, 5, 1))], schema)
+        assert jobs.run_build_silver(spark, objects, lk).count() == rows
+        assert jobs.stored_silver(spark, lk).count() == rows
+
+
+def test_history_job_replaces_the_table(spark, scratch_dir):
+    silver, lk = T.silver(spark, tables_dir("sf0.001")), jobs.Lake(scratch_dir)
+    first = jobs.run_fixture_history(spark, silver, lk).count()
+    assert jobs.run_fixture_history(spark, silver, lk).count() == first > 0
