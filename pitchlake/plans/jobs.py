@@ -58,7 +58,7 @@ class Lake:
         return f"{self.root.rstrip('/')}/{name}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
@@ -74,7 +74,7 @@ def run_land_bronze(spark: SparkSession, responses: DataFrame, lk: Lake, run_tim
     session.prepare(spark)
     docs = landing.land_documents(responses)
     stored = None
-    if _exists(spark, lk.bronze):
+    if path_exists(spark, lk.bronze):
         # Only the partitions that the responses belong to can hold their paths.
         stored = select_partitions(lake.read_bronze_store(spark, lk.bronze), docs)
     if stored is not None:
@@ -82,7 +82,7 @@ def run_land_bronze(spark: SparkSession, responses: DataFrame, lk: Lake, run_tim
         skipped.select("response_id", "path", F.lit("already_landed").alias("reason")).write.mode("append").parquet(lk.landing_log)
         docs = docs.join(stored.select("path"), "path", "left_anti")
     rejected = landing.not_landed(responses).withColumn("path", F.lit(None).cast("string"))
-    if _exists(spark, lk.landing_log):
+    if path_exists(spark, lk.landing_log):
         logged = spark.read.parquet(lk.landing_log).select("response_id", "reason")
         rejected = session.materialize(rejected.join(logged, ["response_id", "reason"], "left_anti"))
     rejected.select("response_id", "path", "reason").write.mode("append").parquet(lk.landing_log)
@@ -112,7 +112,7 @@ def run_build_silver(spark: SparkSession, objects: DataFrame, lk: Lake, sample_r
 def replace_report(report: DataFrame, checked: DataFrame, path: str, keys: list[str] = SCOPE) -> None:
     """Store ``report`` in place of what was reported before on the scopes, or other ``keys``, of ``checked``."""
     spark = report.sparkSession
-    if _exists(spark, path):
+    if path_exists(spark, path):
         before = spark.read.schema(report.schema).parquet(path).join(checked, keys, "left_anti")
         report = session.materialize(report.unionByName(before))
     report.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*PARTITION).parquet(path)
@@ -131,7 +131,7 @@ def _still_filled(rows: DataFrame, emptied: str, keys: list[str]) -> DataFrame:
     none, the older files stay, and this report takes them out of the store.
     """
     spark = rows.sparkSession
-    if not _exists(spark, emptied):
+    if not path_exists(spark, emptied):
         return rows
     schema = ", ".join(f"{c} {'date' if c == 'dt' else 'int'}" for c in PARTITION)
     return rows.join(spark.read.schema(schema).parquet(emptied), keys, "left_anti")
@@ -195,7 +195,7 @@ def scan_latest_features(spark: SparkSession, lk: Lake) -> DataFrame:
     columns.
     """
     rows = lake.latest_stored(stored_features(spark, lk))
-    if _exists(spark, lk.checks):
+    if path_exists(spark, lk.checks):
         checks = lake.read_json_store(spark, lk.checks, lake.CHECKS_SCHEMA).select(
             *PARTITION,
             F.col("rows").alias("checks_rows"),
@@ -319,7 +319,7 @@ def run_qa_reports(spark: SparkSession, silver: DataFrame, lk: Lake, run_time: _
     session.prepare(spark)
     silver_report = quality.qa_silver_report(silver)
     lake.overwrite_partitions(silver_report, lk.qa_silver)
-    features = stored_features(spark, lk) if _exists(spark, lk.features) else None
+    features = stored_features(spark, lk) if path_exists(spark, lk.features) else None
     if features is not None:
         latest = lake.latest_stored(features).drop("dt", "silver_dt")
         lake.overwrite_partitions(lake.with_run_date(quality.qa_features_report(latest), run_time), lk.qa_features)

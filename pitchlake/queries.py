@@ -270,6 +270,12 @@ def qa_silver_report(spark, root):
     return quality.qa_silver_report(_silver(spark, root))
 
 
+def qa_run(spark, root):
+    from pitchlake.plans import quality_run
+
+    return quality_run.quality_report(_silver(spark, root), _features(spark, root))
+
+
 def fixture_calendar(spark, root):
     return quality.fixture_calendar(_silver(spark, root))
 
