@@ -137,6 +137,48 @@ def fixture_history(silver: DataFrame) -> DataFrame:
     ).drop("_version")
 
 
+def updated_history(history: DataFrame, dates: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """:func:`fixture_history` after ``snapshots`` have joined, or replaced, those that ``history`` was made of.
+
+    ``dates`` are the (league, season, dt) of the earlier snapshots.  Nothing
+    is unfolded into a row for each date: the stretches of dates that the new
+    snapshots leave alone cut the stored versions, the new rows fill the gaps,
+    and equal neighbours grow together again.  Only scopes with a new snapshot
+    are returned.
+    """
+    partition = SCOPE + ["dt"]
+    new = snapshots.select(*partition).distinct().withColumn("_new", F.lit(1))
+    by_date = Window.partitionBy(*SCOPE).orderBy("dt")
+    timeline = (
+        dates.select(*partition).distinct().join(new.select(*SCOPE).distinct(), SCOPE, "left_semi")
+        .join(new, partition, "full")
+        .select(
+            *partition,
+            F.col("_new").isNotNull().alias("_new"),
+            F.count("_new").over(by_date).alias("_stretch"),
+            F.lead("dt").over(by_date).alias("_next"),
+        )
+    )
+    stretches = timeline.where("NOT _new").groupBy(*SCOPE, "_stretch").agg(
+        F.min("dt").alias("_from"), F.max_by("_next", "dt").alias("_to")
+    )
+    start, end = F.greatest("valid_from", "_from"), F.least("valid_to", "_to")
+    kept = history.join(stretches, SCOPE).where(end.isNull() | (start < end))
+    fresh = snapshots.join(timeline.where("_new"), partition)
+    columns = [*SCOPE, *SILVER_COLUMNS]
+    pieces = kept.select(*columns, start.alias("valid_from"), end.alias("valid_to")).unionByName(
+        fresh.select(*columns, F.col("dt").alias("valid_from"), F.col("_next").alias("valid_to"))
+    )
+    values = F.struct(*SILVER_COLUMNS)
+    versions = Window.partitionBy(*KEY).orderBy("valid_from")
+    goes_on = F.lag(values).over(versions).eqNullSafe(values) & (F.lag("valid_to").over(versions) == F.col("valid_from"))
+    numbered = pieces.withColumn("_starts", F.when(goes_on, 0).otherwise(1))
+    numbered = numbered.withColumn("_version", F.sum("_starts").over(versions))
+    return numbered.groupBy(*columns, "_version").agg(
+        F.max_by("valid_to", "valid_from").alias("valid_to"), F.min("valid_from").alias("valid_from")
+    ).select(*columns, "valid_from", "valid_to")
+
+
 def _version_window():
     return Window.partitionBy(*KEY).orderBy("dt")
 

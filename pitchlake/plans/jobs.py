@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from pitchlake import session
 from pitchlake.operators.quality import feature_checks
-from pitchlake.operators.snapshots import current_fixtures, fixture_history, select_partitions
+from pitchlake.operators.snapshots import current_fixtures, fixture_history, select_partitions, updated_history
 from pitchlake.plans import features as feat
 from pitchlake.plans import landing
 from pitchlake.plans import silver as sil
@@ -281,6 +281,19 @@ def run_fixture_history(spark: SparkSession, silver: DataFrame, lk: Lake) -> Dat
     return spark.read.parquet(lk.fixture_history)
 
 
+def run_fixture_history_update(spark: SparkSession, snapshots: DataFrame, lk: Lake) -> DataFrame:
+    """Bring the stored history up to date with new ``snapshots``; scopes without one keep their files.
+
+    The earlier snapshots' dates are those of the stored silver.
+    """
+    session.prepare(spark)
+    stored = spark.read.parquet(lk.fixture_history)
+    dates = stored_silver(spark, lk).select(*PARTITION)
+    merged = session.materialize(updated_history(stored, dates, snapshots))
+    lake.overwrite_partitions(merged, lk.fixture_history, keys=SCOPE)
+    return spark.read.parquet(lk.fixture_history)
+
+
 def run_current_fixtures(spark: SparkSession, silver: DataFrame, lk: Lake) -> DataFrame:
     """Write the newest version of every fixture, replacing what each scope had before."""
     session.prepare(spark)

@@ -34,17 +34,20 @@ def _is_object(v: Column) -> Column:
 
 
 def spread(df: DataFrame, key: str = "path") -> DataFrame:
-    """Hash-spread documents over the cluster before they are decoded.
+    """Hash-spread documents over the cluster, unless reading them keeps every core busy.
 
     JSON decoding is CPU-bound, and a store packed into a few big files would
     otherwise be decoded by a few tasks.  The number of parts follows the
-    session's shuffle setting, and is at least one for each core.
+    session's shuffle setting, and is at least one for each core.  A store of
+    more files than that is decoded where it is read, and no raw document is
+    shuffled, however large the store.
     """
     if df.isStreaming:
         return df
     spark = df.sparkSession
     parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartition(parts, key)
+    # The files are counted where they are listed; their names don't travel.
+    return df if len(df._jdf.inputFiles()) >= parts else df.repartition(parts, key)
 
 
 def decode_documents(objects: DataFrame) -> DataFrame:
