@@ -9,7 +9,8 @@ rewritten text into pieces, whose ends lead back to the text.
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable, Iterator
+import itertools
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -20,6 +21,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 SPACE = "▁".encode()
 FRAME_ROWS = 1000
+DECODED_TOGETHER = 50
 
 
 class CharacterMap:
@@ -83,7 +85,7 @@ class Codec:
         if not self.rules.units and not self.spec.remove_extra_whitespaces:
             # Only spaces change, each into the three bytes of the space sign.
             out = text.replace(b" ", SPACE)
-            source = np.arange(len(text) + 1)
+            source = np.arange(len(text) + 1, dtype=np.int32)
             source = np.repeat(source, np.append(np.where(np.frombuffer(text, np.uint8) == 0x20, len(SPACE), 1), 1))
         else:
             parts, places, at, after_space = [], [], 0, self.spec.remove_extra_whitespaces
@@ -106,9 +108,9 @@ class Codec:
             while self.spec.remove_extra_whitespaces and out.endswith(SPACE):
                 out = out[: -len(SPACE)]
                 end = places[len(out)]
-            source = np.array([*places[: len(out)], end], dtype=np.int64)
+            source = np.array([*places[: len(out)], end], dtype=np.int32)
         if self.spec.add_dummy_prefix and out:
-            return SPACE + out, np.concatenate((np.full(len(SPACE), source[0]), source))
+            return SPACE + out, np.concatenate((np.full(len(SPACE), source[0], dtype=np.int32), source))
         return out, source
 
     def encode(self, text: str, ends: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -118,8 +120,9 @@ class Codec:
         """
         out, source = self.rewritten(text.encode())
         ids = np.array(self.merges.encode(out.decode(), add_bos=ends, add_eos=ends), dtype=np.int32)
-        stops = np.cumsum(self.widths[ids])
-        return ids, source[stops - self.widths[ids]], source[stops]
+        widths = self.widths[ids]
+        stops = np.cumsum(widths)
+        return ids, source[stops - widths], source[stops]
 
 
 @functools.lru_cache(maxsize=1)
@@ -146,22 +149,27 @@ def encoded_texts(docs: DataFrame, model_file: str) -> DataFrame:
 
     # Ids pass as text: pandas has no integers with nulls.
     rows = docs.select(F.col("doc_id").cast("string").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    found = rows.mapInPandas(batches, "doc_id string, ids array<int>, starts array<long>, ends array<long>")
+    found = rows.mapInPandas(batches, "doc_id string, ids array<int>, starts array<int>, ends array<int>")
     return found.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
 
-def on_ids(value: Callable[[np.ndarray], object], kind: str, ids: Column) -> Column:
-    def values(lists: pd.Series) -> pd.Series:
-        return pd.Series([None if one is None else value(one) for one in lists], dtype=object)
-
-    return F.pandas_udf(values, kind)(ids)
-
-
 def decoded_text(ids: Column, model_file: str) -> Column:
     """The text that ``ids`` stand for; null for null."""
-    return on_ids(lambda one: codec(model_file).decoder.decode(one.tolist()), "string", ids)
+
+    def texts(lists: pd.Series) -> pd.Series:
+        decode, found = codec(model_file).decoder.decode, []
+        for part in itertools.batched(lists, DECODED_TOGETHER):
+            decoded = iter(decode([one.tolist() for one in part if one is not None], num_threads=1))
+            found += [None if one is None else next(decoded) for one in part]
+        return pd.Series(found, dtype=object)
+
+    return F.pandas_udf(texts, "string")(ids)
 
 
 def id_bytes(ids: Column) -> Column:
     """``ids`` as little-endian 32-bit integers, as training files hold them."""
-    return on_ids(lambda one: one.astype("<u4").tobytes(), "binary", ids)
+
+    def values(lists: pd.Series) -> pd.Series:
+        return pd.Series([None if one is None else one.astype("<u4").tobytes() for one in lists], dtype=object)
+
+    return F.pandas_udf(values, "binary")(ids)
