@@ -29,7 +29,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from pitchlake.llm.common import saved
 
 #: Words, and parts of words, in each of the two generations that a worker keeps; this bounds its memory.
-CACHED_WORDS = 150_000
+CACHED_WORDS = 300_000
 RANK_SALT = 256
 
 #: Words that lower-casing and the pattern below treat as the vocabulary does; special tokens start with "<|".
