@@ -24,7 +24,10 @@ from pyspark.sql import functions as F
 
 from pitchlake.llm.common import saved
 
-WORD = re.compile(r"\w+")
+#: Scripts written without spaces: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3041-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+#: Words; where a script has no spaces, each character is one.
+WORD = re.compile(rf"[^\W{UNSPACED}]+|[{UNSPACED}]")
 #: Untouched words in a row that every accepted match has, and by which windows are placed.
 ANCHOR_WORDS = 3
 KEYS_A_WALK = 64
@@ -133,6 +136,7 @@ class Items:
     anchor_item: np.ndarray
     anchor_at: np.ndarray
     similarity: float
+    min_words: int
     walks: np.ndarray
 
     @classmethod
@@ -141,7 +145,7 @@ class Items:
         ids, words, anchors = [], [], []
         for item, text in rows:
             found = [number.setdefault(w, len(number) + 1) for w in WORD.findall((text or "").lower())]
-            if len(found) >= max(min_words, ANCHOR_WORDS):
+            if len(found) >= ANCHOR_WORDS:
                 codes = cls.codes(np.array(found))
                 anchors += [(code, len(ids), at) for at, code in enumerate(codes.tolist())]
                 ids.append(item)
@@ -152,7 +156,7 @@ class Items:
         # Lengths are rounded up to a few, as longer items need more walks.
         steps = [math.ceil(1.2 ** math.ceil(math.log(len(w), 1.2) - 1e-9)) for w in words]
         walks = np.array([walks_needed(n, similarity, recall) for n in steps], dtype=np.int64)
-        return cls(np.array(ids, dtype=np.int64), number, words, *as_array, similarity, walks)
+        return cls(np.array(ids, dtype=np.int64), number, words, *as_array, similarity, min_words, walks)
 
     @staticmethod
     def codes(numbers: np.ndarray) -> np.ndarray:
@@ -187,9 +191,10 @@ class Items:
 
     @functools.cached_property
     def edits(self) -> np.ndarray:
-        """How many edits a match of each item can have."""
+        """How many edits a match of each item can have; short items have to match exactly."""
         length = np.array([len(w) for w in self.words])
-        return np.floor(length / self.similarity * (1 - self.similarity) + 1e-9).astype(np.int64)
+        edits = np.floor(length / self.similarity * (1 - self.similarity) + 1e-9).astype(np.int64)
+        return np.where(length < self.min_words, 0, edits)
 
     @functools.cached_property
     def needed(self) -> np.ndarray:
@@ -252,9 +257,10 @@ def contaminated(
     Similarity is one less the edit distance over the longer word count.  Of
     the matches that are just similar enough, a share ``recall`` is found.  An
     item that occurs more than once in a document is reported at its best
-    place.  Null texts and items of fewer than ``min_words`` words, which any
-    text may hold, match nothing.  The items, a fixed query set, are taken in
-    blocks, each compared with all documents.
+    place.  Items of fewer than ``min_words`` words have to occur exactly; those
+    of one or two words, which any text may hold, match nothing, nor do null
+    texts.  The items, a fixed query set, are taken in blocks, each compared
+    with all documents.
     """
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text is not null")
     blocks = max(1, -(-items.count() // ITEM_BLOCK))

@@ -94,8 +94,10 @@ def word_ids(tokenizer_file: str) -> WordIds:
     return WordIds(Tokenizer.from_file(tokenizer_file))
 
 
-def pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
-    """``(doc_id, piece, start, length, ids_crc32)`` of every document's token pieces.
+def pieces(
+    docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 1, with_ids: bool = False
+) -> DataFrame:
+    """``(doc_id, piece, start, length, ids_crc32)`` of every document's token pieces, and their ``ids`` if wanted.
 
     A document is its text's ids and ``end_id``; only documents longer than
     ``capacity`` are cut.  Null and empty texts are one piece with the end id.
@@ -110,11 +112,14 @@ def pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: i
                 ids = b"".join(map(ids_of.__getitem__, (text or "").encode().split())) + end
                 for at in range(0, len(ids), step):
                     part = ids[at : at + step]
-                    rows.append((doc, at // step, at // 4, len(part) // 4, zlib.crc32(part)))
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+                    row = (doc, at // step, at // 4, len(part) // 4, zlib.crc32(part))
+                    rows.append((*row, np.frombuffer(part, "<i4")) if with_ids else row)
+            yield pd.DataFrame(rows, columns=columns)
 
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
+    columns = [field.split()[0] for field in schema.split(", ")]
     rows = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
-    return rows.mapInPandas(batches, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    return rows.mapInPandas(batches, schema)
 
 
 def best_combinations(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[tuple[np.ndarray, float]]:
@@ -287,6 +292,9 @@ def pack(cut: DataFrame, capacity: int = 4096) -> DataFrame:
     return numbered.withColumn("place", placed).select(*cut.columns, "place.sequence_id", "place.offset")
 
 
-def packed_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 4096) -> DataFrame:
-    """Every document's pieces with their places in sequences of at most ``capacity`` tokens."""
-    return pack(saved(pieces(docs, tokenizer_file, capacity), "pieces"), capacity)
+def packed_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, with_ids: bool = False) -> DataFrame:
+    """Every document's pieces with their places in sequences of at most ``capacity`` tokens.
+
+    ``with_ids`` adds each piece's token ids, from which the sequences can be put together.
+    """
+    return pack(saved(pieces(docs, tokenizer_file, capacity, with_ids=with_ids), "pieces"), capacity)

@@ -75,8 +75,16 @@ def pattern_spans(text: str) -> list[Span]:
     return found
 
 
+def keyed(text: str, start: int) -> bool:
+    """Whether the name of a key, like "password:", stands right before ``start``."""
+    return bool(KEY_NAMES.search(text[max(0, start - 24) : start]))
+
+
 def candidates(text: str, taken: list[Span], min_length: int = 12) -> Iterator[tuple[int, int]]:
-    """Strings of letters and digits, both present, that no fixed pattern covers."""
+    """Strings of letters and digits, both present, that no fixed pattern covers.
+
+    After the name of a key they may be of any length, elsewhere not below ``min_length``.
+    """
     end = 0
     digit = re.compile("[0-9]")
     while m := digit.search(text, end):
@@ -85,7 +93,7 @@ def candidates(text: str, taken: list[Span], min_length: int = 12) -> Iterator[t
             start -= 1
         end = LETTERS_DIGITS.match(text, start).end()
         word = text[start:end]
-        if len(word) >= min_length and not word.isdigit():
+        if not word.isdigit() and (len(word) >= min_length or keyed(text, start)):
             if not any(a < end and start < b for _, a, b in taken):
                 yield start, end
 
@@ -93,11 +101,10 @@ def candidates(text: str, taken: list[Span], min_length: int = 12) -> Iterator[t
 def votes(text: str, start: int, end: int) -> list[int]:
     """Each labeler's vote on a candidate: 1 for a secret, -1 against it, 0 for none."""
     word = text[start:end]
-    keyed = KEY_NAMES.search(text[max(0, start - 24) : start])
     digits = sum(map(str.isdigit, word)) / len(word)
     return [
         1 if KNOWN_SECRET.fullmatch(word) else -1,
-        1 if keyed else 0,
+        1 if keyed(text, start) else 0,
         1 if len(set(word)) >= 8 and digits >= 0.1 else -1,
         -1 if WORDLIKE.search(word) else 0,
     ]
@@ -112,7 +119,7 @@ def features(text: str, start: int, end: int) -> list[float]:
         sum(map(str.isdigit, word)) / n,
         sum(map(str.isupper, word)) / n,
         min(len(set(word)), 20) / 20,
-        float(bool(KEY_NAMES.search(text[max(0, start - 24) : start]))),
+        float(keyed(text, start)),
         float(bool(WORDLIKE.search(word))),
     ]
 

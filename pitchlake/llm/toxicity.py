@@ -9,6 +9,7 @@ Labelled texts give the insult lexicon and the weight of each kind of clause.
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -21,12 +22,14 @@ from pyspark.sql import functions as F
 from pitchlake.llm.common import saved
 from pitchlake.llm.logistic import fit_logistic, probability
 
-TOKEN = re.compile(r"[^\W\d_]+|[.!?;\n]")
+#: Words, together with the end of an English "n't", and the ends of clauses.
+TOKEN = re.compile(r"[^\W\d_]+(?:'t(?![^\W\d_]))?|[.!?;\n]")
 CLAUSE_END = frozenset(".!?;\n")
 
 # Word lists in English, German, French and Spanish.
-TARGETS = "you your you're u he she they them du dich ihr euch sie tu toi vous ils elle tú usted ustedes ellos".split()
-NEGATIONS = "not never isn't aren't nicht kein keine nie pas jamais aucun no nunca jamás tampoco".split()
+TARGETS = "you your u he she they them du dich ihr euch sie tu toi vous ils elle tú usted ustedes ellos".split()
+NEGATIONS = "not never nicht kein keine nie pas jamais aucun no nunca jamás tampoco".split()
+NEGATIONS += "isn't aren't wasn't weren't don't doesn't didn't won't can't couldn't wouldn't shouldn't".split()
 REPORTS = "said says called wrote quoted sagte nannte schrieb dit disait écrit dijo llamó escribió".split()
 INTENTIONS = "will gonna shall werde wirst werden vais allons voy vamos".split()
 THREATS = "kill hurt destroy shoot stab beat töten schlagen umbringen tuer frapper matar golpear".split()
@@ -84,22 +87,24 @@ def symbols(insults: list[str]) -> dict[str, str]:
 
 
 def clause_features(text: str | None, symbol_of: dict[str, str]) -> np.ndarray:
-    """How often each kind of clause occurs in a text, damped, and insults' share of its words."""
-    counts, hits, words, state = np.zeros(KINDS.shape[1]), 0, 0, 0
-    tokens = TOKEN.findall((text or "").lower())
-    for token in tokens:
+    """How often each kind of clause occurs in a text, damped, and the share of its words that insult.
+
+    Insults in clauses that deny or quote them don't count towards the share.
+    """
+    counts, insults, hits, words, state = np.zeros(KINDS.shape[1]), 0, 0, 0, 0
+    for token in itertools.chain(TOKEN.findall((text or "").lower().replace("’", "'")), "."):
         if token in CLAUSE_END:
             if state:
                 counts += KINDS[state]
-                state = 0
+                insults += hits * int(KINDS[state][0])
+                hits = state = 0
             continue
         words += 1
         symbol = symbol_of.get(token)
         if symbol:
             hits += symbol == "insult"
             state = MOVES[state][symbol]
-    counts += KINDS[state]
-    return np.append(np.log1p(counts), np.sqrt(hits / max(words, 1)))
+    return np.append(np.log1p(counts), np.sqrt(insults / max(words, 1)))
 
 
 @dataclass(frozen=True)
