@@ -71,7 +71,13 @@ def upcoming_match_features(silver: DataFrame, n_matches: int = 5) -> DataFrame:
     return form_before(upcoming_fixtures(current), current.where(F.col("status_short") == "FT"), n_matches)
 
 
-def form_before(targets: DataFrame, finished: DataFrame, n_matches: int = 5, keep: tuple[str, ...] = ()) -> DataFrame:
+def form_before(
+    targets: DataFrame,
+    finished: DataFrame,
+    n_matches: int = 5,
+    keep: tuple[str, ...] = (),
+    scope: tuple[str, ...] = tuple(SCOPE),
+) -> DataFrame:
     """Both teams' form over their last ``finished`` matches that kicked off before each of ``targets``.
 
     Finished matches and targets of a scope are merged into one per-team
@@ -80,7 +86,8 @@ def form_before(targets: DataFrame, finished: DataFrame, n_matches: int = 5, kee
     rows only (ranked per team) lets each target pick them up with a range
     frame, without pairing every target with every match.  A target without a
     kickoff has no earlier matches.  ``keep`` names further columns of
-    ``targets`` to carry on.
+    ``targets`` to carry on.  Rows that differ in a column of ``scope`` don't see
+    each other.
     """
     played = finished.where(
         F.col("goals_home").isNotNull() & F.col("goals_away").isNotNull() & F.col("fixture_ts_utc").isNotNull()
@@ -95,7 +102,7 @@ def form_before(targets: DataFrame, finished: DataFrame, n_matches: int = 5, kee
                      F.col("home_team_id").alias("opp_id"),
                      F.col("goals_away").alias("gf"), F.col("goals_home").alias("ga")),
         )
-        out = df.select(*SCOPE, "fixture_id", "fixture_ts_utc", F.inline(arr)).where(
+        out = df.select(*scope, "fixture_id", "fixture_ts_utc", F.inline(arr)).where(
             F.col("team_id").isNotNull()
         )
         if kind == "played":
@@ -109,7 +116,7 @@ def form_before(targets: DataFrame, finished: DataFrame, n_matches: int = 5, kee
     # Order: kickoff; at equal kickoff targets come first (history is strictly
     # earlier than t); then larger fixture id first among played rows, so
     # "latest five" breaks ties by the larger id.
-    w_rank = Window.partitionBy(*SCOPE, "team_id").orderBy(
+    w_rank = Window.partitionBy(*scope, "team_id").orderBy(
         F.col("fixture_ts_utc"), F.when(F.col("kind") == "target", 0).otherwise(1), F.col("fixture_id")
     )
     played_before = F.sum(F.when(F.col("kind") == "played", 1).otherwise(0)).over(
@@ -123,14 +130,14 @@ def form_before(targets: DataFrame, finished: DataFrame, n_matches: int = 5, kee
     # target preceded by k played rows.  The range [2(k - n + 1), 2k + 1]
     # then holds exactly the target's last n played rows.
     order_key = F.col("_k") * 2 + F.when(is_p, 0).otherwise(1)
-    frame = Window.partitionBy(*SCOPE, "team_id").orderBy(order_key).rangeBetween(-(2 * n_matches - 1), 0)
+    frame = Window.partitionBy(*scope, "team_id").orderBy(order_key).rangeBetween(-(2 * n_matches - 1), 0)
     n = F.count(F.when(is_p, 1)).over(frame)
     gf = F.sum(F.when(is_p, F.col("gf"))).over(frame)
     ga = F.sum(F.when(is_p, F.col("ga"))).over(frame)
     wins = F.count(F.when(is_p & (F.col("gf") > F.col("ga")), 1)).over(frame)
     draws = F.count(F.when(is_p & (F.col("gf") == F.col("ga")), 1)).over(frame)
     measured = ranked.select(
-        *SCOPE, "fixture_id", "is_home", "kind", "team_id",
+        *scope, "fixture_id", "is_home", "kind", "team_id",
         n.alias("n"), gf.alias("gf"), ga.alias("ga"), wins.alias("wins"), draws.alias("draws"),
     ).where(F.col("kind") == "target")
 
@@ -138,7 +145,7 @@ def form_before(targets: DataFrame, finished: DataFrame, n_matches: int = 5, kee
         return F.when(F.col("n") > 0, F.col(x).cast("double") / F.col("n"))
 
     per_side = measured.select(
-        *SCOPE, "fixture_id", "is_home",
+        *scope, "fixture_id", "is_home",
         F.col("n").cast("bigint").alias("l5_n"),
         ratio("gf").alias("l5_gf_avg"),
         ratio("ga").alias("l5_ga_avg"),
@@ -146,14 +153,14 @@ def form_before(targets: DataFrame, finished: DataFrame, n_matches: int = 5, kee
         ratio("wins").alias("l5_win_rate"),
     )
     stats = ["l5_n", "l5_gf_avg", "l5_ga_avg", "l5_points_avg", "l5_win_rate"]
-    folded = per_side.groupBy(*SCOPE, "fixture_id").agg(
+    folded = per_side.groupBy(*scope, "fixture_id").agg(
         *[F.max(F.when(F.col("is_home"), F.col(s))).alias(f"home_{s}") for s in stats],
         *[F.max(F.when(~F.col("is_home"), F.col(s))).alias(f"away_{s}") for s in stats],
     )
-    base = targets.select(*SCOPE, "fixture_id", "fixture_ts_utc", "home_team_id", "away_team_id", *keep)
-    joined = base.join(folded, [base[c].eqNullSafe(folded[c]) for c in SCOPE + ["fixture_id"]], "left")
+    base = targets.select(*scope, "fixture_id", "fixture_ts_utc", "home_team_id", "away_team_id", *keep)
+    joined = base.join(folded, [base[c].eqNullSafe(folded[c]) for c in [*scope, "fixture_id"]], "left")
     out = joined.select(
-        *[base[c] for c in SCOPE + ["fixture_id"]],
+        *[base[c] for c in [*scope, "fixture_id"]],
         "fixture_ts_utc", "home_team_id", "away_team_id",
         *[F.col(f"home_{s}") for s in stats],
         *[F.col(f"away_{s}") for s in stats],
@@ -161,7 +168,7 @@ def form_before(targets: DataFrame, finished: DataFrame, n_matches: int = 5, kee
     )
     # A side with an unknown team has no history: n is 0 and the rates null.
     return out.select(
-        *SCOPE, "fixture_id", "fixture_ts_utc", "home_team_id", "away_team_id",
+        *scope, "fixture_id", "fixture_ts_utc", "home_team_id", "away_team_id",
         F.coalesce("home_l5_n", F.lit(0)).cast("bigint").alias("home_l5_n"),
         *[F.col(f"home_{s}") for s in stats[1:]],
         F.coalesce("away_l5_n", F.lit(0)).cast("bigint").alias("away_l5_n"),

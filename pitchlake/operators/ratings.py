@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from operator import itemgetter
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.schemas import SCOPE
@@ -36,6 +36,27 @@ def rated(matches: Iterator[tuple], start: float, step: float) -> Iterator[tuple
             ratings[team] += change
 
 
+def decided_matches(fixtures: DataFrame, *columns: Column | str) -> DataFrame:
+    """The matches with a score, a kickoff and two different teams, as ``(league, moment, season, fixture_id, home, away)``.
+
+    ``columns`` follow.  Fixture ids are text, since pandas has no integers with nulls.
+    """
+    complete = (
+        (F.col("goals_home") + F.col("goals_away")).isNotNull()
+        & F.col("fixture_ts_utc").isNotNull()
+        & (F.col("home_team_id") != F.col("away_team_id"))
+    )
+    return fixtures.where(complete).select(
+        "league",
+        F.unix_micros("fixture_ts_utc").alias("moment"),
+        "season",
+        F.col("fixture_id").cast("string").alias("fixture_id"),
+        "home_team_id",
+        "away_team_id",
+        *columns,
+    )
+
+
 def team_ratings(fixtures: DataFrame, start: float = 1500.0, step: float = 20.0) -> DataFrame:
     """Both teams' ratings before each of ``fixtures`` and the home side's expected score.
 
@@ -52,17 +73,7 @@ def team_ratings(fixtures: DataFrame, start: float = 1500.0, step: float = 20.0)
             yield pd.DataFrame(part)
 
     score = (F.signum(F.col("goals_home") - F.col("goals_away")) + 1) / 2
-    complete = score.isNotNull() & F.col("fixture_ts_utc").isNotNull() & (F.col("home_team_id") != F.col("away_team_id"))
-    matches = fixtures.where(complete).select(
-        "league",
-        F.unix_micros("fixture_ts_utc").alias("moment"),
-        "season",
-        # As text, since pandas has no integers with nulls.
-        F.col("fixture_id").cast("string").alias("fixture_id"),
-        "home_team_id",
-        "away_team_id",
-        score.alias("score"),
-    )
+    matches = decided_matches(fixtures, score.alias("score"))
     ordered = matches.repartition("league").sortWithinPartitions("league", "moment", "season", "fixture_id")
     schema = (
         "league int, season int, fixture_id string, moment long, home_team_id long, away_team_id long, "

@@ -42,7 +42,8 @@ def first_rows(df: DataFrame, n: int = 50) -> DataFrame:
 LAYERS = frozenset(
     "bronze landing_log silver silver_samples quarantine skipped requested_silver unserved_requests "
     "current_fixtures fixture_history features features_samples features_quarantine features_empty checks "
-    "qa_silver qa_features qa_required_columns qa_run unmigrated".split()
+    "qa_silver qa_features qa_required_columns qa_run unmigrated "
+    "published rejected_snapshots training".split()
 )
 
 

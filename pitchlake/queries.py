@@ -13,10 +13,10 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchlake import session
-from pitchlake.operators import estimates, form, matchups, quality, ratings, sampling, snapshots, teams
+from pitchlake.operators import estimates, form, matchups, quality, ratings, sampling, snapshots, standings, teams
 from pitchlake.operators.labels import match_labels as _match_labels
 from pitchlake.plans import features as feat
-from pitchlake.plans import landing, requests, silver as sil
+from pitchlake.plans import landing, publishing, requests, silver as sil, training
 from pitchlake.plans.jobs import first_rows
 from pitchlake.sources import bronze as B
 from pitchlake.sources import tables as T
@@ -226,6 +226,18 @@ def team_ratings(spark, root):
     return ratings.team_ratings(_finished(spark, root))
 
 
+def standings_before_match(spark, root):
+    return standings.standings_before_match(_finished(spark, root))
+
+
+def build_training_table(spark, root):
+    return training.build_training_table(_silver(spark, root))
+
+
+def point_in_time_features(spark, root):
+    return training.point_in_time_features(_silver(spark, root))
+
+
 def over25_model(spark, root):
     from pitchlake.operators import models
 
@@ -276,6 +288,10 @@ def qa_run(spark, root):
     return quality_run.quality_report(_silver(spark, root), _features(spark, root))
 
 
+def publish_checked_silver(spark, root):
+    return publishing.publish_checked_silver(_silver(spark, root))
+
+
 def fixture_calendar(spark, root):
     return quality.fixture_calendar(_silver(spark, root))
 
