@@ -31,6 +31,8 @@ from pitchlake.llm.common import saved
 #: Words, and parts of words, in each of the two generations that a worker keeps; this bounds its memory.
 CACHED_WORDS = 300_000
 RANK_SALT = 256
+#: Bytes of token ids after which a worker hands its pieces on.
+BATCH_BYTES = 4_000_000
 
 #: Words that lower-casing and the pattern below treat as the vocabulary does; special tokens start with "<|".
 COMMON = re.compile("[!-~À-ÖØ-öø-ÿ]+")
@@ -107,13 +109,17 @@ def pieces(
         ids_of = word_ids(tokenizer_file)
         end, step = int(end_id).to_bytes(4, "little"), 4 * capacity
         for frame in frames:
-            rows = []
+            rows, size = [], 0
             for doc, text in zip(frame["id"], frame["text"], strict=True):
                 ids = b"".join(map(ids_of.__getitem__, (text or "").encode().split())) + end
                 for at in range(0, len(ids), step):
                     part = ids[at : at + step]
                     row = (doc, at // step, at // 4, len(part) // 4, zlib.crc32(part))
                     rows.append((*row, np.frombuffer(part, "<i4")) if with_ids else row)
+                size += len(ids)
+                if size >= BATCH_BYTES:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows, size = [], 0
             yield pd.DataFrame(rows, columns=columns)
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
