@@ -45,16 +45,17 @@ AS_BYTES = {k: ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_s
 class Recent(dict):
     """What ``compute`` gives for each key, kept for keys used lately."""
 
-    def __init__(self, compute: Callable[[Any], bytes]):
+    def __init__(self, compute: Callable[[Any], bytes], limit: int = CACHED_WORDS):
         super().__init__()
         self.compute = compute
+        self.limit = limit
         self.before: dict[Any, bytes] = {}
 
     def __missing__(self, key: Any) -> bytes:
         found = self.before.get(key)
         if found is None:
             found = self.compute(key)
-        if len(self) >= CACHED_WORDS:
+        if len(self) >= self.limit:
             self.before = dict(self)
             self.clear()
         self[key] = found
@@ -73,11 +74,11 @@ class WordIds(Recent):
     than the ways to write them with capitals and punctuation.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
-        super().__init__(self.encoded)
+    def __init__(self, tokenizer: Tokenizer, limit: int = CACHED_WORDS):
+        super().__init__(self.encoded, limit)
         self.tokenizer = tokenizer
         self.model = tokenizer.model
-        self.parts = Recent(self.encoded_part)
+        self.parts = Recent(self.encoded_part, limit)
 
     def encoded_part(self, text: str) -> bytes:
         return np.array([t.id for t in self.model.tokenize(text.translate(AS_BYTES))], dtype="<u4").tobytes()
@@ -91,13 +92,18 @@ class WordIds(Recent):
 
 
 @functools.lru_cache(maxsize=1)
-def word_ids(tokenizer_file: str) -> WordIds:
+def word_ids(tokenizer_file: str, cached_words: int = CACHED_WORDS) -> WordIds:
     """The ids known to this worker, kept from task to task."""
-    return WordIds(Tokenizer.from_file(tokenizer_file))
+    return WordIds(Tokenizer.from_file(tokenizer_file), cached_words)
 
 
 def pieces(
-    docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 1, with_ids: bool = False
+    docs: DataFrame,
+    tokenizer_file: str,
+    capacity: int = 4096,
+    end_id: int = 1,
+    with_ids: bool = False,
+    cached_words: int = CACHED_WORDS,
 ) -> DataFrame:
     """``(doc_id, piece, start, length, ids_crc32)`` of every document's token pieces, and their ``ids`` if wanted.
 
@@ -106,7 +112,7 @@ def pieces(
     """
 
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids_of = word_ids(tokenizer_file)
+        ids_of = word_ids(tokenizer_file, cached_words)
         end, step = int(end_id).to_bytes(4, "little"), 4 * capacity
         for frame in frames:
             rows, size = [], 0
@@ -298,9 +304,17 @@ def pack(cut: DataFrame, capacity: int = 4096) -> DataFrame:
     return numbered.withColumn("place", placed).select(*cut.columns, "place.sequence_id", "place.offset")
 
 
-def packed_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, with_ids: bool = False) -> DataFrame:
+def packed_documents(
+    docs: DataFrame,
+    tokenizer_file: str,
+    capacity: int = 4096,
+    with_ids: bool = False,
+    cached_words: int = CACHED_WORDS,
+) -> DataFrame:
     """Every document's pieces with their places in sequences of at most ``capacity`` tokens.
 
     ``with_ids`` adds each piece's token ids, from which the sequences can be put together.
+    Fewer ``cached_words`` save memory in every worker and cost time, nothing else.
     """
-    return pack(saved(pieces(docs, tokenizer_file, capacity, with_ids=with_ids), "pieces"), capacity)
+    cut = pieces(docs, tokenizer_file, capacity, with_ids=with_ids, cached_words=cached_words)
+    return pack(saved(cut, "pieces"), capacity)

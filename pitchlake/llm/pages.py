@@ -289,9 +289,9 @@ def host_templates(tokenized: DataFrame, share: float = 0.5, min_pages: int = 3)
             yield pd.DataFrame(rows, columns=["host", "token", "class", "rank", "parent", "last_rank", "last_parent", "filled"])
 
     lengths = F.transform("texts", lambda t: F.coalesce(F.length(t), F.lit(0))).alias("lengths")
-    placed = tokenized.select("host", "article", "tokens", lengths).join(
-        equivalence_classes(tokenized, share, min_pages), "host"
-    )
+    # Stored, their size is known, so that pages are dealt by host only where the classes are too large to send around.
+    classes = saved(equivalence_classes(tokenized, share, min_pages), "classes")
+    placed = tokenized.select("host", "article", "tokens", lengths).join(classes, "host")
     return (
         placed.mapInPandas(
             place,
