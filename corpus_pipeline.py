@@ -45,7 +45,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Every document's pieces, their token ids and their places in sequences of 4096 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.packed_documents(docs, tokenizer, capacity=4096, with_ids=True)
+    # Token ids take room in the workers that packing alone gives to its words.
+    return packing.packed_documents(docs, tokenizer, capacity=4096, with_ids=True, cached_words=100_000)
 
 
 STAGES = [
