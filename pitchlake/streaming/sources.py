@@ -1,10 +1,10 @@
 """Streaming reads of stored tables and the per-batch output log.
 
-A table is either a folder of Parquet files or one ``<name>.parquet`` file;
-either way new files are picked up in modification-time order.  Batch output
-is written under ``batch_id=<n>`` with dynamic partition overwrite, so a
-micro-batch that is replayed after a failure replaces its own earlier
-attempt instead of adding to it: together with the checkpointed source
+A table is a folder of Parquet files, ``<name>.parquet`` or ``<name>``, or one
+``<name>.parquet`` file; new files are picked up in modification-time order.
+Batch output is written under ``batch_id=<n>`` with dynamic partition
+overwrite, so a micro-batch that is replayed after a failure replaces its own
+earlier attempt instead of adding to it: together with the checkpointed source
 offsets this makes every job exactly-once.
 """
 
@@ -13,24 +13,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _is_file(spark: SparkSession, path: str) -> bool:
+def _kind(spark: SparkSession, path: str) -> str | None:
+    """Whether ``path`` is a ``file`` or a ``folder``; None where nothing is."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isFile()
+    if not fs.exists(p):
+        return None
+    return "file" if fs.getFileStatus(p).isFile() else "folder"
 
 
 def table_stream(
     spark: SparkSession, root: str, name: str, schema: str, max_files: int | None = None
 ) -> DataFrame:
-    """``<root>/<name>`` (a folder) or ``<root>/<name>.parquet`` (a file) as a stream."""
+    """``<root>/<name>.parquet`` (a file or a folder) or else ``<root>/<name>`` (a folder) as a stream."""
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    single = f"{root.rstrip('/')}/{name}.parquet"
-    if _is_file(spark, single):
+    stored = f"{root.rstrip('/')}/{name}.parquet"
+    kind = _kind(spark, stored)
+    if kind == "file":
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
-    return reader.parquet(f"{root.rstrip('/')}/{name}")
+    return reader.parquet(stored if kind == "folder" else f"{root.rstrip('/')}/{name}")
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:

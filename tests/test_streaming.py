@@ -207,3 +207,13 @@ def test_responses_of_one_second_are_all_stored_however_they_are_batched(spark,
         forget_last_commit(work)
         run_to_end(S.land_stream(spark, src, work, max_files=1))
         assert spark.read.parquet(f"{work}/bronze").count() == 2
+
+
+def test_streams_read_tables_kept_as_folders_of_files(spark, scratch_dir):
+    rows = spark.range(6).select(
+        F.col("id").alias("response_id"), F.lit(39).alias("league"), F.lit(2024).alias("season"), F.lit("{}").alias("body"),
+        F.timestamp_seconds(F.col("id") * 60).alias("fetched_at"), F.lit(200).alias("http_status"),
+    )
+    rows.repartition(3).write.parquet(f"{scratch_dir}/api_responses.parquet")
+    hours = S.stream_fetch_health(spark, scratch_dir).collect()
+    assert [(h["http_status"], h["responses"]) for h in hours] == [(200, 6)]
