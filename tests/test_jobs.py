@@ -297,3 +297,23 @@ def test_history_job_replaces_the_table(spark, scratch_dir):
     silver, lk = T.silver(spark, tables_dir("sf0.001")), jobs.Lake(scratch_dir)
     first = jobs.run_fixture_history(spark, silver, lk).count()
     assert jobs.run_fixture_history(spark, silver, lk).count() == first > 0
+
+
+def test_rows_from_many_tasks_give_one_file_for_each_partition(spark, scratch_dir):
+    rows = spark.range(0, 400, 1, 8).select(
+        "id", (F.col("id") % 5).cast("int").alias("league"), F.lit(2024).alias("season"), F.lit(RUN.date()).alias("dt")
+    )
+    for _ in range(2):
+        lake.overwrite_partitions(rows, f"{scratch_dir}/store")
+        assert len(glob.glob(f"{scratch_dir}/store/league=*/season=*/dt=*/*.parquet")) == 5
+    assert lake.read_store(spark, f"{scratch_dir}/store").count() == 400
+
+
+def test_reports_of_many_partitions_are_written_by_many_tasks(spark, scratch_dir):
+    report = spark.range(40).select(
+        F.lit(1).alias("rows"), F.col("id").cast("int").alias("league"), F.lit(2024).alias("season"), F.lit(RUN.date()).alias("dt")
+    )
+    lake.write_json_report(report, f"{scratch_dir}/checks")
+    files = glob.glob(f"{scratch_dir}/checks/league=*/season=*/dt=*/part-*.json")
+    assert len(files) == 40
+    assert len({os.path.basename(f).split("-")[1] for f in files}) > 1
