@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,10 +11,13 @@ from pitchlake.schemas import SCOPE
 
 
 def approx_distinct_counts(silver: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Distinct fixtures and teams per league, estimated with HyperLogLog++.
+    """Distinct fixtures and teams per league, estimated with HyperLogLog sketches.
 
-    A HyperLogLog sketch per league is merged map-side, so the shuffle carries
-    one small sketch per league and partition.  Small counts must be exact:
+    Sketches are merged map-side, so the shuffle carries one small sketch per
+    league and partition.  A sketch starts as a list of the few ids it has
+    seen, and with many leagues a task sorts its rows and holds one league's
+    sketches at a time, so its memory doesn't grow with the number of leagues.
+    Small counts must be exact:
     ids of leagues whose estimate could be under ``exact_below`` (allowing
     four standard errors) are counted exactly by a distinct aggregate over
     those leagues only.
@@ -22,9 +27,11 @@ def approx_distinct_counts(silver: DataFrame, rsd: float = 0.01, exact_below: in
         "fixture_id",
         F.explode(F.array("home_team_id", "away_team_id")).alias("team_id"),
     )
+    # A sketch of 2^k registers has a relative error of 1.04 / sqrt(2^k).
+    k = min(max(math.ceil(2 * math.log2(1.04 / rsd)), 4), 21)
     est = sides.groupBy("league").agg(
-        F.approx_count_distinct("fixture_id", rsd).alias("fixtures_est"),
-        F.approx_count_distinct("team_id", rsd).alias("teams_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("fixture_id", k)).alias("fixtures_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("team_id", k)).alias("teams_est"),
     )
     limit = int(exact_below / (1 - 4 * rsd)) + 1
     small = est.where((F.col("fixtures_est") <= limit) | (F.col("teams_est") <= limit)).select("league")

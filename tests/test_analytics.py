@@ -149,3 +149,16 @@ def test_backfill_matches_python_per_date(spark):
     got = sil.build_silver_backfill(objects)
     cols = got.columns
     assert_same_rows(got.collect(), [tuple(r[c] for c in cols) for r in last.values()], cols)
+
+
+def test_distinct_counts_hold_no_sketch_for_every_league_at_once(spark):
+    silver = spark.range(6000).select(
+        F.when(F.col("id") < 3000, 1).otherwise(F.col("id")).cast("int").alias("league"),
+        F.col("id").alias("fixture_id"), (F.col("id") % 20).alias("home_team_id"), F.lit(None).cast("long").alias("away_team_id"),
+    )
+    counts = estimates.approx_distinct_counts(silver)
+    # Hash aggregates of fixed-width buffers would keep all sketches in memory.
+    assert "partial_approx_count_distinct" not in counts._jdf.queryExecution().executedPlan().toString()
+    found = {r["league"]: (r["fixtures"], r["teams"]) for r in counts.collect()}
+    assert len(found) == 3001 and found[3000] == (1, 1)
+    assert abs(found[1][0] - 3000) <= 150 and found[1][1] == 20
