@@ -317,3 +317,14 @@ def test_reports_of_many_partitions_are_written_by_many_tasks(spark, scratch_dir
     files = glob.glob(f"{scratch_dir}/checks/league=*/season=*/dt=*/part-*.json")
     assert len(files) == 40
     assert len({os.path.basename(f).split("-")[1] for f in files}) > 1
+
+
+def test_upsert_sends_the_changed_scopes_to_the_rows(spark):
+    silver = T.silver(spark, tables_dir("sf0.001"))
+    stored = jobs.feat.build_features(silver).withColumn("silver_dt", F.lit(dt.date(2000, 1, 1)))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = jobs.upsert_features(stored, silver)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan
