@@ -56,7 +56,9 @@ def build_training_table(silver: DataFrame) -> DataFrame:
     ]
     stacked = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), kinds)
     measures = [f"{side}_{m}" for side in ("home", "away") for m in SIDE_MEASURES] + [f"h2h_{m}" for m in MEETINGS]
-    known = stacked.groupBy(*FIXTURE_KEY).agg(*(F.max(m).alias(m) for m in measures))
+    # Rows of one fixture rarely meet before the shuffle, so they are dealt out first:
+    # else a large league's task would hold an aggregate of all its fixtures.
+    known = stacked.repartition(*FIXTURE_KEY).groupBy(*FIXTURE_KEY).agg(*(F.max(m).alias(m) for m in measures))
     features = assemble(finished)
     joined = features.join(known, [features[c].eqNullSafe(known[c]) for c in FIXTURE_KEY], "left")
     return joined.select(*(features[c] for c in [*MATCH, *PREMATCH_FEATURES]), *measures, *(features[c] for c in LABELS))

@@ -109,3 +109,8 @@ def test_only_snapshots_that_pass_are_published(spark, scratch_dir):
         (9, "2021-01-02", "self_play", 2),
         (10, "2021-01-01", "self_play", 2),
     ]
+
+
+def test_measures_are_dealt_out_by_fixture_before_they_are_folded(spark):
+    rows = build_training_table(silver_df(spark, made_up_matches(10)))
+    assert "REPARTITION_BY_COL" in rows._jdf.queryExecution().executedPlan().toString().split("Union")[0]
