@@ -328,3 +328,26 @@ def test_upsert_sends_the_changed_scopes_to_the_rows(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" in plan
+
+
+def test_features_of_many_scopes_are_stored_in_few_files(spark, scratch_dir):
+    from tests.test_form import day, fixture, silver_df
+
+    lk = jobs.Lake(scratch_dir)
+    for leagues, goals in ((range(1, 41), 1), ([7], 0)):
+        silver = silver_df(spark, [fixture(k, 1, 2, goals, 0, day(0), league=k) for k in leagues])
+        assert jobs.run_build_features(spark, silver, lk, RUN).count() == len(leagues)
+        for layer, kind in ((lk.features, "parquet"), (lk.features_samples, "csv"), (lk.checks, "json")):
+            assert 0 < len(glob.glob(f"{layer}/**/*.{kind}", recursive=True)) <= 4
+        # A later run of one league on the same day leaves the others in every layer.
+        assert spark.read.option("header", "true").csv(lk.features_samples).count() == 40
+        latest = {r.league: (r.goals_home, r.checks_rows) for r in jobs.scan_latest_features(spark, lk).collect()}
+        assert latest == {k: (goals if k in leagues else 1, 1) for k in range(1, 41)}
+
+
+def test_a_store_with_a_folder_for_each_scope_keeps_them(spark, scratch_dir):
+    silver, lk = T.silver(spark, tables_dir("sf0.001")), jobs.Lake(scratch_dir)
+    lake.overwrite_partitions(lake.with_run_date(jobs.feat.build_features(silver), RUN), lk.features)
+    rows = jobs.run_build_features(spark, silver, lk, RUN).count()
+    assert jobs.scan_latest_features(spark, lk).count() == rows == jobs.feat.build_features(silver).count()
+    assert not glob.glob(f"{lk.features}/dt=*")
