@@ -72,3 +72,14 @@ def test_documents_in_many_files_are_decoded_where_they_are_read(spark, scratch_
 
     assert "Exchange" in plan(few) and "Exchange" not in plan(many)
     assert many.agg(F.sum("items")).first() == few.agg(F.sum("items")).first()
+
+
+def test_history_shuffles_every_value_once(spark):
+    silver = T.silver(spark, tables_dir("sf0.001"))
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    try:
+        plan = fixture_history(silver)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    assert "lag(venue_city" in plan
+    assert "struct(" not in plan
