@@ -153,7 +153,9 @@ def form_before(
         ratio("wins").alias("l5_win_rate"),
     )
     stats = ["l5_n", "l5_gf_avg", "l5_ga_avg", "l5_points_avg", "l5_win_rate"]
-    folded = per_side.groupBy(*scope, "fixture_id").agg(
+    # A fixture's two rows rarely meet before the shuffle, so they are dealt out first:
+    # else each task would hold an aggregate of all its fixtures beside its sorted rows.
+    folded = per_side.repartition(*scope, "fixture_id").groupBy(*scope, "fixture_id").agg(
         *[F.max(F.when(F.col("is_home"), F.col(s))).alias(f"home_{s}") for s in stats],
         *[F.max(F.when(~F.col("is_home"), F.col(s))).alias(f"away_{s}") for s in stats],
     )

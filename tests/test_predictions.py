@@ -98,3 +98,13 @@ def test_few_matches_give_the_shares_of_outcomes(spark):
     found = predicted(spark, [*rows, asked])[2000]
     assert found.p1 == pytest.approx((len(rows) + 1) / (len(rows) + 3))
     assert predict_upcoming(silver_df(spark, [asked]).where(F.lit(False))).count() == 0
+
+
+def test_form_is_dealt_out_by_fixture_before_it_is_folded(spark):
+    from pitchlake.operators.matchups import upcoming_match_features
+    from pitchlake.sources import tables
+    from tests.conftest import tables_dir
+
+    silver = tables.silver(spark, tables_dir("sf0.001"))
+    plan = upcoming_match_features(silver)._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_COL" in plan
