@@ -217,3 +217,18 @@ def test_streams_read_tables_kept_as_folders_of_files(spark, scratch_dir):
     rows.repartition(3).write.parquet(f"{scratch_dir}/api_responses.parquet")
     hours = S.stream_fetch_health(spark, scratch_dir).collect()
     assert [(h["http_status"], h["responses"]) for h in hours] == [(200, 6)]
+
+
+def test_landing_reads_a_folder_of_files(spark, scratch_dir):
+    responses = T.api_responses(spark, tables_dir("sf0.1"))
+    responses.repartition(3).write.parquet(f"{scratch_dir}/api_responses.parquet")
+    landed, expected = S.stream_land_bronze(spark, scratch_dir), landing.land_bronze(responses)
+    assert_same_rows(landed.collect(), expected.collect(), landing.LANDED_COLUMNS)
+
+
+def test_upserts_read_a_folder_of_files(spark, scratch_dir):
+    objects = T.bronze(spark, tables_dir("sf0.001"))
+    objects.repartition(3).write.parquet(f"{scratch_dir}/bronze_objects.parquet")
+    found, expected = (S.stream_fixture_upserts(spark, d) for d in (scratch_dir, tables_dir("sf0.001")))
+    assert_same_rows(found.collect(), expected.collect(), expected.columns)
+    assert found.count() > 0
