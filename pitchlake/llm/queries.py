@@ -117,8 +117,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probabilities of all documents under a model of nine tenths of them."""
     texts = table(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text")
-    model, counts = scoring.train_language_model(texts.where(fold(F.col("id"), 10) != 0))
-    return scoring.score_texts(texts, model, counts).select(
+    model, restaurants, others = scoring.train_language_model(texts.where(fold(F.col("id"), 10) != 0))
+    return scoring.score_texts(texts, model, restaurants, others).select(
         F.col("id").alias("doc_id"),
         fold(F.col("id"), 10).eqNullSafe(0).alias("held_out"),
         "n_tokens",

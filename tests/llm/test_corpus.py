@@ -356,21 +356,49 @@ def test_deeply_nested_markup_is_read_in_linear_memory():
     assert pages.main_text("<div>" * 100_000 + "deep" + "</div>" * 50_000 + " end") == "deep\nend"
 
 
+def next_word_chances(model, restaurants, others, before: int) -> np.ndarray:
+    """Chances of all words of the corpus, and of one unseen word, after the word with this digest."""
+    rare = others.toPandas()
+    words = np.concatenate([np.arange(len(model.known)), rare["word"].to_numpy("i8"), [-5]])
+    chance = model.parent(np.concatenate([model.sent, rare["tables"].to_numpy(float), [0]]))
+    context = np.full(len(words), model.numbered(np.array([before]))[0])
+    parts, found = model.part(context, words), np.zeros(len(words))
+    rows = {part: restaurants.where(F.col("part") == int(part)).toArrow() for part in np.unique(parts)}
+    for part, row in rows.items():
+        own = parts == part
+        seats, left = scoring.shares(model, int(part), scoring.pairs_of(row), context[own], words[own])
+        found[own] = seats + left * chance[own]
+    return found
+
+
 def test_language_model_counts_exactly_and_is_normalised(docs, no_docs):
     texts = docs.select(F.col("doc_id").alias("id"), "text")
-    model, counts = scoring.train_language_model(texts, known_words=50, dishes=20, contexts=5, sweeps=3, kept_sweeps=2)
-    words = [w for t in made_up_texts() for w in scoring.words_of(t)]
+    model, *tables = scoring.train_language_model(texts, known_words=50, sweeps=3, kept_sweeps=2)
+    words = [w for t in made_up_texts() for w in [*(t or "").lower().encode().split(), b""]]
     assert (model.tokens, model.distinct) == (len(words), len(set(words)))
-    assert np.allclose((10.0 ** model.table.astype(float)).sum(axis=1), 1, atol=1e-3)
-    found = {r.id: r for r in scoring.score_texts(texts, model, counts).collect()}
+    rare = [w for w in tables[1].orderBy("n", "word").toPandas()["word"]]
+    for before in [*model.known[:3], *rare[:3], -7]:
+        assert np.isclose(next_word_chances(model, *tables, before).sum(), 1, atol=1e-3)
+    found = {r.id: r for r in scoring.score_texts(texts, model, *tables).collect()}
     for key, text in enumerate(made_up_texts()):
-        own = scoring.words_of(text)
+        own = [*(text or "").lower().encode().split(), b""]
         base = sum(np.log10((words.count(w) + 0.1) / (len(words) + 0.1 * (len(set(words)) + 1))) for w in own[:300])
         assert found[key].n_tokens == found[key].n_known == len(own)
         if len(own) <= 300:
             assert found[key].base_score == pytest.approx(base)
-    twice = scoring.score_texts(texts.union(texts), model, counts).collect()
+    twice = scoring.score_texts(texts.union(texts), model, *tables).collect()
     assert len(twice) == 2 * len(found) and all(r.n_tokens == found[r.id].n_tokens for r in twice)
-    assert scoring.score_texts(no_docs.select(F.col("doc_id").alias("id"), "text"), model, counts).count() == 0
-    empty, none = scoring.train_language_model(no_docs.select("text"))
-    assert np.isfinite([r.score for r in scoring.score_texts(texts, empty, none).collect()]).all()
+    assert scoring.score_texts(no_docs.select(F.col("doc_id").alias("id"), "text"), model, *tables).count() == 0
+    empty, *none = scoring.train_language_model(no_docs.select("text"))
+    assert np.isfinite([r.score for r in scoring.score_texts(texts, empty, *none).collect()]).all()
+
+
+@pytest.mark.parametrize("known", [5, 5000])
+def test_every_word_is_a_context_of_its_own(spark, known):
+    pairs = [f"first{k} second{k}" for k in range(600)]
+    texts = spark.createDataFrame([(t,) for t in pairs * 3], "text string")
+    model, *tables = scoring.train_language_model(texts, known_words=known)
+    asked = [(k, pairs[k]) for k in range(600)] + [(600 + k, f"first{k} second{(k + 1) % 600}") for k in range(600)]
+    found = scoring.score_texts(spark.createDataFrame(asked, "id long, text string"), model, *tables).collect()
+    score = {r.id: r.score for r in found}
+    assert all(score[k] > score[600 + k] + 1 for k in range(600))
