@@ -366,7 +366,7 @@ def next_word_chances(model, restaurants, others, before: int) -> np.ndarray:
     rows = {part: restaurants.where(F.col("part") == int(part)).toArrow() for part in np.unique(parts)}
     for part, row in rows.items():
         own = parts == part
-        seats, left = scoring.shares(model, int(part), scoring.pairs_of(row), context[own], words[own])
+        seats, left = scoring.shares(model, row, context[own], words[own])
         found[own] = seats + left * chance[own]
     return found
 
@@ -393,6 +393,23 @@ def test_language_model_counts_exactly_and_is_normalised(docs, no_docs):
     assert np.isfinite([r.score for r in scoring.score_texts(texts, empty, *none).collect()]).all()
 
 
+def test_scoring_writes_the_pairs_of_a_share_of_the_texts_at_a_time(spark, monkeypatch):
+    texts = spark.range(400).withColumn("text", F.concat_ws(" ", F.lit("some text"), "id"))
+    model, *tables = scoring.train_language_model(texts, sweeps=1, kept_sweeps=1)
+    store, written = scoring.stored, []
+
+    def counted(df, name):
+        found = store(df, name)
+        if name == "partial-scores":
+            written.append(found.select(F.explode("ids")).count())
+        return found
+
+    monkeypatch.setattr(scoring, "stored", counted)
+    found = scoring.score_texts(texts, model, *tables).collect()
+    assert sorted(r.id for r in found) == list(range(400)) and {r.n_tokens for r in found} == {4}
+    assert sum(written) == 400 and max(written) < 200
+
+
 @pytest.mark.parametrize("known", [5, 5000])
 def test_every_word_is_a_context_of_its_own(spark, known):
     pairs = [f"first{k} second{k}" for k in range(600)]
